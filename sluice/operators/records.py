@@ -11,9 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.avro import decode_draw, encode_draw
-from sluice.functions.text import parse_int_list, reformat_mdy_date
+from sluice.functions.text import (
+    field,
+    fields,
+    is_header_or_dateless,
+    lenient_smallint,
+    parse_int_list,
+    reformat_mdy_date,
+)
 from sluice.operators.numbering import DEFAULT_CHUNK_ROWS, number_within_files
-from sluice.operators.scan import csv_scan_lenient, header_filter
 from sluice.schemas import FLAT_COLUMNS, NUMBER_COLUMNS
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
@@ -32,28 +38,47 @@ def _in_smallint(c: Column) -> Column:
     return c.between(SMALLINT_MIN, SMALLINT_MAX)
 
 
-def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("line",)) -> DataFrame:
-    """Header-filtered rows with the parsed message fields and a quarantine ``reason``.
+# Outcome of each landed line in the file-to-topic job.
+EMPTY, DROPPED, PUBLISHED, QUARANTINED = "empty", "dropped", "published", "quarantined"
+
 
-    ``reason`` is NULL for a valid row, ``bad_date`` when the date is not a
-    real M/D/YYYY date, else ``number_overflow`` when a number token does not
-    fit in an INT. Narrow: no shuffle.
+def line_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every landed line with its parsed message fields, its ``outcome`` and quarantine ``reason``.
+
+    ``outcome`` is ``empty`` (zero characters), ``dropped`` (header row or no
+    date), ``quarantined`` (``reason`` ``bad_date``: not a real M/D/YYYY date;
+    else ``number_overflow``: a number token beyond INT) or ``published``.
+    Narrow: no shuffle.
     """
-    scanned = header_filter(csv_scan_lenient(lines, keep=keep))
-    iso = reformat_mdy_date("draw_date")
-    numbers = parse_int_list("winning_numbers")
-    parsed = scanned.select(
+    parts = fields("line")
+    raw_date = field(parts, 0)
+    iso = reformat_mdy_date(raw_date)
+    numbers = parse_int_list(field(parts, 1))
+    reason = F.when(iso.isNull(), F.lit(BAD_DATE)).when(
+        F.exists(numbers, lambda x: x.isNull()), F.lit(NUMBER_OVERFLOW)
+    )
+    empty = F.coalesce(F.length("line"), F.lit(0)) == 0
+    parsed = lines.select(
         *keep,
         "file_path",
         "line_no",
+        F.when(empty, F.lit(EMPTY)).when(is_header_or_dateless(raw_date), F.lit(DROPPED)).alias("__skip"),
         iso.alias("draw_date"),
         numbers.alias("winning_numbers"),
-        F.col("multiplier").cast("int").alias("multiplier"),
+        lenient_smallint(field(parts, 2)).cast("int").alias("multiplier"),
+        reason.alias("reason"),
     )
-    reason = F.when(F.col("draw_date").isNull(), F.lit(BAD_DATE)).when(
-        F.exists("winning_numbers", lambda x: x.isNull()), F.lit(NUMBER_OVERFLOW)
+    outcome = F.coalesce(
+        F.col("__skip"), F.when(F.col("reason").isNull(), F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("outcome", outcome).withColumn(
+        "reason", F.when(F.col("__skip").isNull(), F.col("reason"))
+    ).drop("__skip")
+
+
+def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("line",)) -> DataFrame:
+    """Header-filtered rows with the parsed message fields and a quarantine ``reason`` (NULL when valid)."""
+    return line_outcomes(lines, keep).where(F.col("outcome").isin(PUBLISHED, QUARANTINED)).drop("outcome")
 
 
 def normalize_records(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
