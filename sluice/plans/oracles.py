@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some queries return, for checking them.
+"""Oracle SQL (DuckDB dialect) that states what some queries return, for checking them.
 
 Each ``sql/*.sql`` file reads the input tables as views named after them
 (``draw_lines``, ``draw_results``, ``taxi_trips``) and computes a query's rows
@@ -52,6 +52,6 @@ def _text(stem: str) -> str:
     return "\n".join(comments) + f"\nWITH outcomes AS (\n{outcomes}\n){query}"
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> reference SQL text."""
+def oracle_sql() -> dict[str, str]:
+    """Query name -> oracle SQL text."""
     return {name: _text(stem) for name, stem in QUERY_SQL.items()}

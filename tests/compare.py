@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference SQL as multisets of normalised rows."""
+"""Compare Spark results with DuckDB oracle SQL as multisets of normalised rows."""
 
 from __future__ import annotations
 
