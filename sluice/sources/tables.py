@@ -101,16 +101,22 @@ def load(df: DataFrame, name: str, load_id: str, view_name: str | None = None) -
             spark.catalog.dropTempView(view)
 
 
+def _fresh(spark: SparkSession, name: str) -> DataFrame:
+    # Streams commit from their own session; drop this session's cached file listing first.
+    spark.catalog.refreshTable(_check_name(name))
+    return spark.table(name)
+
+
 def scan(spark: SparkSession, name: str) -> DataFrame:
     """All committed rows of a table, declared columns only (``SELECT *`` without bookkeeping)."""
-    return spark.table(_check_name(name)).select(*data_columns(spark, name))
+    return _fresh(spark, name).select(*data_columns(spark, name))
 
 
 def rows_of_loads(spark: SparkSession, name: str, load_ids: list[str]) -> DataFrame:
     """Rows written by the given loads; reads only their partitions."""
     ids = [_check_load_id(i) for i in load_ids]
     return (
-        spark.table(_check_name(name))
+        _fresh(spark, name)
         .where(F.col(LOAD_COLUMN).isin(ids))
         .select(*data_columns(spark, name))
     )
@@ -118,7 +124,7 @@ def rows_of_loads(spark: SparkSession, name: str, load_ids: list[str]) -> DataFr
 
 def count_rows(spark: SparkSession, name: str) -> DataFrame:
     """One row, ``row_count``: every stored row, duplicates and all-NULL rows included."""
-    return spark.table(_check_name(name)).agg(F.count(F.lit(1)).alias("row_count"))
+    return _fresh(spark, name).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def list_catalog(spark: SparkSession, namespace: str) -> DataFrame:
