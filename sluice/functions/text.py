@@ -14,7 +14,11 @@ from sluice.schemas import HEADER_DATE
 # Characters that Python's str.isspace() accepts: ASCII controls \t \n \v \f \r,
 # the separators \x1c-\x1f, space, NEL, NBSP, OGHAM SPACE MARK, EN QUAD..HAIR SPACE,
 # LINE/PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM MATHEMATICAL SPACE, IDEOGRAPHIC SPACE.
-WHITESPACE_CLASS = "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A month/day/year date: one or two ASCII digits of month and day, four of year,
 # and never year 0000 (Spark's parser would accept it; the Gregorian calendar has no year 0).
@@ -61,21 +65,68 @@ def reformat_mdy_date(text) -> Column:
 
 
 def strip_whitespace(text) -> Column:
-    """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(_col(text), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove leading and trailing white space, tabs and Unicode spaces included (no regex)."""
+    return F.trim(_col(text), F.lit(WHITESPACE_CHARS))
 
 
-def parse_int_list(text) -> Column:
+# A maximal run of ASCII digits with a space or an end of the text on both sides.
+DIGIT_TOKEN = "(?<![^ ])[0-9]+(?![^ ])"
+
+
+def digit_tokens(text) -> Column:
+    """The all-digit tokens of the stripped text split at single spaces, in order, as text.
+
+    One regex extraction; NULL text gives an empty array.
+    """
+    return F.regexp_extract_all(strip_whitespace(F.coalesce(_col(text), F.lit(""))), F.lit(DIGIT_TOKEN), 0)
+
+
+def parse_int_list(text, overflow: str = "null") -> Column:
     """Number-list text as ``array<int>``.
 
     Strip white space, split at each single space, keep tokens made only of
     ASCII digits, convert in order. Other tokens vanish and later values move
-    left. A kept token beyond the INT range becomes a NULL element. NULL text
-    gives an empty array.
+    left. NULL text gives an empty array. A token beyond the INT range is a
+    NULL element (``overflow="null"``), or fails the job (``overflow="raise"``,
+    a plain array cast that stays in generated code; use it where overflowing
+    rows were already set aside).
+    """
+    tokens = digit_tokens(text)
+    if overflow == "raise":
+        return tokens.cast("array<int>")
+    if overflow != "null":
+        raise ValueError("overflow must be 'null' or 'raise'")
+    return F.transform(tokens, lambda t: t.try_cast("int"))
+
+
+def _above(limit: int) -> str:
+    """Regex for a decimal number without leading zeros that is greater than ``limit``.
+
+    Either it has more digits, or it shares a prefix with ``limit`` and then
+    has a bigger digit, followed by any digits.
+    """
+    digits = str(limit)
+    options = [f"[1-9][0-9]{{{len(digits)},}}"]
+    for i, d in enumerate(digits):
+        if d == "9":
+            continue
+        rest = len(digits) - i - 1
+        tail = f"[0-9]{{{rest}}}" if rest else ""
+        options.append(f"{digits[:i]}[{int(d) + 1}-9]{tail}")
+    return "(?:" + "|".join(options) + ")"
+
+
+# A space-delimited all-digit token whose value does not fit in a 32-bit INT.
+INT_OVERFLOW_TOKEN = f"(?<![^ ])0*{_above(2**31 - 1)}(?![^ ])"
+
+
+def has_int_overflow(text) -> Column:
+    """True when ``parse_int_list(text)`` would hold a NULL element (a digit token beyond INT).
+
+    One regex over the stripped text instead of the element-wise parse, so it
+    is cheap enough to sit in filters that Catalyst pushes down and repeats.
     """
-    tokens = F.split(strip_whitespace(F.coalesce(_col(text), F.lit(""))), " ", -1)
-    kept = F.filter(tokens, lambda t: t.rlike(DIGITS_PATTERN))
-    return F.transform(kept, lambda t: t.try_cast("int"))
+    return F.coalesce(strip_whitespace(_col(text)).rlike(INT_OVERFLOW_TOKEN), F.lit(False))
 
 
 def parse_smallint_pieces(text) -> Column:

@@ -14,6 +14,7 @@ from sluice.functions.avro import decode_draw, encode_draw
 from sluice.functions.text import (
     field,
     fields,
+    has_int_overflow,
     is_header_or_dateless,
     lenient_smallint,
     parse_int_list,
@@ -43,48 +44,72 @@ EMPTY, DROPPED, PUBLISHED, QUARANTINED = "empty", "dropped", "published", "quara
 
 
 def line_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every landed line with its parsed message fields, its ``outcome`` and quarantine ``reason``.
+    """Every landed line with its message fields, its ``outcome`` and quarantine ``reason``.
 
     ``outcome`` is ``empty`` (zero characters), ``dropped`` (header row or no
     date), ``quarantined`` (``reason`` ``bad_date``: not a real M/D/YYYY date;
     else ``number_overflow``: a number token beyond INT) or ``published``.
-    Narrow: no shuffle.
+
+    The numbers stay text (``raw_numbers``): validity needs only cheap
+    regexes, so filters on ``outcome`` that Catalyst pushes down and repeats
+    stay cheap, and the element-wise parse (``numbers_of``) runs once, where
+    the array is needed. Narrow: no shuffle.
     """
     parts = fields("line")
     raw_date = field(parts, 0)
-    iso = reformat_mdy_date(raw_date)
-    numbers = parse_int_list(field(parts, 1))
-    reason = F.when(iso.isNull(), F.lit(BAD_DATE)).when(
-        F.exists(numbers, lambda x: x.isNull()), F.lit(NUMBER_OVERFLOW)
+    parsed = F.struct(
+        raw_date.alias("raw_date"),
+        reformat_mdy_date(raw_date).alias("draw_date"),
+        field(parts, 1).alias("raw_numbers"),
+        has_int_overflow(field(parts, 1)).alias("overflow"),
+        lenient_smallint(field(parts, 2)).cast("int").alias("multiplier"),
+        (F.coalesce(F.length("line"), F.lit(0)) == 0).alias("empty"),
     )
-    empty = F.coalesce(F.length("line"), F.lit(0)) == 0
-    parsed = lines.select(
+    # inline(array(struct)) is one row in, one row out. Filters on its output
+    # stay above it, so the parse runs once per line instead of once more in
+    # every filter Catalyst would otherwise push down into the scan.
+    base = lines.select(*keep, "file_path", "line_no", F.inline(F.array(parsed)))
+    reason = F.when(F.col("draw_date").isNull(), F.lit(BAD_DATE)).when(F.col("overflow"), F.lit(NUMBER_OVERFLOW))
+    skip = F.when(F.col("empty"), F.lit(EMPTY)).when(is_header_or_dateless("raw_date"), F.lit(DROPPED))
+    outcome = F.coalesce(skip, F.when(reason.isNull(), F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED)))
+    return base.select(
         *keep,
         "file_path",
         "line_no",
-        F.when(empty, F.lit(EMPTY)).when(is_header_or_dateless(raw_date), F.lit(DROPPED)).alias("__skip"),
-        iso.alias("draw_date"),
-        numbers.alias("winning_numbers"),
-        lenient_smallint(field(parts, 2)).cast("int").alias("multiplier"),
-        reason.alias("reason"),
-    )
-    outcome = F.coalesce(
-        F.col("__skip"), F.when(F.col("reason").isNull(), F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED))
+        outcome.alias("outcome"),
+        F.when(skip.isNull(), reason).alias("reason"),
+        "draw_date",
+        "raw_numbers",
+        "multiplier",
     )
-    return parsed.withColumn("outcome", outcome).withColumn(
-        "reason", F.when(F.col("__skip").isNull(), F.col("reason"))
-    ).drop("__skip")
+
+
+def numbers_of(df: DataFrame, overflow: str = "null") -> DataFrame:
+    """Replace ``raw_numbers`` by the parsed ``winning_numbers`` array, in place.
+
+    Pass ``overflow="raise"`` for rows already known to be valid: the parse is
+    then a plain cast.
+    """
+    cols = [
+        parse_int_list("raw_numbers", overflow).alias("winning_numbers") if c == "raw_numbers" else F.col(c)
+        for c in df.columns
+    ]
+    return df.select(*cols)
 
 
 def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("line",)) -> DataFrame:
-    """Header-filtered rows with the parsed message fields and a quarantine ``reason`` (NULL when valid)."""
-    return line_outcomes(lines, keep).where(F.col("outcome").isin(PUBLISHED, QUARANTINED)).drop("outcome")
+    """Header-filtered rows with their message fields and a quarantine ``reason`` (NULL when valid)."""
+    kept = line_outcomes(lines, keep).where(F.col("outcome").isin(PUBLISHED, QUARANTINED)).drop("outcome")
+    return numbers_of(kept)
 
 
 def normalize_records(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Valid draw rows as message rows, numbered from 2 among the valid rows of each file."""
-    valid = classify_lines(lines, keep=()).where(F.col("reason").isNull()).drop("reason")
-    return number_within_files(valid, chunk_rows=chunk_rows).select(
+    valid = line_outcomes(lines).where(F.col("outcome") == PUBLISHED)
+    numbered = number_within_files(
+        valid.select("file_path", "line_no", "draw_date", "raw_numbers", "multiplier"), chunk_rows=chunk_rows
+    )
+    return numbers_of(numbered, overflow="raise").select(
         "file_path", "line_no", "draw_date", "winning_numbers", "multiplier", "source_line_number"
     )
 
@@ -92,8 +117,8 @@ def normalize_records(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Header-filtered rows that cannot become messages, with the raw line and the reason."""
     return (
-        classify_lines(lines, keep=("line",))
-        .where(F.col("reason").isNotNull())
+        line_outcomes(lines, keep=("line",))
+        .where(F.col("outcome") == QUARANTINED)
         .select("file_path", "line_no", "line", "reason")
     )
 
@@ -106,22 +131,18 @@ def message_value() -> Column:
 def load_rejection(numbers: Column) -> Column:
     """Why a numbers list cannot fill the six SMALLINT columns of the flat table, or NULL."""
     first_six = F.slice(numbers, 1, 6)
-    return F.when(F.size(numbers) < 6, F.lit(SHORT_LIST)).when(
-        F.exists(first_six, lambda x: ~_in_smallint(x)), F.lit(OUT_OF_RANGE)
-    )
+    outside = (F.array_max(first_six) > SMALLINT_MAX) | (F.array_min(first_six) < SMALLINT_MIN)
+    return F.when(F.size(numbers) < 6, F.lit(SHORT_LIST)).when(outside, F.lit(OUT_OF_RANGE))
 
 
 def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the decoded draw fields (``decoded``, ``draw_date``, ...) of each record's value."""
-    d = "__decoded"
-    return records.withColumn(d, decode_draw(value_col)).select(
-        "*",
-        F.col(f"{d}.decoded").alias("decoded"),
-        F.col(f"{d}.draw_date").alias("draw_date"),
-        F.col(f"{d}.winning_numbers").alias("winning_numbers"),
-        F.col(f"{d}.multiplier").alias("multiplier"),
-        F.col(f"{d}.source_line_number").alias("source_line_number"),
-    ).drop(d)
+    """Add the decoded draw fields (``decoded``, ``draw_date``, ...) of each record's value.
+
+    The decoder sits inside ``inline(array(...))``, one row in and one row
+    out, so filters on its fields cannot be pushed below it and the Python
+    decoder runs once per record.
+    """
+    return records.select("*", F.inline(F.array(decode_draw(value_col))))
 
 
 def record_rejection(value: Column, decoded: Column, numbers: Column, multiplier: Column) -> Column:

@@ -33,7 +33,9 @@ from sluice.operators.records import (
     line_outcomes,
     load_rejection,
     message_value,
+    numbers_of,
 )
+from sluice.functions.text import parse_int_list
 from sluice.schemas import FLAT_COLUMNS, FLAT_TABLE, TOPIC_RECORD
 from sluice.sources.tables import create_table_if_absent, ensure_namespace, load, rows_of_loads
 from sluice.sources.topics import Topic, keyless, publish
@@ -130,10 +132,11 @@ def _line_metrics(obs_name: str) -> tuple[Observation, list]:
 
 
 def _message_rows(valid: DataFrame, chunk_rows: int) -> DataFrame:
-    return number_within_files(
-        valid.select("file_path", "line_no", "draw_date", "winning_numbers", "multiplier"),
+    numbered = number_within_files(
+        valid.select("file_path", "line_no", "draw_date", "raw_numbers", "multiplier"),
         chunk_rows=chunk_rows,
     )
+    return numbers_of(numbered, overflow="raise")
 
 
 def csv_to_topic(
@@ -210,11 +213,13 @@ def load_lines(
     """
     create_draw_tables(spark, tables)
     outcomes = line_outcomes(lines, keep=("line",))
-    rejection = load_rejection(F.col("winning_numbers"))
     published = F.col("outcome") == PUBLISHED
-    rejected = outcomes.where(
-        (F.col("outcome") == QUARANTINED) | (published & rejection.isNotNull())
-    ).select("file_path", "line_no", "line", F.coalesce("reason", rejection).alias("reason"))
+    # the cast only runs for published rows, which hold no token beyond INT
+    rejection = F.when(published, load_rejection(parse_int_list("raw_numbers", overflow="raise")))
+    reason = F.when(F.col("outcome") == QUARANTINED, F.col("reason")).otherwise(rejection)
+    rejected = outcomes.select("file_path", "line_no", "line", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
     load(rejected, tables.name(tables.line_quarantine), load_id)
     numbered = _message_rows(outcomes.where(published), chunk_rows)
     accepted = numbered.where(load_rejection(F.col("winning_numbers")).isNull())
