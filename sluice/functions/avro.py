@@ -39,17 +39,29 @@ def _col(c) -> Column:
 
 
 def varint_hex(n) -> Column:
-    """Hex text of the zigzag varint of a 32-bit int column (NULL stays NULL)."""
+    """Hex text of the zigzag varint of a 32-bit int column (NULL stays NULL).
+
+    The zigzag value is ``(n << 1) ^ (n >> 63)`` on a BIGINT. For each of
+    the five possible lengths the varint's bytes are packed big-endian into
+    one BIGINT by fixed shifts and spelled with a single ``hex``, which keeps
+    the expression small enough for generated code.
+    """
     wide = _col(n).cast("bigint")
-    zig = F.when(wide >= 0, wide * 2).otherwise(-wide * 2 - 1)
-    parts = []
-    for k in range(5):
-        rest = F.shiftright(zig, 7 * k)
-        group = rest.bitwiseAND(0x7F)
-        byte = F.when(F.shiftright(zig, 7 * (k + 1)) > 0, group.bitwiseOR(0x80)).otherwise(group)
-        piece = F.lpad(F.hex(byte), 2, "0")
-        parts.append(piece if k == 0 else F.when(rest > 0, piece).otherwise(F.lit("")))
-    return F.concat(*parts)
+    zig = F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63))
+    out = None
+    for size in range(1, 6):
+        packed = F.shiftright(zig, 7 * (size - 1)).bitwiseAND(0x7F)
+        for k in range(size - 1):
+            byte = F.shiftright(zig, 7 * k).bitwiseAND(0x7F).bitwiseOR(0x80)
+            packed = packed.bitwiseOR(F.shiftleft(byte, 8 * (size - 1 - k)))
+        text = F.lpad(F.hex(packed), 2 * size, "0")
+        if size == 1:
+            out = F.when(zig < (1 << 7), text)
+        elif size < 5:
+            out = out.when(zig < (1 << (7 * size)), text)
+        else:
+            out = out.otherwise(text)
+    return out
 
 
 def _string_hex(s: Column) -> Column:
