@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from sluice.operators import reports, scan
 from sluice.operators.audit import audit_rows, stage_counts
 from sluice.operators.numbering import number_within_files
+from sluice.operators.partitioning import spread
 from sluice.operators import records
 from sluice.operators.typed_map import typed_map as apply_typed_map
 from sluice.plans import draws
 from sluice.schemas import FLAT_COLUMNS, NUMBER_COLUMNS, TRIPS_TABLE
 from sluice.session import new_id, new_run_dir
 from sluice.sources import tables as catalog
-from sluice.sources.topics import FileTopic, keyed_by, keyless, publish, published_messages, read_records
+from sluice.sources.topics import RECORD_KEY, FileTopic, keyed_by, keyless, publish, published_messages, read_records
 from sluice.streaming.ingest import classified_records
 from sluice.functions.avro import encode_draw
 
@@ -143,7 +144,7 @@ def csv_to_topic_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return records.decode_records(read_records(spark, input_topic(folder)))
+    return records.decode_records(spread(read_records(spark, input_topic(folder)), RECORD_KEY))
 
 
 def topic_scan_decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +169,7 @@ def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    classified = classified_records(read_records(spark, input_topic(folder)))
+    classified = classified_records(spread(read_records(spark, input_topic(folder)), RECORD_KEY))
     return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
@@ -303,7 +304,7 @@ def table_value() -> F.Column:
 
 
 def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
-    df = _read(spark, folder, "draw_results")
+    df = spread(_read(spark, folder, "draw_results"))
     return df.select(*FLAT_COLUMNS, table_value().alias("value"))
 
 

@@ -29,6 +29,8 @@ from sluice.schemas import TOPIC_RECORD
 from sluice.sources import fs
 
 RECORD_COLUMNS = TOPIC_RECORD.fieldNames()
+# Identifies a record within a topic.
+RECORD_KEY = ("partition", "offset")
 
 # Bit layout of a FileTopic offset: publish run, Spark task, row within the task.
 _RUN_SHIFT, _TASK_SHIFT = 43, 24
@@ -47,11 +49,18 @@ class FileTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; ``options`` are extra ``kafka.*`` settings (security, timeouts)."""
+    """A Kafka topic; ``options`` are extra ``kafka.*`` settings (security, timeouts).
+
+    ``min_partitions`` splits topic partitions into more Spark tasks (a topic
+    with one partition is otherwise read by one task); ``max_offsets_per_trigger``
+    bounds a micro-batch so a backlog is worked off in batches that fit memory.
+    """
 
     bootstrap_servers: str
     name: str = "draws.avro"
     options: dict = field(default_factory=dict)
+    min_partitions: int | None = None
+    max_offsets_per_trigger: int | None = None
 
 
 Topic = FileTopic | KafkaTopic
@@ -63,6 +72,15 @@ def _kafka_options(topic: KafkaTopic) -> dict:
     return opts
 
 
+def _kafka_read_options(topic: KafkaTopic, streaming: bool) -> dict:
+    opts = _kafka_options(topic)
+    if topic.min_partitions:
+        opts["minPartitions"] = str(topic.min_partitions)
+    if streaming and topic.max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(topic.max_offsets_per_trigger)
+    return opts
+
+
 def _records(df: DataFrame, name: str) -> DataFrame:
     return df.where(F.col("topic") == F.lit(name)).select(*RECORD_COLUMNS)
 
@@ -72,7 +90,7 @@ def read_records(spark: SparkSession, topic: Topic) -> DataFrame:
     if isinstance(topic, KafkaTopic):
         df = (
             spark.read.format("kafka")
-            .options(**_kafka_options(topic))
+            .options(**_kafka_read_options(topic, streaming=False))
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
@@ -88,7 +106,7 @@ def stream_records(spark: SparkSession, topic: Topic) -> DataFrame:
     if isinstance(topic, KafkaTopic):
         df = (
             spark.readStream.format("kafka")
-            .options(**_kafka_options(topic))
+            .options(**_kafka_read_options(topic, streaming=True))
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
             .option("kafka.isolation.level", "read_committed")

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.audit import audit_rows
+from sluice.operators.partitioning import spread
 from sluice.operators.records import decode_records, flatten_accepted, record_rejection
 from sluice.schemas import FLAT_COLUMNS
 from sluice.sources import fs
 from sluice.sources.tables import load
-from sluice.sources.topics import Topic, stream_records
+from sluice.sources.topics import RECORD_KEY, Topic, stream_records
 
 # Commit interval of the topic-to-table stream.
 DEFAULT_INTERVAL = "10 seconds"
@@ -142,21 +143,22 @@ def topic_to_table(
     records = stream_records(spark, topic)
     if watermark_delay is not None:
         records = records.withWatermark("timestamp", watermark_delay)
-    classified = classified_records(records)
     if strict:
-        classified = _fail_on_rejection(classified)
         sinks = TopicSinks(sinks.table, None, sinks.metrics, sinks.audit, sinks.via_view)
     cache: dict = {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{_stream_id(batch.sparkSession, checkpoint, cache)}-{batch_id}"
-        kept = batch.persist()
+        classified = classified_records(spread(batch, RECORD_KEY))
+        if strict:
+            classified = _fail_on_rejection(classified)
+        kept = classified.persist()
         try:
             write_classified(kept, sinks, load_id)
         finally:
             kept.unpersist()
 
-    return _start(classified, sink, checkpoint, available_now, interval, name)
+    return _start(records, sink, checkpoint, available_now, interval, name)
 
 
 def raw_landing(
