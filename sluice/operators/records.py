@@ -53,11 +53,11 @@ def line_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     date), ``quarantined`` (``reason`` ``bad_date``: not a real M/D/YYYY date;
     else ``number_overflow``: a number token beyond INT) or ``published``.
 
-    Input with fewer splits than the cluster has cores is first spread over
-    it by line. The numbers stay text (``raw_numbers``): validity needs only cheap
+    The numbers stay text (``raw_numbers``): validity needs only cheap
     regexes, so filters on ``outcome`` that Catalyst pushes down and repeats
     stay cheap, and the element-wise parse (``numbers_of``) runs once, where
-    the array is needed. Narrow: no shuffle.
+    the array is needed. No shuffle, except that input with fewer splits than
+    the session's parallelism is first spread over it by line.
     """
     parts = fields("line")
     raw_date = field(parts, 0)
@@ -101,12 +101,6 @@ def numbers_of(df: DataFrame, overflow: str = "null") -> DataFrame:
     return df.select(*cols)
 
 
-def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("line",)) -> DataFrame:
-    """Header-filtered rows with their message fields and a quarantine ``reason`` (NULL when valid)."""
-    kept = line_outcomes(lines, keep).where(F.col("outcome").isin(PUBLISHED, QUARANTINED)).drop("outcome")
-    return numbers_of(kept)
-
-
 def normalize_records(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Valid draw rows as message rows, numbered from 2 among the valid rows of each file."""
     valid = line_outcomes(lines).where(F.col("outcome") == PUBLISHED)

@@ -380,3 +380,49 @@ def typed_map(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     return apply_typed_map(_lines(spark, folder).select("line_id", "line"), _line_shape, schema)
+
+
+# Topic publishing and subscribing, as records.
+
+
+def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the valid draw rows as keyless messages; the topic's records with partition and offset."""
+    ws = Workspace(spark, "topic_publish")
+    draws.csv_to_topic(spark, _lines(spark, folder), ws.topic, ws.tables, new_id())
+    return read_records(spark, ws.topic)
+
+
+def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the draw topic from the earliest offset, undecoded, in one batch."""
+    return read_records(spark, input_topic(folder))
+
+
+def exactly_once_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, then retry the same run: the topic holds each message once."""
+    ws = Workspace(spark, "exactly_once_publish")
+    ingest_id = new_id()
+    lines = _lines(spark, folder)
+    draws.csv_to_topic(spark, lines, ws.topic, ws.tables, ingest_id)
+    draws.csv_to_topic(spark, lines, ws.topic, ws.tables, ingest_id)
+    return read_records(spark, ws.topic).select("key", "value")
+
+
+def checkpointed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the topic-to-table stream, stop, and run it again on the same checkpoint: nothing is added."""
+    ws = _stream_into_new_table(spark, folder, "checkpointed_ingest")
+    draws.topic_to_table(spark, input_topic(folder), ws.tables, ws.checkpoint("topic_to_table"),
+                         available_now=True)
+    return catalog.scan(spark, ws.tables.flat)
+
+
+def table_list_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """List the draw namespace, drop its table, list again: ``phase, kind, namespace, name``.
+
+    SHOW commands run when issued, so the first listing is taken before the drop.
+    """
+    ws = Workspace(spark, "table_list_drop")
+    name = register_loaded_table(spark, folder, ws)
+    before = catalog.list_catalog(spark, ws.tables.namespace).select(F.lit("before").alias("phase"), "*")
+    catalog.drop_table(spark, name)
+    after = catalog.list_catalog(spark, ws.tables.namespace).select(F.lit("after").alias("phase"), "*")
+    return before.unionByName(after)
