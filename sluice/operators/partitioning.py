@@ -2,9 +2,10 @@
 
 A small or unsplittable input (one Parquet row group, one topic partition)
 is read by a single task, and every narrow step after it stays in that
-task. Before CPU-heavy per-row work, such input is dealt round-robin over
-the session's default parallelism. Inputs that already have that many
-partitions are returned as they are, so large inputs pay no shuffle.
+task. Before CPU-heavy per-row work, such input is dealt over the session's
+default parallelism. Inputs with more than half that many partitions are
+returned as they are: they already keep the cores busy, and reshuffling a
+large input would cost more than it saves.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` tasks (default: the session's parallelism).
+    """``df`` over ``min_partitions`` tasks (default: the session's parallelism) if it has at most half that.
 
     With ``keys`` that are unique per row (a record's partition and offset),
     rows are hashed on them, which needs no sort; otherwise they are dealt
@@ -22,6 +23,6 @@ def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if 2 * df.rdd.getNumPartitions() > target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)

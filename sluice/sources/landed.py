@@ -23,19 +23,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_landed_files(spark: SparkSession, path: str, *, recursive: bool = False) -> DataFrame:
-    """One row per physical line of every text file under ``path`` (a file, folder or glob)."""
-    reader = spark.read.format("text")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    tagged = reader.load(path).select(
+def _tagged(df: DataFrame) -> DataFrame:
+    return df.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("file_time"),
-        F.monotonically_increasing_id().alias("seq"),
     )
-    splits = tagged.groupBy("file_path", "split_start").agg(
+
+
+def number_lines(tagged: DataFrame) -> DataFrame:
+    """Lines tagged with their file and split (as read) -> lines with exact per-file numbers.
+
+    Works on a batch DataFrame, such as one micro-batch of a landing stream.
+    """
+    seq = tagged.withColumn("seq", F.monotonically_increasing_id())
+    splits = seq.groupBy("file_path", "split_start").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines")
     )
     earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,10 +46,33 @@ def read_landed_files(spark: SparkSession, path: str, *, recursive: bool = False
         "file_path", "split_start", "first_seq", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")
     )
     line_no = F.col("before") + F.col("seq") - F.col("first_seq") + 1
-    return tagged.join(offsets, ["file_path", "split_start"]).select(
+    return seq.join(offsets, ["file_path", "split_start"]).select(
         F.xxhash64("file_path", line_no).alias("line_id"),
         "file_path",
         line_no.alias("line_no"),
         "line",
         "file_time",
     )
+
+
+def read_landed_files(spark: SparkSession, path: str, *, recursive: bool = False) -> DataFrame:
+    """One row per physical line of every text file under ``path`` (a file, folder or glob)."""
+    reader = spark.read.format("text")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return number_lines(_tagged(reader.load(path)))
+
+
+def stream_landed_files(
+    spark: SparkSession, path: str, *, recursive: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """New text files of a landing folder as a stream of tagged lines; ``number_lines`` each micro-batch.
+
+    ``recursive`` picks up files in nested folders (dates, sources) as they appear.
+    """
+    reader = spark.readStream.format("text")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _tagged(reader.load(path))

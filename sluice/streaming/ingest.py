@@ -29,6 +29,7 @@ from sluice.operators.partitioning import spread
 from sluice.operators.records import decode_records, flatten_accepted, record_rejection
 from sluice.schemas import FLAT_COLUMNS
 from sluice.sources import fs
+from sluice.sources.landed import number_lines, stream_landed_files
 from sluice.sources.tables import load
 from sluice.sources.topics import RECORD_KEY, Topic, stream_records
 
@@ -206,3 +207,28 @@ def landed_files(
         load_batch(batch, f"{_stream_id(batch.sparkSession, checkpoint, cache)}-{batch_id}")
 
     return _start(stream, sink, checkpoint, available_now, interval, None)
+
+
+def landed_text_files(
+    spark: SparkSession,
+    landing: str,
+    load_batch: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
+    max_files_per_trigger: int | None = None,
+    recursive: bool = False,
+) -> StreamingQuery:
+    """Run ``load_batch(lines, load_id)`` on the lines of every new text file of a landing folder, once per file.
+
+    Lines are numbered per file inside each micro-batch (a file is always
+    whole within one batch), so numbering never depends on run boundaries.
+    """
+    stream = stream_landed_files(spark, landing, recursive=recursive, max_files_per_trigger=max_files_per_trigger)
+    cache: dict = {}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        load_batch(number_lines(batch), f"{_stream_id(batch.sparkSession, checkpoint, cache)}-{batch_id}")
+
+    return _start(stream, sink, checkpoint, available_now, interval, None)

@@ -57,3 +57,36 @@ def test_landed_files_feed_the_jobs(spark, landing):
     out = {(r.file_path.rsplit("/", 1)[1], r.line_no): r.source_line_number for r in records.normalize_records(lines).collect()}
     assert out[("b.csv", 2)] == 2 and out[("b.csv", 4)] == 3
     assert out[("a.csv", 301)] == 301
+
+
+def test_text_files_are_ingested_once_as_they_land(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from sluice.plans import draws
+    from sluice.sources import tables as catalog
+    from sluice.streaming.ingest import landed_text_files
+
+    landing = scratch / "incoming"
+    (landing / "2024" / "05").mkdir(parents=True)
+    tables = draws.DrawTables(namespace="landed_ns", location=str(scratch / "wh"))
+    checkpoint = str(scratch / "ck")
+    calls = []
+
+    def load_then_fail_once(lines, load_id):
+        draws.load_lines(lines.sparkSession, lines, tables, load_id)
+        calls.append(load_id)
+        if len(calls) == 1:
+            raise RuntimeError("simulated stop after writing, before recording progress")
+
+    (landing / "2024" / "05" / "a.csv").write_text(FILES["a.csv"])
+    with pytest.raises(Exception, match="simulated stop"):
+        landed_text_files(spark, str(landing), load_then_fail_once, checkpoint, recursive=True)
+    landed_text_files(spark, str(landing), load_then_fail_once, checkpoint, recursive=True)
+    assert calls[0] == calls[1]
+    (landing / "2024" / "06").mkdir()
+    (landing / "2024" / "06" / "b.csv").write_text(FILES["b.csv"])
+    landed_text_files(spark, str(landing), load_then_fail_once, checkpoint, recursive=True)
+    landed_text_files(spark, str(landing), load_then_fail_once, checkpoint, recursive=True)
+    table = catalog.scan(spark, tables.flat)
+    assert table.count() == 300 + 2
+    assert table.where(F.col("draw_date") == "2020-01-03").collect()[0].source_line_number == 3
