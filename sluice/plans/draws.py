@@ -36,9 +36,11 @@ from sluice.operators.records import (
     numbers_of,
 )
 from sluice.functions.text import parse_int_list
-from sluice.schemas import FLAT_COLUMNS, FLAT_TABLE, TOPIC_RECORD
+from sluice.schemas import FLAT_COLUMNS, FLAT_TABLE, NUMBER_COLUMNS, TOPIC_RECORD
 from sluice.sources.tables import create_table_if_absent, ensure_namespace, load, rows_of_loads
-from sluice.sources.topics import Topic, keyless, publish
+from sluice.functions.avro import encode_draw
+from sluice.operators.partitioning import spread
+from sluice.sources.topics import Topic, keyed_by, keyless, publish
 from sluice.streaming import ingest
 
 LINE_QUARANTINE = T.StructType(
@@ -61,6 +63,10 @@ RECORD_METRICS = T.StructType(
     [T.StructField(c, T.LongType()) for c in ("records_read", "records_decoded", "rows_written", "records_quarantined")]
 )
 AUDIT = T.StructType([T.StructField(c, T.StringType()) for c in ("stage", "origin", "record")])
+ROW_QUARANTINE = T.StructType([T.StructField(c, T.StringType()) for c in ("record", "reason")])
+
+# Why a flat-table row cannot be published: a field the message schema requires is NULL.
+NULL_FIELD = "null_field"
 
 LINE_STAGES = ["lines_read", "header_filtered", "lines_published", "lines_quarantined"]
 RECORD_STAGES = RECORD_METRICS.fieldNames()
@@ -82,6 +88,7 @@ class DrawTables:
     metrics: str = "lottery_stage_metrics"
     audit: str = "lottery_audit"
     raw: str = "lottery_raw_records"
+    row_quarantine: str = "lottery_row_quarantine"
     using: str = "parquet"
 
     def name(self, table: str) -> str:
@@ -105,6 +112,7 @@ def create_draw_tables(spark: SparkSession, tables: DrawTables) -> None:
         (tables.metrics, RECORD_METRICS),
         (tables.audit, AUDIT),
         (tables.raw, TOPIC_RECORD),
+        (tables.row_quarantine, ROW_QUARANTINE),
     ):
         create_table_if_absent(
             spark, tables.name(table), schema, using=tables.using, location=tables.path(table)
@@ -183,6 +191,36 @@ def csv_to_topic(
     return PublishRun(ingest_id, done, counts)
 
 
+def table_value() -> F.Column:
+    """Avro value of a flat-table row: its six number columns become the numbers list."""
+    return encode_draw("draw_date", NUMBER_COLUMNS, "multiplier", "source_line_number")
+
+
+def table_to_topic(
+    spark: SparkSession,
+    rows: DataFrame,
+    topic: Topic,
+    tables: DrawTables,
+    ingest_id: str,
+    *,
+    key: F.Column | None = None,
+) -> bool:
+    """Republish flat-table rows as Avro messages, keyless or keyed by ``key`` (text, sent as UTF-8).
+
+    Rows the message schema cannot carry (a NULL date, number or line
+    number) go to the row quarantine as JSON instead. A retry under the same
+    ``ingest_id`` adds nothing. Returns whether this run published.
+    """
+    create_draw_tables(spark, tables)
+    encoded = spread(rows).select(*FLAT_COLUMNS, table_value().alias("value"))
+    record = F.to_json(F.struct(*FLAT_COLUMNS), {"ignoreNullFields": "false"})
+    rejected = encoded.where(F.col("value").isNull()).select(record.alias("record"), F.lit(NULL_FIELD).alias("reason"))
+    load(rejected, tables.name(tables.row_quarantine), f"republish-{ingest_id}")
+    good = encoded.where(F.col("value").isNotNull())
+    messages = keyless(good) if key is None else keyed_by(good, key)
+    return publish(spark, messages, topic, ingest_id)
+
+
 def _first_line(text: str) -> str:
     for line in text.splitlines():
         if "invalid draw row" in line:

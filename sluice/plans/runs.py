@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators import reports, scan
 from sluice.operators.audit import audit_rows, stage_counts
@@ -23,12 +24,11 @@ from sluice.operators.partitioning import spread
 from sluice.operators import records
 from sluice.operators.typed_map import typed_map as apply_typed_map
 from sluice.plans import draws
-from sluice.schemas import FLAT_COLUMNS, NUMBER_COLUMNS, TRIPS_TABLE
+from sluice.schemas import FLAT_COLUMNS, TRIPS_TABLE
 from sluice.session import new_id, new_run_dir
 from sluice.sources import tables as catalog
-from sluice.sources.topics import RECORD_KEY, FileTopic, keyed_by, keyless, publish, published_messages, read_records
+from sluice.sources.topics import RECORD_KEY, FileTopic, published_messages, read_records
 from sluice.streaming.ingest import classified_records
-from sluice.functions.avro import encode_draw
 
 DRAW_TOPIC = "draws.avro"
 
@@ -298,30 +298,16 @@ def partition_pruned_scan(spark: SparkSession, folder: str, vendor: int = 2) ->
 # Republishing the loaded table.
 
 
-def table_value() -> F.Column:
-    """Avro value of a flat-table row: its six number columns become the numbers list."""
-    return encode_draw("draw_date", NUMBER_COLUMNS, "multiplier", "source_line_number")
-
-
 def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
     df = spread(_read(spark, folder, "draw_results"))
-    return df.select(*FLAT_COLUMNS, table_value().alias("value"))
+    return df.select(*FLAT_COLUMNS, draws.table_value().alias("value"))
 
 
 def _republish(spark: SparkSession, folder: str, kind: str, keyed: bool) -> DataFrame:
     ws = Workspace(spark, kind)
-    draws.create_draw_tables(spark, ws.tables)
-    encoded = avro_encode(spark, folder)
+    rows = catalog.scan(spark, register_loaded_table(spark, folder, ws))
     ingest_id = new_id()
-    rejected = encoded.where(F.col("value").isNull()).select(
-        F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"),
-        F.to_json(F.struct(*FLAT_COLUMNS), {"ignoreNullFields": "false"}).alias("line"),
-        F.lit("null_field").alias("reason"),
-    )
-    catalog.load(rejected, ws.tables.name(ws.tables.line_quarantine), f"republish-{ingest_id}")
-    good = encoded.where(F.col("value").isNotNull())
-    messages = keyed_by(good, F.col("draw_date")) if keyed else keyless(good)
-    publish(spark, messages, ws.topic, ingest_id)
+    draws.table_to_topic(spark, rows, ws.topic, ws.tables, ingest_id, key=F.col("draw_date") if keyed else None)
     return published_messages(spark, ws.topic, ingest_id)
 
 
@@ -370,8 +356,6 @@ def _line_shape(row: dict) -> tuple:
 
 
 def typed_map(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         [
             T.StructField("line_id", T.LongType()),

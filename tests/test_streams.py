@@ -158,3 +158,28 @@ def test_raw_landing_is_exactly_once_across_restarts(spark, scratch):
     assert landed.count() == 4
     assert landed.select("partition", "offset").distinct().count() == 4
     assert landed.columns == TOPIC_RECORD.fieldNames()
+
+
+def test_table_rows_round_trip_through_the_topic(spark, scratch):
+    from collections import Counter
+
+    from sluice.schemas import FLAT_TABLE
+
+    rows = [
+        ("2021-03-06", 4, 15, 23, 38, 64, 9, 3, 2),
+        ("2021-03-06", 4, 15, 23, 38, 64, 9, 3, 2),
+        ("3/6/2021", -1, 0, 32767, -32768, 5, 6, None, 9),
+        (" x ", 1, 2, 3, 4, 5, 6, 2, 7),
+        (None, 1, 2, 3, 4, 5, 6, 2, 7),
+        ("2021-03-07", 1, 2, 3, 4, 5, None, 2, 8),
+        ("2021-03-08", 1, 2, 3, 4, 5, 6, 2, None),
+    ]
+    df = spark.createDataFrame(rows, FLAT_TABLE)
+    topic, tables = _setup(spark, scratch, "s_republish")
+    assert draws.table_to_topic(spark, df, topic, tables, "r", key=F.col("draw_date"))
+    assert not draws.table_to_topic(spark, df, topic, tables, "r", key=F.col("draw_date"))
+    back = ingest.classified_records(read_records(spark, topic))
+    assert back.where("reason IS NOT NULL").count() == 0
+    assert Counter(tuple(r[c] for c in FLAT_COLUMNS) for r in back.collect()) == Counter(rows[:4])
+    assert {bytes(r.key).decode() for r in back.collect()} == {"2021-03-06", "3/6/2021", " x "}
+    assert spark.table(tables.name(tables.row_quarantine)).count() == 3
