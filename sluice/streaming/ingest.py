@@ -229,6 +229,11 @@ def landed_text_files(
     cache: dict = {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        load_batch(number_lines(batch), f"{_stream_id(batch.sparkSession, checkpoint, cache)}-{batch_id}")
+        # numbered once per micro-batch (bounded by max_files_per_trigger), then read by every load step
+        lines = number_lines(batch).persist()
+        try:
+            load_batch(lines, f"{_stream_id(batch.sparkSession, checkpoint, cache)}-{batch_id}")
+        finally:
+            lines.unpersist()
 
     return _start(stream, sink, checkpoint, available_now, interval, None)
