@@ -12,6 +12,9 @@ into chunks of consecutive line numbers:
 
 The result is exact and does not depend on the chunk size, the file splits or
 the number of partitions; no task ever holds more than one chunk of a file.
+The counting pass reads the input a second time (projected to the file, the
+line number and what decides validity); that costs less than shuffling every
+row twice.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default chunk: about a million lines, tens of MB of text, sorted in one task.
-DEFAULT_CHUNK_ROWS = 1 << 20
+# Default chunk: about a quarter million lines (some MB of text) sorted in one task; a file of
+# 10^12 lines then has 4 million chunk counts, still a small table for the running total.
+DEFAULT_CHUNK_ROWS = 1 << 18
 
 
 def number_within_files(
