@@ -111,10 +111,16 @@ class _Malformed(Exception):
 
 def _varint32(buf: bytes, pos: int, end: int) -> tuple[int, int]:
     """Read one zigzag varint of at most five bytes whose value fits in 32 bits."""
-    raw = 0
-    shift = 0
+    if pos >= end:
+        raise _Malformed
+    b = buf[pos]
+    if b < 0x80:  # one byte: by far the most common case
+        return (b >> 1) ^ -(b & 1), pos + 1
+    raw = b & 0x7F
+    shift = 7
+    pos += 1
     while True:
-        if pos >= end:
+        if pos >= end or shift >= 35:
             raise _Malformed
         b = buf[pos]
         pos += 1
@@ -122,8 +128,6 @@ def _varint32(buf: bytes, pos: int, end: int) -> tuple[int, int]:
         if b < 0x80:
             break
         shift += 7
-        if shift >= 35:
-            raise _Malformed
     if raw >> 32:
         raise _Malformed
     return (raw >> 1) ^ -(raw & 1), pos
@@ -134,33 +138,35 @@ def decode_draw_bytes(buf: bytes | None):
     if buf is None:
         return None
     end = len(buf)
+    read = _varint32
     try:
-        length, pos = _varint32(buf, 0, end)
+        length, pos = read(buf, 0, end)
         if length < 0 or pos + length > end:
             return None
         draw_date = buf[pos : pos + length].decode("utf-8")
         pos += length
         numbers = []
+        append = numbers.append
         while True:
-            count, pos = _varint32(buf, pos, end)
+            count, pos = read(buf, pos, end)
             if count == 0:
                 break
             if count < 0:
-                _, pos = _varint32(buf, pos, end)  # block size in bytes, not needed to read items
+                _, pos = read(buf, pos, end)  # block size in bytes, not needed to read items
                 count = -count
             if count > end - pos:
                 return None
             for _ in range(count):
-                item, pos = _varint32(buf, pos, end)
-                numbers.append(item)
-        branch, pos = _varint32(buf, pos, end)
+                item, pos = read(buf, pos, end)
+                append(item)
+        branch, pos = read(buf, pos, end)
         if branch == 0:
-            multiplier, pos = _varint32(buf, pos, end)
+            multiplier, pos = read(buf, pos, end)
         elif branch == 1:
             multiplier = None
         else:
             return None
-        line, pos = _varint32(buf, pos, end)
+        line, pos = read(buf, pos, end)
     except (_Malformed, UnicodeDecodeError):
         return None
     if pos != end:
