@@ -34,6 +34,7 @@ DRAW_TOPIC = "draws.avro"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of input table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -77,47 +78,58 @@ def register_loaded_table(spark: SparkSession, folder: str, ws: Workspace) -> st
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty landed lines as three text fields (date, numbers, multiplier); headers are ordinary rows."""
     return scan.csv_scan(_lines(spark, folder))
 
 
 def csv_scan_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """The three-field scan with the multiplier as SMALLINT, NULL where it does not parse."""
     return scan.csv_scan_lenient(_lines(spark, folder))
 
 
 def csv_scan_header_array(spark: SparkSession, folder: str) -> DataFrame:
+    """Line 1 of each file taken as its header; the numbers field as ``array<smallint>`` pieces."""
     return scan.csv_scan_header_array(_lines(spark, folder))
 
 
 def header_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient rows without header rows (exactly 'Draw Date', anywhere) and without dateless rows."""
     return scan.header_filter(scan.csv_scan_lenient(_lines(spark, folder)))
 
 
 def source_line_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Each header-filtered row's number within its file, by line order, starting at 2."""
     kept = scan.header_filter(scan.csv_scan_lenient(_lines(spark, folder))).select("file_path", "line_no")
     return number_within_files(kept)
 
 
 def date_reformat(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line: the first field and its ISO date, NULL unless it is a real M/D/YYYY date."""
     return scan.date_reformat(_lines(spark, folder))
 
 
 def parse_int_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line: the second field and its integer list (digit tokens only, NULL beyond INT)."""
     return scan.parse_numbers(_lines(spark, folder))
 
 
 def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid data rows as message rows (ISO date, number list, INT multiplier, line number)."""
     return records.normalize_records(_lines(spark, folder))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows the file-to-topic job rejects, with the raw line and the reason."""
     return records.quarantine_bad_lines(_lines(spark, folder))
 
 
 def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines read, empty, dropped, published, quarantined, to reconcile a load."""
     return reports.file_load_summary(_lines(spark, folder))
 
 
 def validate_draw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: would the strict two-job run load it, how many rows would stop it, and the first."""
     return reports.validate_draw_files(_lines(spark, folder))
 
 
@@ -125,12 +137,14 @@ def validate_draw_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the file-to-topic job into a fresh topic; the ``key, value`` of the messages it published."""
     ws = Workspace(spark, "csv_to_topic")
     run = draws.csv_to_topic(spark, _lines(spark, folder), ws.topic, ws.tables, new_id())
     return published_messages(spark, ws.topic, run.ingest_id)
 
 
 def csv_to_topic_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The file-to-topic job in strict mode: all messages, or none when any data row is invalid."""
     ws = Workspace(spark, "csv_to_topic_strict")
     ingest_id = new_id()
     try:
@@ -148,6 +162,7 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_scan_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the draw topic with its value decoded (``decoded`` false when it does not)."""
     return _decoded(spark, folder).select(
         "partition", "offset", "timestamp", "decoded",
         "draw_date", "winning_numbers", "multiplier", "source_line_number",
@@ -161,14 +176,17 @@ def _spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def array_to_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded records with the first six numbers spread into six INT columns."""
     return _spread(spark, folder)
 
 
 def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread records narrowed to the flat table's SMALLINT columns, NULL where a value does not fit."""
     return records.conform_to_table(_spread(spark, folder), errors="null")
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the draw topic the topic-to-table job rejects, with the reason."""
     classified = classified_records(spread(read_records(spark, input_topic(folder)), RECORD_KEY))
     return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
@@ -184,11 +202,13 @@ def _stream_into_new_table(spark: SparkSession, folder: str, kind: str, **kw) ->
 
 
 def topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the topic-to-table stream over the whole topic into a fresh table; the table's rows."""
     ws = _stream_into_new_table(spark, folder, "topic_to_table")
     return catalog.scan(spark, ws.tables.flat)
 
 
 def topic_to_table_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream in strict mode: it stops at the first bad record; the rows committed before it."""
     ws = Workspace(spark, "topic_to_table_strict")
     try:
         draws.topic_to_table(spark, input_topic(folder), ws.tables, ws.checkpoint("strict"),
@@ -200,11 +220,13 @@ def topic_to_table_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monotonic_watermark_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream with a zero-delay watermark on the record timestamp; late records are still written."""
     ws = _stream_into_new_table(spark, folder, "monotonic_watermark", watermark_delay="0 seconds")
     return catalog.scan(spark, ws.tables.flat)
 
 
 def topic_replay_new_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream run twice on two checkpoints into one table: every accepted record twice."""
     ws = _stream_into_new_table(spark, folder, "topic_replay")
     draws.topic_to_table(spark, input_topic(folder), ws.tables, ws.checkpoint("second_run"),
                          available_now=True)
@@ -212,6 +234,7 @@ def topic_replay_new_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_raw_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the draw topic, undecoded, landed by a checkpointed stream."""
     from sluice.streaming.ingest import raw_landing
 
     ws = Workspace(spark, "topic_raw_landing")
@@ -225,6 +248,7 @@ def topic_raw_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Both jobs end to end: landed lines -> topic -> flat table; the table's rows."""
     ws = Workspace(spark, "csv_to_table")
     draws.csv_to_topic(spark, _lines(spark, folder), ws.topic, ws.tables, new_id())
     draws.topic_to_table(spark, ws.topic, ws.tables, ws.checkpoint("topic_to_table"), available_now=True)
@@ -232,6 +256,7 @@ def csv_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_table_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines loaded straight into the flat table in one batch; the rows this run appended."""
     ws = Workspace(spark, "csv_to_table_batch")
     return draws.csv_to_table_batch(spark, _lines(spark, folder), ws.tables, new_id())
 
@@ -240,27 +265,32 @@ def csv_to_table_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """All committed rows of the flat draw table, through the catalog."""
     name = register_loaded_table(spark, folder, Workspace(spark, "table_scan"))
     return catalog.scan(spark, name)
 
 
 def table_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of stored rows of the flat draw table."""
     name = register_loaded_table(spark, folder, Workspace(spark, "table_count"))
     return catalog.count_rows(spark, name)
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the flat draw table stored more than once, with their number of copies."""
     name = register_loaded_table(spark, folder, Workspace(spark, "duplicate_rows"))
     return reports.duplicate_rows(catalog.scan(spark, name), FLAT_COLUMNS)
 
 
 def catalog_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's namespaces and the tables of the draw namespace."""
     ws = Workspace(spark, "catalog_listing")
     register_loaded_table(spark, folder, ws)
     return catalog.list_catalog(spark, ws.tables.namespace)
 
 
 def table_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the flat draw table from the catalog; whether it existed and whether it is gone."""
     ws = Workspace(spark, "table_drop")
     name = register_loaded_table(spark, folder, ws)
     existed = catalog.drop_table(spark, name)
@@ -286,11 +316,13 @@ def _trips_table(spark: SparkSession, folder: str, kind: str) -> str:
 
 
 def partitioned_table_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips written to a table partitioned by vendor_id, read back in declared column order."""
     name = _trips_table(spark, folder, "partitioned_table_write")
     return spark.table(name).select(*TRIPS_TABLE.fieldNames())
 
 
 def partition_pruned_scan(spark: SparkSession, folder: str, vendor: int = 2) -> DataFrame:
+    """The trips of one vendor, read from that vendor's partition only."""
     name = _trips_table(spark, folder, "partition_pruned_scan")
     return spark.table(name).where(F.col("vendor_id") == F.lit(vendor)).select(*TRIPS_TABLE.fieldNames())
 
@@ -299,6 +331,7 @@ def partition_pruned_scan(spark: SparkSession, folder: str, vendor: int = 2) ->
 
 
 def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flat-table row with its Avro message value (NULL where the schema forbids a NULL field)."""
     df = spread(_read(spark, folder, "draw_results"))
     return df.select(*FLAT_COLUMNS, draws.table_value().alias("value"))
 
@@ -312,10 +345,12 @@ def _republish(spark: SparkSession, folder: str, kind: str, keyed: bool) -> Data
 
 
 def table_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish the flat table as keyless messages; the messages this run added."""
     return _republish(spark, folder, "table_to_topic", keyed=False)
 
 
 def topic_publish_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish the flat table keyed by the draw date text; the messages this run added."""
     return _republish(spark, folder, "topic_publish_keyed", keyed=True)
 
 
@@ -323,6 +358,7 @@ def topic_publish_keyed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows pass each stage of the two jobs, from the jobs' own metrics."""
     ws = Workspace(spark, "stage_row_counts")
     run = draws.csv_to_topic(spark, _lines(spark, folder), ws.topic, ws.tables, new_id())
     draws.topic_to_table(spark, input_topic(folder), ws.tables, ws.checkpoint("topic_to_table"),
@@ -337,6 +373,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows of both mapping stages, written to an audit table: stage, origin and the row as JSON."""
     ws = Workspace(spark, "row_audit_log")
     draws.create_draw_tables(spark, ws.tables)
     audit = ws.tables.name(ws.tables.audit)
@@ -356,6 +393,7 @@ def _line_shape(row: dict) -> tuple:
 
 
 def typed_map(spark: SparkSession, folder: str) -> DataFrame:
+    """A user row function (field count and first field of each line) applied with a declared schema."""
     schema = T.StructType(
         [
             T.StructField("line_id", T.LongType()),
