@@ -12,12 +12,14 @@ Decoding is a byte-level parse with data-dependent block structure (several
 array blocks, negative counts followed by a byte size) and exact validation
 (every byte used, valid UTF-8, ints within 32 bits). Spark's own ``from_avro``
 checks none of those and needs the spark-avro package, so decoding runs as an
-Arrow-batched Python function: one call per batch of values, a small per-value
-parser inside.
+Arrow-batched function: each batch of values is split into varints and read
+with numpy array operations, and only records in unusual layouts go through
+the small scalar parser, which states the rules.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -174,34 +176,147 @@ def decode_draw_bytes(buf: bytes | None):
     return draw_date, numbers, multiplier, line
 
 
-def _decode_batch(values: pa.Array) -> pa.Array:
+def _decode_rows(values: list) -> pa.StructArray:
+    """The scalar parser over a list of values (the exact rules for every layout)."""
     ok, dates, numbers, multipliers, lines = [], [], [], [], []
-    for buf in values.to_pylist():
+    for buf in values:
         rec = decode_draw_bytes(buf)
-        if rec is None:
-            ok.append(False)
-            dates.append(None)
-            numbers.append(None)
-            multipliers.append(None)
-            lines.append(None)
-        else:
-            ok.append(True)
-            dates.append(rec[0])
-            numbers.append(rec[1])
-            multipliers.append(rec[2])
-            lines.append(rec[3])
-    return pa.StructArray.from_arrays(
-        [
-            pa.array(ok, pa.bool_()),
-            pa.array(dates, pa.string()),
-            pa.array(numbers, pa.list_(pa.int32())),
-            pa.array(multipliers, pa.int32()),
-            pa.array(lines, pa.int32()),
-        ],
-        names=DECODED.fieldNames(),
+        ok.append(rec is not None)
+        dates.append(None if rec is None else rec[0])
+        numbers.append(None if rec is None else rec[1])
+        multipliers.append(None if rec is None else rec[2])
+        lines.append(None if rec is None else rec[3])
+    return _struct(
+        pa.array(ok, pa.bool_()),
+        pa.array(dates, pa.string()),
+        pa.array(numbers, pa.list_(pa.int32())),
+        pa.array(multipliers, pa.int32()),
+        pa.array(lines, pa.int32()),
     )
 
 
+def _struct(ok, dates, numbers, multipliers, lines) -> pa.StructArray:
+    return pa.StructArray.from_arrays([ok, dates, numbers, multipliers, lines], names=DECODED.fieldNames())
+
+
+def _ragged_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Concatenated ``range(start, start + length)`` for every (start, length)."""
+    total = int(lengths.sum())
+    if total == 0:
+        return np.zeros(0, dtype=np.int64)
+    first = np.cumsum(lengths) - lengths
+    return np.arange(total, dtype=np.int64) - np.repeat(first - starts, lengths)
+
+
+def _segment_sums(flags: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Sum of ``flags[first[i] : first[i] + size[i]]`` for every segment ``i``."""
+    cum = np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))
+    return cum[first + size] - cum[first]
+
+
+def _decode_batch(values: pa.Array) -> pa.Array:
+    """Decode a batch with array operations; unusual layouts go through the scalar parser.
+
+    Every byte after the date string of a valid record belongs to a varint
+    (block counts, block sizes, items, the union branch, the ints), so the
+    tails of all records are split into varints and decoded at once. Records
+    laid out as one positive block (or none) with a short ASCII date, which is
+    what producers write, are then read by index arithmetic. Records with
+    several blocks, a negative count, a long or non-ASCII date go through the
+    scalar parser; anything that breaks the rules decodes to ``decoded = false``.
+    """
+    n = len(values)
+    data_buffer = values.buffers()[2] if values.type == pa.binary() and n else None
+    if data_buffer is None:
+        return _decode_rows(values.to_pylist())
+    data = np.frombuffer(data_buffer, dtype=np.uint8)
+    offsets = np.frombuffer(values.buffers()[1], dtype=np.int32)[values.offset : values.offset + n + 1].astype(np.int64)
+    starts, ends = offsets[:-1], offsets[1:]
+    present = np.asarray(values.is_valid(), dtype=bool) & (ends > starts)
+
+    # the date length: one varint byte here; longer dates go to the scalar parser
+    b0 = np.full(n, 0x80, dtype=np.int64)
+    b0[present] = data[starts[present]]
+    length = (b0 >> 1) ^ -(b0 & 1)
+    tail_start = starts + 1 + length
+    framed = present & (b0 < 0x80) & (length >= 0) & (tail_start < ends)
+    to_scalar = present & (b0 >= 0x80)
+
+    # split every framed record's tail into varints and decode them all at once
+    rec = np.flatnonzero(framed)
+    t_len = ends[rec] - tail_start[rec]
+    t_first = np.cumsum(t_len) - t_len
+    tail = data[_ragged_positions(tail_start[rec], t_len)].astype(np.int64)
+    last_byte = tail[t_first + t_len - 1]
+    # a varint ends at a byte below 0x80, and never runs past its record's tail (a tail that
+    # ends inside a varint is cut there, and its record is rejected by the last-byte check)
+    term = tail < 0x80
+    term[t_first + t_len - 1] = True
+    v_end = np.flatnonzero(term)
+    v_start = np.concatenate(([0], v_end[:-1] + 1)).astype(np.int64)
+    raw = np.zeros(len(v_end), dtype=np.int64)
+    if len(v_end):
+        in_varint = np.arange(len(tail)) - np.repeat(v_start, v_end - v_start + 1)
+        raw = np.add.reduceat((tail & 0x7F) << np.minimum(7 * in_varint, 56), v_start)
+    v_ok = ((v_end - v_start + 1) <= 5) & (raw < (1 << 32))
+    value = (raw >> 1) ^ -(raw & 1)
+
+    n_varints = _segment_sums(term, t_first, t_len)
+    r_first = np.cumsum(n_varints) - n_varints
+    bad_varint = _segment_sums(~v_ok, r_first, n_varints) > 0
+    usable = (last_byte < 0x80) & ~bad_varint & (n_varints >= 3)
+
+    def varint(k: np.ndarray) -> np.ndarray:
+        """The k-th varint of each record (0 where k is out of its range)."""
+        inside = (k >= 0) & (k < n_varints)
+        return np.where(inside, value[np.clip(r_first + k, 0, max(len(value) - 1, 0))], 0) if len(value) else np.zeros(len(k), np.int64)
+
+    count = varint(np.zeros(len(rec), np.int64))
+    long_enough = count + 3 <= n_varints
+    closing = varint(count + 1)  # the block count after the first block
+    single = usable & (count == 0) | (usable & (count > 0) & long_enough & (closing == 0))
+    several = usable & (((count > 0) & long_enough & (closing != 0)) | (count < 0))
+    branch_at = np.where(count > 0, count + 2, 1)
+    branch = varint(branch_at)
+    expected = branch_at + np.where(branch == 0, 3, 2)
+    shaped = single & ((branch == 0) | (branch == 1)) & (n_varints == expected)
+
+    d_len = length[rec]
+    d_first = np.cumsum(d_len) - d_len
+    d_bytes = data[_ragged_positions(starts[rec] + 1, d_len)]
+    non_ascii = _segment_sums(d_bytes >= 0x80, d_first, d_len) > 0
+    good = shaped & ~non_ascii
+    to_scalar[rec[several | (shaped & non_ascii)]] = True
+
+    # rows read here
+    g = np.flatnonzero(good)
+    g_rows, g_count, g_branch = rec[g], count[g], branch[g]
+    g_len = d_len[g]
+    date_offsets = np.concatenate(([0], np.cumsum(g_len))).astype(np.int32)
+    date_data = data[_ragged_positions(starts[g_rows] + 1, g_len)].tobytes()
+    dates = pa.StringArray.from_buffers(len(g), pa.py_buffer(date_offsets.tobytes()), pa.py_buffer(date_data))
+    items = value[_ragged_positions(r_first[g] + 1, g_count)].astype(np.int32)
+    list_offsets = np.concatenate(([0], np.cumsum(g_count))).astype(np.int32)
+    numbers = pa.ListArray.from_arrays(pa.array(list_offsets, pa.int32()), pa.array(items, pa.int32()))
+    at_branch = r_first[g] + branch_at[g]
+    multiplier = pa.array(value[np.minimum(at_branch + 1, max(len(value) - 1, 0))].astype(np.int32), pa.int32(),
+                          mask=g_branch != 0)
+    line = pa.array(value[at_branch + np.where(g_branch == 0, 2, 1)].astype(np.int32), pa.int32())
+    fast = _struct(pa.array(np.ones(len(g), dtype=bool)), dates, numbers, multiplier, line)
+
+    # rows for the scalar parser, and one undecoded row for everything else
+    s_rows = np.flatnonzero(to_scalar)
+    undecoded = _struct(pa.array([False]), pa.nulls(1, pa.string()), pa.nulls(1, pa.list_(pa.int32())),
+                        pa.nulls(1, pa.int32()), pa.nulls(1, pa.int32()))
+    parts = [fast, undecoded]
+    if len(s_rows):
+        parts.append(_decode_rows(values.take(pa.array(s_rows, pa.int64())).to_pylist()))
+    pick = np.full(n, len(g), dtype=np.int64)
+    pick[g_rows] = np.arange(len(g))
+    pick[s_rows] = len(g) + 1 + np.arange(len(s_rows))
+    return pa.concat_arrays(parts).take(pa.array(pick))
+
+
 _decode_udf = F.arrow_udf(_decode_batch, DECODED)
 
 

@@ -192,3 +192,46 @@ def test_topic_values_decode_as_an_independent_reader_does(spark, data_root):
         else:
             assert x["decoded"]
             assert (x["draw_date"], x["winning_numbers"], x["multiplier"], x["source_line_number"]) == expected
+
+
+def _layouts(rng):
+    """Made-up datums in every layout the batch reader must route correctly."""
+    date = rng.choice(["2021-03-06", "", "ü-date", "x" * 70, "Draw Date"]).encode("utf-8")
+    if rng.random() < 0.05:
+        date = b"\xff\xfe"  # not UTF-8
+    items = [rng.choice([0, 1, -1, 63, 64, 300, 40000, 2**31 - 1, -(2**31)]) for _ in range(rng.choice([0, 1, 5, 6, 7]))]
+    out = zz(len(date)) + date
+    style = rng.random()
+    if items and style < 0.2:  # two blocks
+        out += zz(1) + zz(items[0]) + (zz(len(items) - 1) + b"".join(zz(x) for x in items[1:]) if len(items) > 1 else b"")
+    elif items and style < 0.35:  # negative count with a byte size
+        body = b"".join(zz(x) for x in items)
+        out += zz(-len(items)) + zz(len(body)) + body
+    elif items:
+        out += zz(len(items)) + b"".join(zz(x) for x in items)
+    out += zz(0)
+    out += zz(1) if rng.random() < 0.3 else zz(0) + zz(rng.choice([2, -5, 40000]))
+    out += zz(rng.choice([2, 300, 2**31 - 1]))
+    mutate = rng.random()
+    if mutate < 0.1:
+        out = out[: rng.randrange(len(out))]
+    elif mutate < 0.2:
+        out += bytes([rng.randrange(256)])
+    elif mutate < 0.3:
+        i = rng.randrange(len(out))
+        out = out[:i] + bytes([rng.randrange(256)]) + out[i + 1 :]
+    return out
+
+
+def test_batch_reader_routes_every_layout_like_the_scalar_parser():
+    import pyarrow as pa
+
+    from sluice.functions.avro import _decode_batch, _decode_rows
+
+    rng = random.Random(41)
+    values = [_layouts(rng) for _ in range(5000)] + [None, b"", b"\x00", b"\x80"]
+    rng.shuffle(values)
+    arr = pa.array(values, pa.binary())
+    assert _decode_batch(arr).to_pylist() == _decode_rows(values).to_pylist()
+    part = arr.slice(123, 2000)
+    assert _decode_batch(part).to_pylist() == _decode_rows(part.to_pylist()).to_pylist()
