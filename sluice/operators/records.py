@@ -61,17 +61,19 @@ def line_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     parts = fields("line")
     raw_date = field(parts, 0)
+    # what decides a line's outcome, computed once per line
     parsed = F.struct(
         raw_date.alias("raw_date"),
         reformat_mdy_date(raw_date).alias("draw_date"),
         field(parts, 1).alias("raw_numbers"),
         has_int_overflow(field(parts, 1)).alias("overflow"),
-        lenient_smallint(field(parts, 2)).cast("int").alias("multiplier"),
+        field(parts, 2).alias("raw_multiplier"),
         (F.coalesce(F.length("line"), F.lit(0)) == 0).alias("empty"),
     )
     # inline(array(struct)) is one row in, one row out. Filters on its output
     # stay above it, so the parse runs once per line instead of once more in
-    # every filter Catalyst would otherwise push down into the scan.
+    # every filter Catalyst would otherwise push down into the scan. The
+    # multiplier is parsed after it, so passes that only count rows skip it.
     base = spread(lines, LINE_KEY).select(*keep, "file_path", "line_no", F.inline(F.array(parsed)))
     reason = F.when(F.col("draw_date").isNull(), F.lit(BAD_DATE)).when(F.col("overflow"), F.lit(NUMBER_OVERFLOW))
     skip = F.when(F.col("empty"), F.lit(EMPTY)).when(is_header_or_dateless("raw_date"), F.lit(DROPPED))
@@ -84,7 +86,7 @@ def line_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(skip.isNull(), reason).alias("reason"),
         "draw_date",
         "raw_numbers",
-        "multiplier",
+        lenient_smallint("raw_multiplier").cast("int").alias("multiplier"),
     )
 
 
