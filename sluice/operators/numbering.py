@@ -11,10 +11,9 @@ into chunks of consecutive line numbers:
 3. the rows are numbered inside their chunk and the chunk's offset is added.
 
 The result is exact and does not depend on the chunk size, the file splits or
-the number of partitions; no task ever holds more than one chunk of a file.
-The counting pass reads the input a second time (projected to the file, the
-line number and what decides validity); that costs less than shuffling every
-row twice.
+the number of partitions; no window group is larger than one chunk, however
+large a file is. The counting pass reads the input a second time, projected to
+the file, the line number and whatever decides which rows are numbered.
 """
 
 from __future__ import annotations
