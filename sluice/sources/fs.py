@@ -26,6 +26,20 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists; False when it already did (exclusive on HDFS)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        fs.create(p, False).close()
+    except Exception as err:
+        if "FileAlreadyExists" in str(err) or "already exists" in str(err):
+            return False
+        raise
+    return True
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic on HDFS and local disks; object stores copy instead (see the topic notes)."""
     fs, p = _fs(spark, src)

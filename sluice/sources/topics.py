@@ -10,8 +10,10 @@ offset, timestamp, timestampType``):
   the file source (batch) or the file stream source (streaming). A publish
   writes to a hidden staging folder and renames it to ``run=<ingest id>`` in
   one step, so readers see all of a run or none of it, and a retried run whose
-  folder already exists adds nothing. Rename is atomic on HDFS and local
-  disks; on an object store use Kafka or a table format instead.
+  folder already exists adds nothing. Each run claims a run number (the high
+  bits of its offsets) with an exclusive marker file. Rename is atomic on HDFS
+  and local disks; on an object store use Kafka or a table format instead.
+  One ingest id must not be published by two jobs at once.
 
 A ``FileTopic`` path may also be a single Parquet file of records, such as an
 export of a consumer's reads.
@@ -171,7 +173,7 @@ def publish(spark: SparkSession, messages: DataFrame, topic: Topic, ingest_id: s
     final = run_path(topic, ingest_id)
     if fs.exists(spark, final):
         return False
-    run_seq = len(fs.glob_names(spark, f"{topic.path}/run=*"))
+    run_seq = _claim_run_number(spark, topic)
     staging = f"{topic.path}/_staging/{ingest_id}-{uuid.uuid4().hex}"
     _file_topic_records(messages, topic, run_seq).write.parquet(staging)
     fs.mkdirs(spark, topic.path)
@@ -180,6 +182,19 @@ def publish(spark: SparkSession, messages: DataFrame, topic: Topic, ingest_id: s
     return True
 
 
+def _claim_run_number(spark: SparkSession, topic: FileTopic) -> int:
+    """A run number no other publish of this topic holds, claimed by creating its marker file.
+
+    The number leads every offset of the run, so runs never share offsets,
+    also when two publishers start together.
+    """
+    runs = f"{topic.path}/_runs"
+    number = len(fs.glob_names(spark, f"{runs}/*"))
+    while not fs.create_new(spark, f"{runs}/{number:012d}"):
+        number += 1
+    return number
+
+
 def run_path(topic: FileTopic, ingest_id: str) -> str:
     return f"{topic.path}/run={ingest_id}"
 

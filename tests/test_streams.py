@@ -183,3 +183,14 @@ def test_table_rows_round_trip_through_the_topic(spark, scratch):
     assert Counter(tuple(r[c] for c in FLAT_COLUMNS) for r in back.collect()) == Counter(rows[:4])
     assert {bytes(r.key).decode() for r in back.collect()} == {"2021-03-06", "3/6/2021", " x "}
     assert spark.table(tables.name(tables.row_quarantine)).count() == 3
+
+
+def test_runs_claim_distinct_numbers(spark, scratch):
+    from sluice.sources.topics import _claim_run_number
+
+    topic = FileTopic(str(scratch / "topic"))
+    numbers = [_claim_run_number(spark, topic) for _ in range(3)]
+    assert numbers == [0, 1, 2]
+    (scratch / "topic" / "_runs" / "000000000004").write_text("")  # a number another publisher holds
+    # claims start at the number of markers (4) and skip any number already held
+    assert [_claim_run_number(spark, topic) for _ in range(2)] == [5, 6]
