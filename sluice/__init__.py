@@ -7,10 +7,11 @@ and writers at the edges:
   parsing, date rewriting, the Avro binary codec of the draw record.
 * ``sluice.operators`` - scans over landed lines, the header filter, per-file
   row numbering, record normalisation and quarantine, reports.
-* ``sluice.sources`` - landed files, message topics (Kafka or a Parquet-backed
-  topic folder) and catalog tables.
+* ``sluice.sources`` - landed text files read as numbered lines, message topics
+  (Kafka or a Parquet-backed topic folder) and catalog tables.
 * ``sluice.streaming`` - checkpointed, retry-safe streaming ingest.
-* ``sluice.plans`` - the two ingest jobs and the runnable queries built on them.
+* ``sluice.plans`` - the two ingest jobs and the runnable queries built on them;
+  ``python -m sluice.cli`` runs one of those queries.
 """
 
 __version__ = "0.1.0"
