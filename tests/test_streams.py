@@ -194,3 +194,21 @@ def test_runs_claim_distinct_numbers(spark, scratch):
     (scratch / "topic" / "_runs" / "000000000004").write_text("")  # a number another publisher holds
     # claims start at the number of markers (4) and skip any number already held
     assert [_claim_run_number(spark, topic) for _ in range(2)] == [5, 6]
+
+
+def test_topic_round_trips_arbitrary_messages(spark, scratch):
+    import random
+    from collections import Counter
+
+    rng = random.Random(9)
+    # made-up message bytes, including empty and missing values and keys
+    rows = [
+        (rng.choice([None, b"", bytes(rng.randrange(256) for _ in range(rng.randrange(1, 9)))]),
+         rng.choice([None, b"", bytes(rng.randrange(256) for _ in range(rng.randrange(1, 40)))]))
+        for _ in range(500)
+    ]
+    topic = FileTopic(str(scratch / "topic"), partitions=5)
+    publish(spark, spark.createDataFrame(rows, "key binary, value binary").repartition(4), topic, "r")
+    back = read_records(spark, topic).collect()
+    assert Counter((r.key, r.value) for r in back) == Counter(rows)
+    assert all(0 <= r.partition < 5 and r.topic == "draws.avro" for r in back)
