@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, exact_dedup, pieces, simhash, toxicity
+from sluice.llm import decontaminate, exact_dedup, phrases, pieces, simhash, toxicity
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -72,3 +72,9 @@ def piece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of what stays."""
+    found = phrases.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
