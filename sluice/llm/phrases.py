@@ -9,7 +9,7 @@ Documents are dealt into blocks of bounded size, and the work has four steps:
 2. Phrases that occur twice anywhere go back to the blocks that hold them. Each
    block compiles its phrases into an Aho-Corasick automaton and streams its
    documents through it; windows around an occurrence are candidates.
-3. A candidate's first place is the smallest document id with the same 128-bit
+3. A candidate's first place is the smallest document id with the same 96-bit
    hash. A block reports each window once, so a passage that a third of all
    documents share gives one row per block, not one per document.
 4. Words covered by a repeat are dropped from the documents.
@@ -134,34 +134,36 @@ def _windows(window: int):
                     columns["start"].append(starts)
                     for name, factor in zip(("high", "low"), FACTORS):
                         columns[name].append(rolling_hash(hashes, window, factor)[starts].view(np.int64))
-        flat = {c: np.concatenate([np.empty(0, np.int64), *x]) for c, x in columns.items()}
-        order = np.lexsort((flat["low"], flat["high"]))  # stable: of equal windows the first in the block leads
+        doc_id, start, high, low = (np.concatenate([np.empty(0, np.int64), *x]) for x in columns.values())
+        order = np.lexsort((low, high))  # stable: of equal windows the first in the block leads
         repeat = np.zeros(len(order), bool)
-        repeat[order[1:]] = (np.diff(flat["high"][order]) == 0) & (np.diff(flat["low"][order]) == 0)
-        number = block["block"][0].as_py() if block.num_rows else 0
-        return pa.table({"block": np.full(len(order), number), **flat, "repeat": repeat})
+        repeat[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
+        # Repeats within the block are settled: a run of them is one row, with a hash of its own place.
+        goes_on = repeat & np.append(False, repeat[:-1] & (np.diff(start) == 1) & (np.diff(doc_id) == 0))[: len(repeat)]
+        rows = np.flatnonzero(~goes_on)
+        sizes = np.diff(np.append(rows, len(repeat))) + window - 1
+        high = np.where(repeat, (doc_id * 1_000_003 + start) * 0x9E3779B97F4A7C1, high)
+        flat = {"doc_id": doc_id, "start": start, "high": high, "low": (low >> 32).astype(np.int32), "repeat": repeat}
+        return pa.table({**{c: x[rows] for c, x in flat.items()}, "size": sizes.astype(np.int32)})
 
     return run
 
 
-def _cut(window: int):
-    def run(block: pa.Table, repeats: pa.Table) -> pa.Table:
-        order = repeats.sort_by("doc_id")
-        owners, starts = order["doc_id"].to_numpy(), order["start"].to_numpy()
-        counts, removed, kept = [], [], []
-        for doc_id, text in zip(block["doc_id"].to_pylist(), _texts(block)):
-            words = text.split()
-            steps = np.zeros(len(words) + 1, np.int64)
-            mine = starts[slice(*np.searchsorted(owners, [doc_id, doc_id + 1]))]
-            np.add.at(steps, mine, 1)
-            np.add.at(steps, mine + window, -1)
-            stays = np.cumsum(steps[:-1]) == 0
-            counts.append(len(words))
-            removed.append(len(words) - int(stays.sum()))
-            kept.append(b" ".join(words if removed[-1] == 0 else [words[i] for i in np.flatnonzero(stays).tolist()]))
-        return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
-
-    return run
+def _cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
+    order = repeats.sort_by("doc_id")
+    owners, starts, sizes = (order[c].to_numpy() for c in ("doc_id", "start", "size"))
+    counts, removed, kept = [], [], []
+    for doc_id, text in zip(block["doc_id"].to_pylist(), _texts(block)):
+        words = text.split()
+        steps = np.zeros(len(words) + 1, np.int64)
+        mine = slice(*np.searchsorted(owners, [doc_id, doc_id + 1]))
+        np.add.at(steps, starts[mine], 1)
+        np.add.at(steps, starts[mine] + sizes[mine], -1)
+        stays = np.cumsum(steps[:-1]) == 0
+        counts.append(len(words))
+        removed.append(len(words) - int(stays.sum()))
+        kept.append(b" ".join(words if removed[-1] == 0 else [words[i] for i in np.flatnonzero(stays).tolist()]))
+    return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -176,15 +178,16 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         raise ValueError(f"a window needs at least {PHRASE_WORDS} words")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     blocks = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
+    dealt = rows.select(block, "doc_id", "text")
     phrases = dealt.groupBy("block").applyInArrow(_phrases(window), "block long, phrase long, n long")
     total = F.sum("n").over(W.partitionBy("phrase"))
     recurring = phrases.withColumn("total", total).where("total > 1").select("block", "phrase")
     windows = (
         dealt.groupBy("block")
         .cogroup(recurring.groupBy("block"))
-        .applyInArrow(_windows(window), "block long, doc_id long, start long, high long, low long, repeat boolean")
+        .applyInArrow(_windows(window), "doc_id long, start long, high long, low int, repeat boolean, size int")
     )
     first = F.min("doc_id").over(W.partitionBy("high", "low"))
-    repeats = windows.withColumn("first_id", first).where("repeat OR doc_id > first_id").select("block", "doc_id", "start")
-    return dealt.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept string")
+    repeats = windows.withColumn("first_id", first).where("repeat OR doc_id > first_id").select(block, "doc_id", "start", "size")
+    return dealt.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")

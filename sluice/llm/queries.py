@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, exact_dedup, phrases, pieces, simhash, toxicity
+from sluice.llm import decontaminate, exact_dedup, phrases, pieces, ppm, simhash, toxicity
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -78,3 +78,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of what stays."""
     found = phrases.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of each document under word counts and a byte-context model of the documents not held out."""
+    found = ppm.score(table(spark, folder, "documents"), id_bucket(7) != 2)
+    return found.select("doc_id", (id_bucket(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
