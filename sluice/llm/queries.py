@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, exact_dedup, phrases, pieces, ppm, simhash, toxicity
+from sluice.llm import decontaminate, exact_dedup, html_blocks, licenses, phrases, pieces, ppm, simhash, toxicity
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -84,3 +84,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of each document under word counts and a byte-context model of the documents not held out."""
     found = ppm.score(table(spark, folder, "documents"), id_bucket(7) != 2)
     return found.select("doc_id", (id_bucket(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_blocks.extract(table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs of documents that state a licence, and its family."""
+    return licenses.find_notices(table(spark, folder, "documents"))
