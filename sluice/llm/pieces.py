@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sluice.llm.batches import raw_texts, sliced
+from sluice.llm.word_table import WordTable
 
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
-TABLE_CHARS = 6_000_000  # of distinct words kept by a task before its table starts anew
 
 
 def model_bytes(path: str) -> bytes:
@@ -36,45 +36,13 @@ def model_bytes(path: str) -> bytes:
     return proto
 
 
-class WordTable:
-    """Ids of each distinct marked word, flat in one array."""
-
-    def __init__(self, model: SentencePieceProcessor):
-        self.model = model
-        self.clear()
-
-    def clear(self) -> None:
-        self.chars = 0
-        self.rows: dict[str | None, int] = {None: 0, "": 1}  # a document's end; a marker with no word behind it
-        self.starts, self.ids = [0, 1, 2], [np.array([self.model.eos_id(), self.model.piece_to_id(MARK)], np.int32)]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, each text closed by the end id, and the offsets of the texts among them."""
-        if self.chars > TABLE_CHARS:
-            self.clear()
-        words: list[str | None] = []
-        ends = []
-        for text in texts:
-            if text:
-                text = text.replace(MARK, " ")
-                split = text.split(" ")
-                words += split if "" not in split else [x[1:] for x in MARKED_WORD.findall(" " + text)]
-            words.append(None)
-            ends.append(len(words))
-        new = [x for x in dict.fromkeys(words) if x not in self.rows]
-        if new:
-            found = self.model.encode(new, num_threads=1)
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
-            self.ids = [np.concatenate((*self.ids, np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum()))))]
-            self.chars += sum(map(len, new))
-        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
-        starts = np.asarray(self.starts)
-        sizes = starts[at + 1] - starts[at]
-        offsets = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[0][np.repeat(starts[at] - offsets[:-1], sizes) + np.arange(offsets[-1])]
-        return ids, np.concatenate(([0], offsets[ends])).astype(np.int32)
+def marked_words(text: str) -> list[str]:
+    """The text's marked words without their first marker; an empty one is a marker with no word behind it."""
+    if not text:
+        return []
+    text = text.replace(MARK, " ")
+    split = text.split(" ")
+    return split if "" not in split else [x[1:] for x in MARKED_WORD.findall(" " + text)]
 
 
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,10 +53,17 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(SentencePieceProcessor(model_proto=shared.value))
+        library = SentencePieceProcessor(model_proto=shared.value)
+        fixed = {None: [library.eos_id()], "": [library.piece_to_id(MARK)]}
+        table = WordTable(lambda words: library.encode(words, num_threads=1), fixed)
         for batch in sliced(batches):
-            ids, offsets = table.encode([x.decode() for x in raw_texts(batch)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, ids)], ["doc_id", "ids"])
+            words, ends = [], [0]
+            for text in raw_texts(batch):
+                words += [*marked_words(text.decode()), None]
+                ends.append(len(words))
+            ids, offsets = table.ids(words)
+            lists = pa.ListArray.from_arrays(offsets[ends].astype(np.int32), ids)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "doc_id long, ids array<int>")

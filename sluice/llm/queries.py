@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, exact_dedup, html_blocks, licenses, phrases, pieces, ppm, simhash, toxicity
+from sluice.llm import decontaminate, exact_dedup, html_blocks, licenses, phrases, pieces, ppm, simhash, token_files, toxicity
+from sluice.session import new_run_dir
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -95,3 +96,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs of documents that state a licence, and its family."""
     return licenses.find_notices(table(spark, folder, "documents"))
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer_file_path: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write all documents as token-id files in id order and read them back: places, sizes and checksums."""
+    with open(tokenizer_file_path or tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = new_run_dir(spark, "token-ids")
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    token_files.write(table(spark, folder, "documents"), path, tokenizer, end_id, files)
+    return token_files.checksums(token_files.read(spark, path))
