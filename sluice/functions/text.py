@@ -24,11 +24,11 @@ WHITESPACE_CHARS = (
 # and never year 0000 (Spark's parser would accept it; the Gregorian calendar has no year 0).
 MDY_DATE_PATTERN = "^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
 
-# An optional minus sign followed by ASCII digits.
-SIGNED_DIGITS_PATTERN = "^-?[0-9]+$"
+# An optional minus sign followed by ASCII digits, and no line break behind them.
+SIGNED_DIGITS_PATTERN = r"\A-?[0-9]+\z"
 
 # ASCII digits only.
-DIGITS_PATTERN = "^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
 def _col(c) -> Column:

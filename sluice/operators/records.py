@@ -21,12 +21,9 @@ from sluice.functions.text import (
     reformat_mdy_date,
 )
 from sluice.operators.numbering import DEFAULT_CHUNK_ROWS, number_within_files
-from sluice.operators.partitioning import spread
 from sluice.schemas import FLAT_COLUMNS, NUMBER_COLUMNS
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
-# Identifies a landed line.
-LINE_KEY = ("file_path", "line_no")
 
 # Quarantine reasons of a draw line, in the order they are tested.
 BAD_DATE = "bad_date"
@@ -56,8 +53,7 @@ def line_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     The numbers stay text (``raw_numbers``): validity needs only cheap
     regexes, so filters on ``outcome`` that Catalyst pushes down and repeats
     stay cheap, and the element-wise parse (``numbers_of``) runs once, where
-    the array is needed. No shuffle, except that input with fewer splits than
-    the session's parallelism is first spread over it by line.
+    the array is needed. No shuffle.
     """
     parts = fields("line")
     raw_date = field(parts, 0)
@@ -74,7 +70,7 @@ def line_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # stay above it, so the parse runs once per line instead of once more in
     # every filter Catalyst would otherwise push down into the scan. The
     # multiplier is parsed after it, so passes that only count rows skip it.
-    base = spread(lines, LINE_KEY).select(*keep, "file_path", "line_no", F.inline(F.array(parsed)))
+    base = lines.select(*keep, "file_path", "line_no", F.inline(F.array(parsed)))
     reason = F.when(F.col("draw_date").isNull(), F.lit(BAD_DATE)).when(F.col("overflow"), F.lit(NUMBER_OVERFLOW))
     skip = F.when(F.col("empty"), F.lit(EMPTY)).when(is_header_or_dateless("raw_date"), F.lit(DROPPED))
     outcome = F.coalesce(skip, F.when(reason.isNull(), F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED)))

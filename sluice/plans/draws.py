@@ -39,8 +39,7 @@ from sluice.functions.text import parse_int_list
 from sluice.schemas import FLAT_COLUMNS, FLAT_TABLE, NUMBER_COLUMNS, TOPIC_RECORD
 from sluice.sources.tables import create_table_if_absent, ensure_namespace, load, rows_of_loads
 from sluice.functions.avro import encode_draw
-from sluice.operators.partitioning import spread
-from sluice.sources.topics import Topic, keyed_by, keyless, publish
+from sluice.sources.topics import Topic, is_published, keyed_by, keyless, publish
 from sluice.streaming import ingest
 
 LINE_QUARANTINE = T.StructType(
@@ -163,6 +162,8 @@ def csv_to_topic(
     everything again. With ``strict`` any invalid data row fails the run
     (``InvalidDrawRow``) before anything becomes visible on the topic.
     """
+    if is_published(spark, topic, ingest_id):
+        return PublishRun(ingest_id, False, {})
     outcomes = line_outcomes(lines, keep=("line",))
     counts: dict = {}
     if strict:
@@ -212,7 +213,7 @@ def table_to_topic(
     ``ingest_id`` adds nothing. Returns whether this run published.
     """
     create_draw_tables(spark, tables)
-    encoded = spread(rows).select(*FLAT_COLUMNS, table_value().alias("value"))
+    encoded = rows.select(*FLAT_COLUMNS, table_value().alias("value"))
     record = F.to_json(F.struct(*FLAT_COLUMNS), {"ignoreNullFields": "false"})
     rejected = encoded.where(F.col("value").isNull()).select(record.alias("record"), F.lit(NULL_FIELD).alias("reason"))
     load(rejected, tables.name(tables.row_quarantine), f"republish-{ingest_id}")

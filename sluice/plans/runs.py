@@ -20,14 +20,13 @@ from pyspark.sql import types as T
 from sluice.operators import reports, scan
 from sluice.operators.audit import audit_rows, stage_counts
 from sluice.operators.numbering import number_within_files
-from sluice.operators.partitioning import spread
 from sluice.operators import records
 from sluice.operators.typed_map import typed_map as apply_typed_map
 from sluice.plans import draws
 from sluice.schemas import FLAT_COLUMNS, TRIPS_TABLE
 from sluice.session import new_id, new_run_dir
 from sluice.sources import tables as catalog
-from sluice.sources.topics import RECORD_KEY, FileTopic, published_messages, read_records
+from sluice.sources.topics import FileTopic, published_messages, read_records
 from sluice.streaming.ingest import classified_records
 
 DRAW_TOPIC = "draws.avro"
@@ -158,7 +157,7 @@ def csv_to_topic_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return records.decode_records(spread(read_records(spark, input_topic(folder)), RECORD_KEY))
+    return records.decode_records(read_records(spark, input_topic(folder)))
 
 
 def topic_scan_decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +186,7 @@ def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the draw topic the topic-to-table job rejects, with the reason."""
-    classified = classified_records(spread(read_records(spark, input_topic(folder)), RECORD_KEY))
+    classified = classified_records(read_records(spark, input_topic(folder)))
     return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
@@ -332,7 +331,7 @@ def partition_pruned_scan(spark: SparkSession, folder: str, vendor: int = 2) ->
 
 def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Every flat-table row with its Avro message value (NULL where the schema forbids a NULL field)."""
-    df = spread(_read(spark, folder, "draw_results"))
+    df = _read(spark, folder, "draw_results")
     return df.select(*FLAT_COLUMNS, draws.table_value().alias("value"))
 
 
@@ -387,21 +386,27 @@ def row_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _line_shape(row: dict) -> tuple:
-    line = row["line"] or ""
-    parts = line.split(",")
-    return row["line_id"], len(parts) if line else 0, parts[0] if line else None
+    parts = row["line"].split(",") if row["line"] else []
+    return row["file_path"], str(row["line_no"]), len(parts), parts[0] if parts else None
+
+
+def _message_shape(row: dict) -> tuple:
+    value = row["value"]
+    head = None if value is None else value[:4].hex()
+    return row["topic"], f"{row['partition']}/{row['offset']}", None if value is None else len(value), head
 
 
 def typed_map(spark: SparkSession, folder: str) -> DataFrame:
-    """A user row function (field count and first field of each line) applied with a declared schema."""
-    schema = T.StructType(
-        [
-            T.StructField("line_id", T.LongType()),
-            T.StructField("field_count", T.IntegerType()),
-            T.StructField("first_field", T.StringType()),
-        ]
-    )
-    return apply_typed_map(_lines(spark, folder).select("line_id", "line"), _line_shape, schema)
+    """User row functions with a declared schema on every landed line and every topic record.
+
+    ``source`` and ``place`` say where the row is from; ``size`` and ``head``
+    are a line's number of fields and first field, or a message's bytes and
+    the first four of them in hex.
+    """
+    schema = T.StructType.fromDDL("source string, place string, size int, head string")
+    lines = apply_typed_map(_lines(spark, folder).select("file_path", "line_no", "line"), _line_shape, schema)
+    messages = read_records(spark, input_topic(folder)).select("topic", "partition", "offset", "value")
+    return lines.unionByName(apply_typed_map(messages, _message_shape, schema))
 
 
 # Topic publishing and subscribing, as records.

@@ -22,6 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# File streams otherwise skip files a week older than the newest one read, such as copies that keep their times.
+ANY_AGE = "36500d"
+
 
 def _tagged(df: DataFrame) -> DataFrame:
     return df.select(
@@ -70,7 +73,7 @@ def stream_landed_files(
 
     ``recursive`` picks up files in nested folders (dates, sources) as they appear.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:

@@ -8,7 +8,7 @@ offset, timestamp, timestampType``):
   in a header so consumers can drop redelivered runs.
 * ``FileTopic`` - a topic log kept as Parquet files under a folder, read with
   the file source (batch) or the file stream source (streaming). A publish
-  writes to a hidden staging folder and renames it to ``run=<ingest id>`` in
+  writes to a hidden staging folder and renames it to ``run-<ingest id>`` in
   one step, so readers see all of a run or none of it, and a retried run whose
   folder already exists adds nothing. Each run claims a run number (the high
   bits of its offsets) with an exclusive marker file. Rename is atomic on HDFS
@@ -29,10 +29,9 @@ from pyspark.sql import functions as F
 
 from sluice.schemas import TOPIC_RECORD
 from sluice.sources import fs
+from sluice.sources.landed import ANY_AGE
 
 RECORD_COLUMNS = TOPIC_RECORD.fieldNames()
-# Identifies a record within a topic.
-RECORD_KEY = ("partition", "offset")
 
 # Bit layout of a FileTopic offset: publish run, Spark task, row within the task.
 _RUN_SHIFT, _TASK_SHIFT = 43, 24
@@ -100,7 +99,7 @@ def read_records(spark: SparkSession, topic: Topic) -> DataFrame:
             .load()
         )
         return _records(df, topic.name)
-    return _records(spark.read.schema(TOPIC_RECORD).parquet(topic.path), topic.name)
+    return _records(spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(topic.path), topic.name)
 
 
 def stream_records(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -115,11 +114,13 @@ def stream_records(spark: SparkSession, topic: Topic) -> DataFrame:
             .load()
         )
         return _records(df, topic.name)
-    reader = spark.readStream.schema(TOPIC_RECORD)
+    reader = spark.readStream.schema(TOPIC_RECORD).option("maxFileAge", ANY_AGE)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", topic.max_files_per_trigger)
+    if not fs.exists(spark, topic.path):
+        fs.mkdirs(spark, topic.path)  # a consumer may start before the first publish
     if fs.is_dir(spark, topic.path):
-        df = reader.parquet(topic.path)
+        df = reader.option("recursiveFileLookup", "true").parquet(topic.path)
     else:
         folder, name = fs.parent_and_name(topic.path)
         df = reader.option("pathGlobFilter", name).parquet(folder)
@@ -155,8 +156,10 @@ def _file_topic_records(messages: DataFrame, topic: FileTopic, run_seq: int) ->
 def publish(spark: SparkSession, messages: DataFrame, topic: Topic, ingest_id: str) -> bool:
     """Append ``messages`` (``key``, ``value``) to the topic as one run.
 
-    Returns False, adding nothing, when a run with this ingest id is already
-    committed. A run that fails leaves nothing visible.
+    On a file topic this returns False and adds nothing when a run with this
+    ingest id is already committed, and a run that fails leaves nothing
+    visible. Kafka offers neither: every call sends all messages, marked with
+    the ingest id in a header.
     """
     if isinstance(topic, KafkaTopic):
         headers = F.array(
@@ -182,6 +185,11 @@ def publish(spark: SparkSession, messages: DataFrame, topic: Topic, ingest_id: s
     return True
 
 
+def is_published(spark: SparkSession, topic: Topic, ingest_id: str) -> bool:
+    """Whether a file topic holds this run already; a Kafka topic isn't searched and gives False."""
+    return isinstance(topic, FileTopic) and fs.exists(spark, run_path(topic, ingest_id))
+
+
 def _claim_run_number(spark: SparkSession, topic: FileTopic) -> int:
     """A run number no other publish of this topic holds, claimed by creating its marker file.
 
@@ -196,7 +204,7 @@ def _claim_run_number(spark: SparkSession, topic: FileTopic) -> int:
 
 
 def run_path(topic: FileTopic, ingest_id: str) -> str:
-    return f"{topic.path}/run={ingest_id}"
+    return f"{topic.path}/run-{ingest_id}"
 
 
 def published_messages(spark: SparkSession, topic: Topic, ingest_id: str) -> DataFrame:

@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.audit import audit_rows
-from sluice.operators.partitioning import spread
 from sluice.operators.records import decode_records, flatten_accepted, record_rejection
 from sluice.schemas import FLAT_COLUMNS
 from sluice.sources import fs
-from sluice.sources.landed import number_lines, stream_landed_files
+from sluice.sources.landed import ANY_AGE, number_lines, stream_landed_files
 from sluice.sources.tables import load
-from sluice.sources.topics import RECORD_KEY, Topic, stream_records
+from sluice.sources.topics import Topic, stream_records
 
 # Commit interval of the topic-to-table stream.
 DEFAULT_INTERVAL = "10 seconds"
@@ -150,7 +149,7 @@ def topic_to_table(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         load_id = f"{_stream_id(batch.sparkSession, checkpoint, cache)}-{batch_id}"
-        classified = classified_records(spread(batch, RECORD_KEY))
+        classified = classified_records(batch)
         if strict:
             classified = _fail_on_rejection(classified)
         kept = classified.persist()
@@ -189,18 +188,15 @@ def landed_files(
     *,
     available_now: bool = True,
     interval: str = DEFAULT_INTERVAL,
-    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Run ``load_batch(lines, load_id)`` on every new file of a landing folder, once per file.
+    """Run ``load_batch(lines, load_id)`` on every new file of a landing folder of lines, once per file.
 
     The file stream source records processed files in the checkpoint, so a
     restart skips them; the load id makes a replayed batch overwrite itself.
-    Each landed file is processed whole within one batch.
+    A batch takes all new files, so a draw file that spans several of them
+    stays whole when they land together.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(landing)
     cache: dict = {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
