@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
+CALIBRATION_ROWS = 5000  # paragraphs that set how likely a family must be
 # Customary notices of each licence family.
 NOTICES = {
     "apache": [
@@ -83,7 +84,7 @@ def train(lines: DataFrame, sample_rows: int = 2000, features: int = 1 << 14):
     spark = lines.sparkSession
     notices = spark.createDataFrame([(float(FAMILIES.index(k)), x) for k, v in NOTICES.items() for x in v], "label double, line string")
     known = notices.select("label", terms(words(F.col("line"))).alias("terms"))
-    other = lines.where(_likeness(F.col("words"), None) < 0.5).limit(sample_rows).select(F.lit(0.0).alias("label"), terms(F.col("words")).alias("terms"))
+    other = lines.limit(sample_rows).where(_likeness(F.col("words"), None) < 0.5).select(F.lit(0.0).alias("label"), terms(F.col("words")).alias("terms"))
     rows = known.withColumn("weight", F.lit(20.0)).unionByName(other.withColumn("weight", F.lit(1.0)))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     fit = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=40, family="multinomial")
@@ -110,10 +111,14 @@ def find_notices(docs: DataFrame, model=None, id_col: str = "doc_id", text_col:
     """
     lines = paragraphs(docs, id_col, text_col)
     model = model or train(lines)
-    scored = model.transform(lines.withColumn("terms", terms(F.col("words")))).withColumn("chances", vector_to_array("probability"))
     best = F.array_max(F.slice("chances", 2, len(FAMILIES) - 1))
-    found = scored.select("doc_id", "paragraph", "words", best.alias("probability"), F.array_position("chances", best).cast("int").alias("place"))
-    ordinary = found.where(_likeness(F.col("words"), None) < 0.5).limit(5000)
+
+    def scored(rows: DataFrame) -> DataFrame:
+        chances = model.transform(rows.withColumn("terms", terms(F.col("words")))).withColumn("chances", vector_to_array("probability"))
+        return chances.select("doc_id", "paragraph", "words", best.alias("probability"), F.array_position("chances", best).cast("int").alias("place"))
+
+    found = scored(lines)
+    ordinary = scored(lines.limit(CALIBRATION_ROWS)).where(_likeness(F.col("words"), None) < 0.5)
     least = ordinary.agg(F.percentile("probability", F.lit(1 - false_share))).first()[0] or 0.0
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("place"))
     likeness = F.coalesce(*(F.when(F.col("family") == k, _likeness(F.col("words"), k)) for k in sorted(NOTICES)))
