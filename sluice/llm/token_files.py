@@ -21,7 +21,7 @@ from sluice.llm import range_coder
 from sluice.llm.batches import raw_texts, sliced
 from sluice.llm.word_table import WordTable
 
-FRAME_IDS = 4 << 20
+FRAME_IDS = 2 << 20
 FRAME = (
     "first_id long, part int, frame int, n_ids long, doc_ids array<long>, sizes array<int>,"
     " model array<struct<id: int, slots: int>>, blocks array<struct<crc: long, data: binary>>"

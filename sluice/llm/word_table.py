@@ -6,7 +6,7 @@ from collections.abc import Callable, Hashable
 
 import numpy as np
 
-TABLE_CHARS = 6_000_000  # of distinct words kept before the table starts anew
+TABLE_CHARS = 3_000_000  # of distinct words kept before the table starts anew
 
 
 class WordTable:
