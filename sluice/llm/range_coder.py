@@ -14,7 +14,8 @@ from zlib import crc32
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 512
+ONE_BITS, TWO_BITS = 9, 10  # contexts a block remembers, as powers of two
 ORDER_0_BITS = 20
 U = np.uint64
 FULL = U(1 << 48)  # below it the top 16 bits are settled
@@ -45,8 +46,8 @@ class _Blocks:
     """What the model has seen in each block so far."""
 
     def __init__(self, count: int):
-        self.one, self.two = np.zeros(count << 12, np.int32), np.zeros(count << 13, np.int32)
-        self.sure_one, self.sure_two = np.zeros(count << 12, np.int8), np.zeros(count << 13, np.int8)
+        self.one, self.two = np.zeros(count << ONE_BITS, np.int32), np.zeros(count << TWO_BITS, np.int32)
+        self.sure_one, self.sure_two = np.zeros(count << ONE_BITS, np.int8), np.zeros(count << TWO_BITS, np.int8)
         self.trust = np.full((2, count << 4), 1 << 14, np.int64)
         self.last, self.before = np.zeros(count, np.int64), np.zeros(count, np.int64)
         self.rows = np.arange(count)
@@ -54,8 +55,8 @@ class _Blocks:
     def predict(self, n: int) -> None:
         """Both predictions for the first ``n`` blocks, and their shares of 65,536."""
         last, rows = self.last[:n], self.rows[:n]
-        self.at_one = (rows << 12) + (last * 40503 >> 4 & 4095)
-        self.at_two = (rows << 13) + ((last * 40503 + self.before[:n] * 30011) >> 3 & 8191)
+        self.at_one = (rows << ONE_BITS) + (last * 40503 >> 4 & (1 << ONE_BITS) - 1)
+        self.at_two = (rows << TWO_BITS) + ((last * 40503 + self.before[:n] * 30011) >> 3 & (1 << TWO_BITS) - 1)
         self.guess_one, self.guess_two = self.one[self.at_one], self.two[self.at_two]
         self.mix = (rows << 4) + self.sure_two[self.at_two] * 4 + self.sure_one[self.at_one]
         self.share_two = self.trust[0][self.mix]

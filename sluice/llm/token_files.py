@@ -7,6 +7,8 @@ each. Spark writes and commits it, so a lost executor leaves no half file.
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +42,12 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, end_id: int):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.by_word = '"pre_tokenizer":{"type":"ByteLevel","add_prefix_space":false' in tokenizer_json.replace(" ", "").replace("\n", "")
+        settings = json.loads(tokenizer_json)
+        split = settings.get("pre_tokenizer") or {}
+        self.by_word = (
+            split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+            and not settings.get("normalizer") and all(x["special"] for x in settings.get("added_tokens", []))
+        )
         self.table = WordTable(self._encode, {None: [end_id]})
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -72,6 +79,7 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, files: i
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         part = TaskContext.get().partitionId()
         encoder, number = WordEncoder(shared.value, end_id), 0
         names, sizes, ids, held = [], [], [], 0
