@@ -7,8 +7,15 @@ own rows, and a new id appends. That is what makes batch appends and
 micro-batch commits retry-safe on plain Parquet tables. Readers see only the
 declared columns (``scan``); the ``load_id`` says which load wrote a row.
 
+A table made elsewhere, without that column, takes loads too: the load's files
+are staged under ``_loads`` in the table's folder and then moved into the table
+under names that start with the load id. Staging is settled by one rename, so a
+retry only moves what an earlier attempt left behind. This needs an unpartitioned
+table of plain files; readers may see a part of a load while its files move, and
+one load id must not be written by two jobs at once.
+
 With a table format that has its own transactions (Iceberg, Delta), pass its
-name as ``using`` and the same statements apply.
+name as ``using`` and the statements for tables with a ``load_id`` apply.
 """
 
 from __future__ import annotations
@@ -21,8 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.schemas import ddl
+from sluice.sources import fs
 
 LOAD_COLUMN = "load_id"
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 _SAFE_LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 _SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*){0,2}$")
 
@@ -86,12 +95,16 @@ def load(df: DataFrame, name: str, load_id: str, view_name: str | None = None) -
 
     Columns of ``df`` are matched to the table by position in the table's
     declared order, through a named temporary view (``INSERT ... SELECT * FROM
-    view``), as a SQL user would append.
+    view``), as a SQL user would append. A table without a ``load_id`` column
+    keeps the rows of the first attempt that was staged whole.
     """
     spark = df.sparkSession
     view = view_name or f"sluice_load_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     try:
+        if LOAD_COLUMN not in spark.table(_check_name(name)).columns:
+            _load_files(spark.table(view), name, _check_load_id(load_id))
+            return
         spark.sql(
             f"INSERT OVERWRITE TABLE {_check_name(name)} "
             f"PARTITION (`{LOAD_COLUMN}` = '{_check_load_id(load_id)}') SELECT * FROM {view}"
@@ -101,6 +114,38 @@ def load(df: DataFrame, name: str, load_id: str, view_name: str | None = None) -
             spark.catalog.dropTempView(view)
 
 
+def _plain_files(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Folder and file format of an unpartitioned table of plain files."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_check_name(name)}").collect()
+    facts = {r.col_name: r.data_type for r in described}
+    if "# Partition Information" in facts or facts.get("Provider", "").lower() not in FILE_FORMATS:
+        raise ValueError(f"{name} has no {LOAD_COLUMN} column and isn't an unpartitioned table of plain files")
+    return facts["Location"].rstrip("/"), facts["Provider"].lower()
+
+
+def _file_prefix(load_id: str) -> str:
+    return f"load-{load_id}~"
+
+
+def _load_files(rows: DataFrame, name: str, load_id: str) -> None:
+    spark = rows.sparkSession
+    folder, file_format = _plain_files(spark, name)
+    staged = f"{folder}/_loads/{load_id}"
+    if not fs.exists(spark, staged):
+        fields = spark.table(name).schema.fields
+        if len(fields) != len(rows.columns):
+            raise ValueError(f"{name} has {len(fields)} columns, the load has {len(rows.columns)}")
+        attempt = f"{folder}/_loads/_attempts/{load_id}-{uuid.uuid4().hex}"
+        typed = rows.toDF(*(f.name for f in fields)).select(*(F.col(f"`{f.name}`").cast(f.dataType) for f in fields))
+        typed.write.format(file_format).save(attempt)
+        if not fs.rename(spark, attempt, staged):
+            raise RuntimeError(f"could not settle load {load_id!r} of {name}")
+    for part in fs.glob_names(spark, f"{staged}/part-*"):
+        if not fs.rename(spark, f"{staged}/{part}", f"{folder}/{_file_prefix(load_id)}{part}"):
+            raise RuntimeError(f"could not move {part} of load {load_id!r} into {name}")
+    spark.catalog.refreshTable(name)
+
+
 def _fresh(spark: SparkSession, name: str) -> DataFrame:
     # Streams commit from their own session; drop this session's cached file listing first.
     spark.catalog.refreshTable(_check_name(name))
@@ -113,13 +158,14 @@ def scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def rows_of_loads(spark: SparkSession, name: str, load_ids: list[str]) -> DataFrame:
-    """Rows written by the given loads; reads only their partitions."""
+    """Rows written by the given loads; reads only their partitions or files."""
     ids = [_check_load_id(i) for i in load_ids]
-    return (
-        _fresh(spark, name)
-        .where(F.col(LOAD_COLUMN).isin(ids))
-        .select(*data_columns(spark, name))
-    )
+    table = _fresh(spark, name)
+    if LOAD_COLUMN in table.columns:
+        wanted = F.col(LOAD_COLUMN).isin(ids)
+    else:
+        wanted = F.substring_index("_metadata.file_name", "~", 1).isin([_file_prefix(i)[:-1] for i in ids])
+    return table.where(wanted).select(*data_columns(spark, name))
 
 
 def count_rows(spark: SparkSession, name: str) -> DataFrame:
