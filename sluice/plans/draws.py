@@ -16,6 +16,8 @@ partition makes every load retry-safe (see ``sluice.sources.tables``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ from sluice.functions.text import parse_int_list
 from sluice.schemas import FLAT_COLUMNS, FLAT_TABLE, NUMBER_COLUMNS, TOPIC_RECORD
 from sluice.sources.tables import create_table_if_absent, ensure_namespace, load, rows_of_loads
 from sluice.functions.avro import encode_draw
-from sluice.sources.topics import Topic, is_published, keyed_by, keyless, publish
+from sluice.sources.topics import KafkaTopic, Topic, is_published, keyed_by, keyless, publish
 from sluice.streaming import ingest
 
 LINE_QUARANTINE = T.StructType(
@@ -172,6 +174,10 @@ def csv_to_topic(
             F.lit("invalid draw row "), F.col("file_path"), F.lit(":"), F.col("line_no").cast("string"),
             F.lit(" ("), F.col("reason"), F.lit(")"),
         )
+        if isinstance(topic, KafkaTopic):  # a broker shows messages at once, so no task may send before all rows are checked
+            bad = outcomes.where(F.col("outcome") == QUARANTINED).select(message.alias("message")).first()
+            if bad:
+                raise InvalidDrawRow(bad.message)
         guard = F.when(F.col("outcome") == QUARANTINED, F.raise_error(message)).cast("string")
         valid = data.withColumn("draw_date", F.coalesce(guard, F.col("draw_date")))
     else:
@@ -213,11 +219,12 @@ def table_to_topic(
     ``ingest_id`` adds nothing. Returns whether this run published.
     """
     create_draw_tables(spark, tables)
-    encoded = rows.select(*FLAT_COLUMNS, table_value().alias("value"))
+    required = [F.col(c).isNull() for c in FLAT_COLUMNS if c != "multiplier"]
+    incomplete = reduce(or_, required)
     record = F.to_json(F.struct(*FLAT_COLUMNS), {"ignoreNullFields": "false"})
-    rejected = encoded.where(F.col("value").isNull()).select(record.alias("record"), F.lit(NULL_FIELD).alias("reason"))
+    rejected = rows.where(incomplete).select(record.alias("record"), F.lit(NULL_FIELD).alias("reason"))
     load(rejected, tables.name(tables.row_quarantine), f"republish-{ingest_id}")
-    good = encoded.where(F.col("value").isNotNull())
+    good = rows.where(~incomplete).select(*FLAT_COLUMNS, table_value().alias("value"))
     messages = keyless(good) if key is None else keyed_by(good, key)
     return publish(spark, messages, topic, ingest_id)
 

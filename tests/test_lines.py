@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import records, reports, scan
 from sluice.plans import draws
-from sluice.sources.topics import FileTopic, published_messages
+from sluice.sources.topics import FileTopic, KafkaTopic, published_messages
 from tests.lines import lines_df
 
 # A made-up draw file with the kinds of damage landed files show.
@@ -156,3 +156,15 @@ def test_line_stages_of_publish_run(spark, scratch):
     run = draws.csv_to_topic(spark, lines_df(spark, {"f": DIRTY + "\n02/30/2021,1,1"}), topic, tables, "r")
     assert run.stage_counts == {"lines_read": 10, "header_filtered": 8, "lines_published": 7, "lines_quarantined": 1}
     assert spark.table(tables.name(tables.line_quarantine)).where(F.col("reason") == "bad_date").count() == 1
+
+
+def test_strict_publish_checks_every_row_before_a_broker_gets_any(spark, scratch, monkeypatch):
+    """No broker runs here: the test stands in for the writer and records whether it was reached."""
+    sent = []
+    monkeypatch.setattr(draws, "publish", lambda *args: sent.append(args[-1]) or True)
+    topic, tables = KafkaTopic("broker:9092"), draws.DrawTables(namespace="strict_broker", location=str(scratch / "wh"))
+    head = "Draw Date,W,M\n1/1/2021,1 2 3 4 5 6,2\n"
+    with pytest.raises(draws.InvalidDrawRow, match="f:3"):
+        draws.csv_to_topic(spark, lines_df(spark, {"f": head + "not a date,1 2 3 4 5 6,"}), topic, tables, "bad", strict=True)
+    assert draws.csv_to_topic(spark, lines_df(spark, {"f": head}), topic, tables, "good", strict=True).published
+    assert sent == ["good"]
