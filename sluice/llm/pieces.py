@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sluice.llm.batches import raw_texts, sliced
-from sluice.llm.word_table import WordTable
+from sluice.llm.word_table import WordTable, flattened
 
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
@@ -55,7 +55,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = SentencePieceProcessor(model_proto=shared.value)
         fixed = {None: [library.eos_id()], "": [library.piece_to_id(MARK)]}
-        table = WordTable(lambda words: library.encode(words, num_threads=1), fixed)
+        table = WordTable(lambda words: flattened(library.encode(words, num_threads=1)), fixed)
         for batch in sliced(batches):
             words, ends = [], [0]
             for text in raw_texts(batch):

@@ -15,11 +15,13 @@ from zlib import crc32
 import numpy as np
 
 BLOCK_IDS = 512
-ONE_BITS, TWO_BITS = 9, 10  # contexts a block remembers, as powers of two
-ORDER_0_BITS = 20
+CONTEXT_BITS = 9  # contexts of each length that a block remembers, as a power of two
+SHARE_BITS, ORDER_0_BITS = 16, 20
+WHOLE = 1 << SHARE_BITS
+RIGHT, WRONG, RATE = 64000, 500, 4  # where a prediction's share tends to, and how slowly
 U = np.uint64
 FULL = U(1 << 48)  # below it the top 16 bits are settled
-LEAST = U(1 << 32)  # the range never stays below it
+LEAST = U(1 << 42)  # the range never stays below it
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -35,43 +37,52 @@ class Frequencies:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> Frequencies:
-        values, counts = np.unique(ids, return_counts=True)
+        counts = np.bincount(ids)
+        values = np.flatnonzero(counts)
+        counts = counts[values]
         free = (1 << ORDER_0_BITS) - len(values)
         slots = 1 + counts * free // counts.sum()
         slots[np.argmax(slots)] += (1 << ORDER_0_BITS) - slots.sum()
         return cls(values.astype(np.int32), slots.astype(np.int32))
 
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.slots, dtype=np.int64) - self.slots
+
 
 class _Blocks:
-    """What the model has seen in each block so far."""
+    """What the model has seen in each block so far.
+
+    A context's entry is the id it predicts, times four, plus how sure that is (0 to 3).
+    """
 
     def __init__(self, count: int):
-        self.one, self.two = np.zeros(count << ONE_BITS, np.int32), np.zeros(count << TWO_BITS, np.int32)
-        self.sure_one, self.sure_two = np.zeros(count << ONE_BITS, np.int8), np.zeros(count << TWO_BITS, np.int8)
-        self.trust = np.full((2, count << 4), 1 << 14, np.int64)
-        self.last, self.before = np.zeros(count, np.int64), np.zeros(count, np.int64)
+        self.one, self.two = np.zeros(count << CONTEXT_BITS, np.int32), np.zeros(count << CONTEXT_BITS, np.int32)
+        self.trust_one, self.trust_two = np.full(count << 4, WHOLE >> 2, np.int32), np.full(count << 4, WHOLE >> 2, np.int32)
+        self.last, self.before = np.zeros(count, np.uint32), np.zeros(count, np.uint32)
         self.rows = np.arange(count)
 
     def predict(self, n: int) -> None:
-        """Both predictions for the first ``n`` blocks, and their shares of 65,536."""
-        last, rows = self.last[:n], self.rows[:n]
-        self.at_one = (rows << ONE_BITS) + (last * 40503 >> 4 & (1 << ONE_BITS) - 1)
-        self.at_two = (rows << TWO_BITS) + ((last * 40503 + self.before[:n] * 30011) >> 3 & (1 << TWO_BITS) - 1)
-        self.guess_one, self.guess_two = self.one[self.at_one], self.two[self.at_two]
-        self.mix = (rows << 4) + self.sure_two[self.at_two] * 4 + self.sure_one[self.at_one]
-        self.share_two = self.trust[0][self.mix]
-        self.share_one = self.trust[1][self.mix] * (65536 - self.share_two) >> 16
-
-    def learn(self, n: int, ids: np.ndarray) -> None:
-        right_two, right_one = ids == self.guess_two, ids == self.guess_one
-        trust = self.trust[0]
-        trust[self.mix] += (np.where(right_two, 64000, 500) - self.share_two) >> 4
-        trust, old = self.trust[1], self.trust[1][self.mix]
-        trust[self.mix] = np.where(right_two, old, old + ((np.where(right_one, 64000, 500) - old) >> 4))
-        for guesses, sure, at, right in ((self.two, self.sure_two, self.at_two, right_two), (self.one, self.sure_one, self.at_one, right_one)):
-            level = sure[at]
-            guesses[at] = np.where(right | (level > 0), guesses[at], ids)
-            sure[at] = np.where(right, np.minimum(level + 1, 3), np.maximum(level - 1, 0))
+        """Both predictions for the first ``n`` blocks, and their shares of ``WHOLE``."""
+        first = self.rows[:n] << CONTEXT_BITS
+        hashed = self.last[:n] * np.uint32(0x9E3779B1)
+        drop = np.uint32(32 - CONTEXT_BITS)
+        self.at_one = first + (hashed >> drop)
+        self.at_two = first + ((hashed ^ self.before[:n]) * np.uint32(0x85EBCA6B) >> drop)
+        self.entry_one, self.entry_two = self.one[self.at_one], self.two[self.at_two]
+        self.guess_one, self.guess_two = self.entry_one >> 2, self.entry_two >> 2
+        self.mix = (self.rows[:n] << 4) + ((self.entry_two & 3) << 2 | self.entry_one & 3)
+        self.share_two, self.raw_one = self.trust_two[self.mix], self.trust_one[self.mix]
+        self.share_one = self.raw_one * (WHOLE - self.share_two >> 1) >> SHARE_BITS - 1
+        self.both = self.share_two + self.share_one
+
+    def learn(self, n: int, ids: np.ndarray, right_two: np.ndarray, right_one: np.ndarray) -> None:
+        self.trust_two[self.mix] = self.share_two + (np.where(right_two, RIGHT, WRONG) - self.share_two >> RATE)
+        change = np.where(right_one, RIGHT, WRONG) - self.raw_one >> RATE
+        self.trust_one[self.mix] = self.raw_one + change * ~right_two
+        fresh = ids << 2
+        for table, at, entry, right in ((self.two, self.at_two, self.entry_two, right_two), (self.one, self.at_one, self.entry_one, right_one)):
+            sure = entry & 3
+            table[at] = np.where(right, entry + (sure < 3), np.where(sure > 0, entry - 1, fresh))
         self.before[:n], self.last[:n] = self.last[:n], ids
 
 
@@ -81,22 +92,23 @@ class _Range:
     def __init__(self, count: int):
         self.low, self.width = np.zeros(count, U), np.full(count, U(2**64 - 1))
 
-    def narrow(self, at: np.ndarray, start: np.ndarray, size: np.ndarray, bits: int, shifted) -> None:
-        unit = self.width[at] >> U(bits)
-        low, width = self.low[at] + unit * start.astype(U), unit * size.astype(U)
-        self.low[at], self.width[at] = low, width
-        while True:
-            settled = (low ^ (low + width)) < FULL
-            small = ~settled & (width < LEAST)
-            moving = np.flatnonzero(settled | small)
-            if not len(moving):
-                return
+    def unit(self, n: int) -> np.ndarray:
+        return self.width[:n] >> U(SHARE_BITS + ORDER_0_BITS)
+
+    def narrow(self, n: int, unit: np.ndarray, start: np.ndarray, size: np.ndarray, shifted) -> None:
+        low, width = self.low[:n], self.width[:n]
+        low += unit * start.view(U)
+        np.multiply(unit, size.view(U), out=width)
+        at = np.flatnonzero((width < LEAST) | ((low ^ (low + width)) < FULL))
+        while len(at):
+            part, wide = low[at], width[at]
+            settled = (part ^ (part + wide)) < FULL
             # A narrow interval that straddles a border is cut off there.
-            width = np.where(small, (U(0) - low) & (LEAST - U(1)), width)[moving]
-            low, at = low[moving], at[moving]
-            shifted(at, low)
-            low, width = low << U(16), width << U(16)
-            self.low[at], self.width[at] = low, width
+            wide = np.where(settled, wide, (U(0) - part) & (LEAST - U(1)))
+            shifted(at, part)
+            part, wide = part << U(16), wide << U(16)
+            low[at], width[at] = part, wide
+            at = at[(wide < LEAST) | ((part ^ (part + wide)) < FULL)]
 
 
 def _active(sizes: np.ndarray) -> list[tuple[int, int]]:
@@ -111,27 +123,26 @@ def encode(ids: np.ndarray, model: Frequencies) -> list[bytes]:
     padded = np.zeros(count * BLOCK_IDS, np.int32)
     padded[: len(ids)] = ids
     steps = np.ascontiguousarray(padded.reshape(count, BLOCK_IDS).T)
-    place = np.searchsorted(model.ids, steps)
-    starts = np.append(0, np.cumsum(model.slots))
+    first, slots = np.zeros((2, int(model.ids.max(initial=0)) + 1), np.int64)
+    first[model.ids], slots[model.ids] = model.starts(), model.slots
     out, used = np.zeros((count, 4 * BLOCK_IDS + 8), ">u2"), np.zeros(count, np.int64)
     blocks, interval = _Blocks(count), _Range(count)
 
     def put(at: np.ndarray, low: np.ndarray) -> None:
-        out[at, used[at]] = (low >> U(48)).astype(np.uint16)
-        used[at] += 1
+        place = used[at]
+        out[at, place] = low >> U(48)
+        used[at] = place + 1
 
     for t, n in _active(sizes):
         now = steps[t, :n]
         blocks.predict(n)
         two, one = now == blocks.guess_two, now == blocks.guess_one
-        both = blocks.share_two + blocks.share_one
-        start = np.where(two, 0, np.where(one, blocks.share_two, both))
-        size = np.where(two, blocks.share_two, np.where(one, blocks.share_one, 65536 - both))
-        interval.narrow(blocks.rows[:n], start, size, 16, put)
-        rest = np.flatnonzero(~(two | one))
-        found = place[t, rest]
-        interval.narrow(rest, starts[found], model.slots[found], ORDER_0_BITS, put)
-        blocks.learn(n, now)
+        share_two, both = blocks.share_two.astype(np.int64), blocks.both.astype(np.int64)
+        rest = WHOLE - both
+        start = np.where(two, 0, np.where(one, share_two << ORDER_0_BITS, (both << ORDER_0_BITS) + rest * first[now]))
+        size = np.where(two, share_two << ORDER_0_BITS, np.where(one, both - share_two << ORDER_0_BITS, rest * slots[now]))
+        interval.narrow(n, interval.unit(n), start, size, put)
+        blocks.learn(n, now, two, one)
     for _ in range(4):
         put(blocks.rows, interval.low)
         interval.low <<= U(16)
@@ -142,38 +153,38 @@ def decode(data: list[bytes], total: int, model: Frequencies) -> np.ndarray:
     """The ``total`` ids of all blocks that ``encode`` gave."""
     count = len(data)
     sizes = np.minimum(BLOCK_IDS, total - np.arange(count) * BLOCK_IDS)
-    words = np.zeros((count, max(map(len, data), default=0) // 2 + 4), U)
-    for i, x in enumerate(data):
-        words[i, : len(x) // 2] = np.frombuffer(x, ">u2")
-    code, used = np.zeros(count, U), np.full(count, 4)
-    for i in range(4):
-        code = code << U(16) | words[:, i] if count else code
-    slots = np.repeat(np.arange(len(model.ids)), model.slots)
-    starts = np.append(0, np.cumsum(model.slots))
+    lengths = np.fromiter(map(len, data), np.int64, count) // 2
+    words = np.frombuffer(b"".join(data) + bytes(8), ">u2").astype(np.uint16)
+    used = np.cumsum(lengths) - lengths
+    code = np.zeros(count, U)
+    for _ in range(4):
+        code = code << U(16) | words[used]
+        used += 1
+    ranks = np.repeat(np.arange(len(model.ids), dtype=np.int32), model.slots)
+    first, slots = model.starts(), model.slots.astype(np.int64)
     steps = np.zeros((BLOCK_IDS, count), np.int32)
     blocks, interval = _Blocks(count), _Range(count)
 
     def take(at: np.ndarray, low: np.ndarray) -> None:
-        code[at] = code[at] << U(16) | words[at, used[at]]
-        used[at] += 1
-
-    def slot(at: np.ndarray, bits: int) -> np.ndarray:
-        found = (code[at] - interval.low[at]) // (interval.width[at] >> U(bits))
-        return np.minimum(found, U((1 << bits) - 1)).astype(np.int64)
+        place = used[at]
+        code[at] = code[at] << U(16) | words[place]
+        used[at] = place + 1
 
     for t, n in _active(sizes):
         blocks.predict(n)
-        value, both = slot(blocks.rows[:n], 16), blocks.share_two + blocks.share_one
-        two = value < blocks.share_two
-        one = ~two & (value < both)
-        start = np.where(two, 0, np.where(one, blocks.share_two, both))
-        size = np.where(two, blocks.share_two, np.where(one, blocks.share_one, 65536 - both))
-        interval.narrow(blocks.rows[:n], start, size, 16, take)
-        rest = np.flatnonzero(~(two | one))
-        found = slots[slot(rest, ORDER_0_BITS)]
-        interval.narrow(rest, starts[found], model.slots[found], ORDER_0_BITS, take)
-        now = np.where(two, blocks.guess_two, blocks.guess_one)
-        now[rest] = model.ids[found]
+        unit = interval.unit(n)
+        value = np.minimum((code[:n] - interval.low[:n]) // unit, U((1 << SHARE_BITS + ORDER_0_BITS) - 1)).view(np.int64)
+        share_two, both = blocks.share_two.astype(np.int64), blocks.both.astype(np.int64)
+        top = value >> ORDER_0_BITS
+        in_two, in_both = top < share_two, top < both
+        start = np.where(in_two, 0, share_two << ORDER_0_BITS)
+        size = np.where(in_two, share_two, both - share_two) << ORDER_0_BITS
+        now = np.where(in_two, blocks.guess_two, blocks.guess_one)
+        free = np.flatnonzero(~in_both)
+        rest, base = WHOLE - both[free], both[free] << ORDER_0_BITS
+        rank = ranks[((value[free] - base) / rest).astype(np.int64)]
+        start[free], size[free], now[free] = base + rest * first[rank], rest * slots[rank], model.ids[rank]
+        interval.narrow(n, unit, start, size, take)
         steps[t, :n] = now
-        blocks.learn(n, now)
+        blocks.learn(n, now, now == blocks.guess_two, now == blocks.guess_one)
     return steps.T.reshape(-1)[:total]

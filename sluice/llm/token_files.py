@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,9 @@ from sluice.llm.batches import raw_texts, sliced
 from sluice.llm.word_table import WordTable
 
 FRAME_IDS = 2 << 20
+WORDS_A_CALL = 256  # new words that the tokenizer gets as one text
+BYTE_LEVEL_BLANK = "Ġ"  # how byte-level vocabularies write a blank
+BLANK_INSIDE_SPACE = re.compile(r" (?<=\s )\s")
 FRAME = (
     "first_id long, part int, frame int, n_ids long, doc_ids array<long>, sizes array<int>,"
     " model array<struct<id: int, slots: int>>, blocks array<struct<crc: long, data: binary>>"
@@ -33,10 +39,13 @@ FRAME = (
 class WordEncoder:
     """Encodes texts as the tokenizers library does, each distinct word once.
 
-    A byte-level split never joins a blank to what stands before it, so texts
-    whose words are set apart by single blanks can be encoded word by word.
-    Others, and every text under a tokenizer with another split, go to the
-    library whole.
+    A byte-level split starts a new chunk at every single blank, unless other
+    white space stands on both sides of it. So texts whose words are set apart
+    by single blanks can be encoded word by word. Others, and every text under
+    a tokenizer with another split, go to the library whole.
+
+    In the table a word stands for itself behind a blank; with a leading blank
+    it is the start of a text, or a whole one.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -48,28 +57,44 @@ class WordEncoder:
             split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
             and not settings.get("normalizer") and all(x["special"] for x in settings.get("added_tokens", []))
         )
+        vocabulary = self.library.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token[0] == BYTE_LEVEL_BLANK]] = True
         self.table = WordTable(self._encode, {None: [end_id]})
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.library.encode_batch_fast([x[1:] if x[0] == "\0" else " " + x[1:] for x in texts], add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts: list[str] = []
+        starts_text: list[bool] = []
+        for starts, group in groupby(words, lambda x: x[0] == " "):
+            texts += [x[1:] for x in group] if starts else [" " + " ".join(x) for x in batched(group, WORDS_A_CALL)]
+            starts_text += [starts] * (len(texts) - len(starts_text))
+        found = [np.array(x.ids, np.int32) for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = [[len(x)] if whole else np.diff(np.flatnonzero(self.opens_word[x]), append=len(x)) for x, whole in zip(found, starts_text)]
+        return np.concatenate(found), np.concatenate(sizes)
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by the end id, and the texts' offsets."""
         words: list[str | None] = []
         ends = [0]
         for text in texts:
-            split = text.split(" ") if self.by_word else [""]
-            if "" in split:
-                words += ["\0" + text] if text else []
-            else:
-                words.append("\0" + split[0])
-                words += ["\1" + x for x in split[1:]]
+            split = text.split(" ") if self.by_word and not BLANK_INSIDE_SPACE.search(text) else [""]
+            if "" not in split:
+                words.append(" " + split[0])
+                words += split[1:]
+            elif text:
+                words.append(" " + text)
             words.append(None)
             ends.append(len(words))
         ids, offsets = self.table.ids(words)
         return ids, offsets[ends]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so they share its words."""
+    return WordEncoder(tokenizer_json, end_id)
+
+
 def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, files: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode whole texts and write them to ``path`` in ascending id order over ``files`` ranges of ids.
 
@@ -81,7 +106,7 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, files: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         part = TaskContext.get().partitionId()
-        encoder, number = WordEncoder(shared.value, end_id), 0
+        encoder, number = word_encoder(shared.value, end_id), 0
         names, sizes, ids, held = [], [], [], 0
 
         def frame() -> pa.RecordBatch:
