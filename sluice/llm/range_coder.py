@@ -5,6 +5,9 @@ followed the two ids before it, the id that last followed the one before it,
 and the frame's id frequencies. How much the first two get adapts to how often
 they have been right, per block. Each block starts from the same state and can
 be decoded alone; numpy steps through many blocks at once, one id of each.
+
+Choices between arrays are written as products with a mask of 0 and 1, which
+numpy works out several times faster than ``where`` on mixed masks.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ BLOCK_IDS = 512
 CONTEXT_BITS = 9  # contexts of each length that a block remembers, as a power of two
 SHARE_BITS, ORDER_0_BITS = 16, 20
 WHOLE = 1 << SHARE_BITS
-RIGHT, WRONG, RATE = 64000, 500, 4  # where a prediction's share tends to, and how slowly
+WRONG, GAP, RATE = np.int32(500), np.int32(63500), 4  # where a wrong prediction's share tends to, how much higher a right one's, and how slowly
+ONE = np.int8(1)
 U = np.uint64
 FULL = U(1 << 48)  # below it the top 16 bits are settled
 LEAST = U(1 << 42)  # the range never stays below it
@@ -76,13 +80,15 @@ class _Blocks:
         self.both = self.share_two + self.share_one
 
     def learn(self, n: int, ids: np.ndarray, right_two: np.ndarray, right_one: np.ndarray) -> None:
-        self.trust_two[self.mix] = self.share_two + (np.where(right_two, RIGHT, WRONG) - self.share_two >> RATE)
-        change = np.where(right_one, RIGHT, WRONG) - self.raw_one >> RATE
-        self.trust_one[self.mix] = self.raw_one + change * ~right_two
+        right_two, right_one = right_two.view(np.int8), right_one.view(np.int8)
+        self.trust_two[self.mix] = self.share_two + (right_two * GAP + WRONG - self.share_two >> RATE)
+        self.trust_one[self.mix] = self.raw_one + (right_one * GAP + WRONG - self.raw_one >> RATE) * (1 - right_two)
         fresh = ids << 2
         for table, at, entry, right in ((self.two, self.at_two, self.entry_two, right_two), (self.one, self.at_one, self.entry_one, right_one)):
-            sure = entry & 3
-            table[at] = np.where(right, entry + (sure < 3), np.where(sure > 0, entry - 1, fresh))
+            sure = (entry & 3).astype(np.int8)
+            # Right: surer by one, up to 3. Wrong: less sure by one, or replaced if it wasn't sure at all.
+            step = right * (1 + (sure < 3).view(np.int8)) - ONE
+            table[at] = fresh + (entry + step - fresh) * (right | (sure > 0).view(np.int8))
         self.before[:n], self.last[:n] = self.last[:n], ids
 
 
@@ -125,28 +131,32 @@ def encode(ids: np.ndarray, model: Frequencies) -> list[bytes]:
     steps = np.ascontiguousarray(padded.reshape(count, BLOCK_IDS).T)
     first, slots = np.zeros((2, int(model.ids.max(initial=0)) + 1), np.int64)
     first[model.ids], slots[model.ids] = model.starts(), model.slots
-    out, used = np.zeros((count, 4 * BLOCK_IDS + 8), ">u2"), np.zeros(count, np.int64)
+    room = 4 * BLOCK_IDS + 8
+    out, begins = np.zeros(count * room, np.uint16), np.arange(count) * room
+    used = begins.copy()
     blocks, interval = _Blocks(count), _Range(count)
 
     def put(at: np.ndarray, low: np.ndarray) -> None:
         place = used[at]
-        out[at, place] = low >> U(48)
+        out[place] = low >> U(48)
         used[at] = place + 1
 
     for t, n in _active(sizes):
         now = steps[t, :n]
         blocks.predict(n)
         two, one = now == blocks.guess_two, now == blocks.guess_one
-        share_two, both = blocks.share_two.astype(np.int64), blocks.both.astype(np.int64)
-        rest = WHOLE - both
-        start = np.where(two, 0, np.where(one, share_two << ORDER_0_BITS, (both << ORDER_0_BITS) + rest * first[now]))
-        size = np.where(two, share_two << ORDER_0_BITS, np.where(one, both - share_two << ORDER_0_BITS, rest * slots[now]))
+        only_one, neither = one & ~two, ~(one | two)
+        below = blocks.share_two * ~two + blocks.share_one * neither
+        share = blocks.share_two * two + blocks.share_one * only_one
+        rest = (WHOLE - blocks.both) * neither.astype(np.int64)
+        start = (below.astype(np.int64) << ORDER_0_BITS) + rest * first[now]
+        size = (share.astype(np.int64) << ORDER_0_BITS) + rest * slots[now]
         interval.narrow(n, interval.unit(n), start, size, put)
         blocks.learn(n, now, two, one)
     for _ in range(4):
         put(blocks.rows, interval.low)
         interval.low <<= U(16)
-    return [out[i, : used[i]].tobytes() for i in range(count)]
+    return [out[a:b].astype(">u2").tobytes() for a, b in zip(begins.tolist(), used.tolist())]
 
 
 def decode(data: list[bytes], total: int, model: Frequencies) -> np.ndarray:
@@ -174,13 +184,12 @@ def decode(data: list[bytes], total: int, model: Frequencies) -> np.ndarray:
         blocks.predict(n)
         unit = interval.unit(n)
         value = np.minimum((code[:n] - interval.low[:n]) // unit, U((1 << SHARE_BITS + ORDER_0_BITS) - 1)).view(np.int64)
-        share_two, both = blocks.share_two.astype(np.int64), blocks.both.astype(np.int64)
-        top = value >> ORDER_0_BITS
-        in_two, in_both = top < share_two, top < both
-        start = np.where(in_two, 0, share_two << ORDER_0_BITS)
-        size = np.where(in_two, share_two, both - share_two) << ORDER_0_BITS
-        now = np.where(in_two, blocks.guess_two, blocks.guess_one)
-        free = np.flatnonzero(~in_both)
+        top = (value >> ORDER_0_BITS).astype(np.int32)
+        in_two, both = top < blocks.share_two, blocks.both.astype(np.int64)
+        start = (blocks.share_two * ~in_two).astype(np.int64) << ORDER_0_BITS
+        size = (blocks.share_one + (blocks.share_two - blocks.share_one) * in_two).astype(np.int64) << ORDER_0_BITS
+        now = blocks.guess_one + (blocks.guess_two - blocks.guess_one) * in_two
+        free = np.flatnonzero(top >= blocks.both)
         rest, base = WHOLE - both[free], both[free] << ORDER_0_BITS
         rank = ranks[((value[free] - base) / rest).astype(np.int64)]
         start[free], size[free], now[free] = base + rest * first[rank], rest * slots[rank], model.ids[rank]
