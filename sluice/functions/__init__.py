@@ -1,6 +1,6 @@
 """Column expressions: field parsing of draw lines and the Avro codec of draw records."""
 
-from sluice.functions.avro import decode_draw, decode_draw_bytes, encode_draw, varint_hex
+from sluice.functions.avro import decode_draw, decode_draw_bytes, decode_record, encode_draw, encode_record, varint_hex
 from sluice.functions.text import (
     field,
     fields,
@@ -15,7 +15,9 @@ from sluice.functions.text import (
 __all__ = [
     "decode_draw",
     "decode_draw_bytes",
+    "decode_record",
     "encode_draw",
+    "encode_record",
     "varint_hex",
     "field",
     "fields",

@@ -1,8 +1,9 @@
-"""Avro binary encoding of the draw record, as bare datums with no header or schema id.
+"""Avro binary encoding of flat records, as bare datums with no header or schema id.
 
-Record fields in wire order: ``draw_date`` string, ``winning_numbers`` array of
-int, ``multiplier`` union [int, null] (branch 0 int, branch 1 null) and
-``source_line_number`` int.
+``encode_record`` and ``decode_record`` take the record's schema as a
+``StructType`` of strings, ints, longs and arrays of them, in wire order. A
+nullable field is the union [type, null]: branch 0 is the value, branch 1 null.
+``encode_draw`` and ``decode_draw`` are the same for the draw message.
 
 Encoding is built from native Spark expressions: every int becomes a zigzag
 varint spelled in hex, the pieces are concatenated and ``unhex`` turns the
@@ -13,27 +14,34 @@ array blocks, negative counts followed by a byte size) and exact validation
 (every byte used, valid UTF-8, ints within 32 bits). Spark's own ``from_avro``
 checks none of those and needs the spark-avro package, so decoding runs as an
 Arrow-batched function: each batch of values is split into varints and read
-with numpy array operations, and only records in unusual layouts go through
-the small scalar parser, which states the rules.
+with numpy array operations, and only records in unusual layouts or of other
+schemas go through the small scalar parser, which states the rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DECODED = T.StructType(
-    [
-        T.StructField("decoded", T.BooleanType(), False),
-        T.StructField("draw_date", T.StringType()),
-        T.StructField("winning_numbers", T.ArrayType(T.IntegerType())),
-        T.StructField("multiplier", T.IntegerType()),
-        T.StructField("source_line_number", T.IntegerType()),
-    ]
-)
+from sluice.schemas import MESSAGE
+
+_ARROW_TYPES = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64()}
+
+
+def decoded_type(schema: T.StructType) -> T.StructType:
+    """What decoding gives: ``decoded``, then the record's fields, all of them NULL when it is false."""
+    def loose(dtype: T.DataType) -> T.DataType:
+        return T.ArrayType(loose(dtype.elementType)) if isinstance(dtype, T.ArrayType) else dtype
+
+    return T.StructType([T.StructField("decoded", T.BooleanType(), False), *[T.StructField(f.name, loose(f.dataType)) for f in schema]])
+
+
+DECODED = decoded_type(MESSAGE)
 
 
 def _col(c) -> Column:
@@ -66,63 +74,84 @@ def varint_hex(n) -> Column:
     return out
 
 
-def _string_hex(s: Column) -> Column:
-    return F.concat(varint_hex(F.octet_length(s)), F.hex(F.encode(s, "UTF-8")))
-
-
-def _array_hex_fixed(items: list[Column]) -> Column:
-    # One block holding every item, then the terminating empty block.
-    return F.concat(varint_hex(F.lit(len(items))), *[varint_hex(c) for c in items], F.lit("00"))
-
-
-def _array_hex(arr: Column) -> Column:
-    body = F.array_join(F.transform(arr, varint_hex), "")
-    return F.when(F.size(arr) == 0, F.lit("00")).otherwise(
-        F.concat(varint_hex(F.size(arr)), body, F.lit("00"))
-    )
-
-
-def _nullable_int_hex(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit("02")).otherwise(F.concat(F.lit("00"), varint_hex(c)))
+def long_varint_hex(n) -> Column:
+    """Hex text of the zigzag varint of a 64-bit int column (NULL stays NULL)."""
+    wide = _col(n).cast("bigint")
+    zig = F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63))
+    groups = []
+    for k in range(10):
+        rest = F.shiftrightunsigned(zig, 7 * k)
+        more = F.shiftrightunsigned(zig, 7 * (k + 1)) != 0 if k < 9 else F.lit(False)
+        text = F.lpad(F.hex(rest.bitwiseAND(0x7F) + F.when(more, 0x80).otherwise(0)), 2, "0")
+        groups.append(text if k == 0 else F.when(rest == 0, "").otherwise(text))
+    return F.concat(*groups)
+
+
+def _value_hex(value: Column | Sequence[Column], dtype: T.DataType, nullable: bool) -> Column:
+    """Hex text of one value; a list of columns is an array with that many items."""
+    if nullable:
+        return F.when(value.isNull(), F.lit("02")).otherwise(F.concat(F.lit("00"), _value_hex(value, dtype, False)))
+    if isinstance(dtype, T.ArrayType):
+        def item(x: Column) -> Column:
+            return _value_hex(x, dtype.elementType, dtype.containsNull)
+
+        # One block holding every item, then the terminating empty block.
+        if isinstance(value, (list, tuple)):
+            return F.concat(varint_hex(F.lit(len(value))), *map(item, value), F.lit("00")) if value else F.lit("00")
+        block = F.concat(varint_hex(F.size(value)), F.array_join(F.transform(value, item), ""), F.lit("00"))
+        return F.when(F.size(value) == 0, F.lit("00")).otherwise(block)
+    if isinstance(dtype, T.StringType):
+        return F.concat(varint_hex(F.octet_length(value)), F.hex(F.encode(value, "UTF-8")))
+    if isinstance(dtype, T.IntegerType):
+        return varint_hex(value)
+    if isinstance(dtype, T.LongType):
+        return long_varint_hex(value)
+    raise TypeError(f"records can't hold {dtype.simpleString()} fields")
+
+
+def _present(value: Column | Sequence[Column], dtype: T.DataType) -> Column:
+    """False when a value that must not be null is null, or holds such an item."""
+    if isinstance(value, (list, tuple)):
+        ok = F.lit(True)
+        for item in value:
+            ok = ok & _present(item, dtype.elementType)
+        return ok
+    if isinstance(dtype, T.ArrayType) and not dtype.containsNull:
+        return value.isNotNull() & ~F.exists(value, lambda x: x.isNull())
+    return value.isNotNull()
+
+
+def encode_record(schema: T.StructType, values: Sequence | None = None) -> Column:
+    """Avro datum of a record; NULL when a field the schema forbids to be null is null.
+
+    ``values`` are the fields' columns in order, by default those of the same
+    names. An array field may also be a list of item columns.
+    """
+    columns = [[_col(x) for x in v] if isinstance(v, (list, tuple)) else _col(v) for v in values or schema.fieldNames()]
+    ok = F.lit(True)
+    for value, f in zip(columns, schema, strict=True):
+        if not f.nullable:
+            ok = ok & _present(value, f.dataType)
+        elif isinstance(f.dataType, T.ArrayType) and not f.dataType.containsNull:
+            ok = ok & (value.isNull() | _present(value, f.dataType))
+    datum = F.concat(*[_value_hex(v, f.dataType, f.nullable) for v, f in zip(columns, schema)])
+    return F.when(ok, F.unhex(datum))
 
 
 def encode_draw(draw_date, numbers, multiplier, source_line_number) -> Column:
-    """Avro datum of a draw record; NULL when a field the schema forbids to be null is null.
-
-    ``numbers`` is either an ``array<int>`` column or a list of int columns.
-    """
-    d, m, s = _col(draw_date), _col(multiplier), _col(source_line_number)
-    if isinstance(numbers, (list, tuple)):
-        items = [_col(c) for c in numbers]
-        numbers_hex = _array_hex_fixed(items)
-        numbers_ok = F.lit(True)
-        for c in items:
-            numbers_ok = numbers_ok & c.isNotNull()
-    else:
-        arr = _col(numbers)
-        numbers_hex = _array_hex(arr)
-        numbers_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
-    ok = d.isNotNull() & s.isNotNull() & numbers_ok
-    datum = F.concat(_string_hex(d), numbers_hex, _nullable_int_hex(m), varint_hex(s))
-    return F.when(ok, F.unhex(datum))
+    """Avro datum of a draw record; ``numbers`` is an ``array<int>`` column or a list of int columns."""
+    return encode_record(MESSAGE, [draw_date, numbers, multiplier, source_line_number])
 
 
 class _Malformed(Exception):
     pass
 
 
-def _varint32(buf: bytes, pos: int, end: int) -> tuple[int, int]:
-    """Read one zigzag varint of at most five bytes whose value fits in 32 bits."""
-    if pos >= end:
-        raise _Malformed
-    b = buf[pos]
-    if b < 0x80:  # one byte: by far the most common case
-        return (b >> 1) ^ -(b & 1), pos + 1
-    raw = b & 0x7F
-    shift = 7
-    pos += 1
+def _varint(buf: bytes, pos: int, end: int, bits: int = 32) -> tuple[int, int]:
+    """Read one zigzag varint whose value fits in ``bits`` bits, in no more bytes than those take."""
+    raw = shift = 0
     while True:
-        if pos >= end or shift >= 35:
+        if pos >= end or shift >= bits:
             raise _Malformed
         b = buf[pos]
         pos += 1
@@ -130,69 +159,94 @@ def _varint32(buf: bytes, pos: int, end: int) -> tuple[int, int]:
         if b < 0x80:
             break
         shift += 7
-    if raw >> 32:
+    if raw >> bits:
         raise _Malformed
     return (raw >> 1) ^ -(raw & 1), pos
 
 
-def decode_draw_bytes(buf: bytes | None):
-    """Parse one datum; ``(date, numbers, multiplier, line)`` or None when it does not decode exactly."""
-    if buf is None:
-        return None
-    end = len(buf)
-    read = _varint32
-    try:
-        length, pos = read(buf, 0, end)
-        if length < 0 or pos + length > end:
+_Read = Callable[[bytes, int, int], tuple]
+
+
+def _reader(dtype: T.DataType, nullable: bool) -> _Read:
+    """Reads one value of this type from a buffer: (buffer, position, end) to (value, next position)."""
+    if nullable:
+        present = _reader(dtype, False)
+
+        def read(buf: bytes, pos: int, end: int) -> tuple:
+            branch, pos = _varint(buf, pos, end)
+            if branch not in (0, 1):
+                raise _Malformed
+            return present(buf, pos, end) if branch == 0 else (None, pos)
+
+    elif isinstance(dtype, T.ArrayType):
+        read_item = _reader(dtype.elementType, dtype.containsNull)
+
+        def read(buf: bytes, pos: int, end: int) -> tuple:
+            items: list = []
+            while True:
+                count, pos = _varint(buf, pos, end)
+                if count == 0:
+                    return items, pos
+                if count < 0:
+                    _, pos = _varint(buf, pos, end)  # block size in bytes, not needed to read items
+                    count = -count
+                if count > end - pos:
+                    raise _Malformed
+                for _ in range(count):
+                    item, pos = read_item(buf, pos, end)
+                    items.append(item)
+
+    elif isinstance(dtype, T.StringType):
+
+        def read(buf: bytes, pos: int, end: int) -> tuple:
+            length, pos = _varint(buf, pos, end)
+            if length < 0 or pos + length > end:
+                raise _Malformed
+            return buf[pos : pos + length].decode("utf-8"), pos + length
+
+    elif isinstance(dtype, (T.IntegerType, T.LongType)):
+        bits = 32 if isinstance(dtype, T.IntegerType) else 64
+
+        def read(buf: bytes, pos: int, end: int) -> tuple:
+            return _varint(buf, pos, end, bits)
+
+    else:
+        raise TypeError(f"records can't hold {dtype.simpleString()} fields")
+    return read
+
+
+def record_parser(schema: T.StructType) -> Callable[[bytes | None], tuple | None]:
+    """A function from one datum to its field values, or to None when it does not decode exactly."""
+    readers = [_reader(f.dataType, f.nullable) for f in schema]
+
+    def parse(buf: bytes | None) -> tuple | None:
+        if buf is None:
             return None
-        draw_date = buf[pos : pos + length].decode("utf-8")
-        pos += length
-        numbers = []
-        append = numbers.append
-        while True:
-            count, pos = read(buf, pos, end)
-            if count == 0:
-                break
-            if count < 0:
-                _, pos = read(buf, pos, end)  # block size in bytes, not needed to read items
-                count = -count
-            if count > end - pos:
-                return None
-            for _ in range(count):
-                item, pos = read(buf, pos, end)
-                append(item)
-        branch, pos = read(buf, pos, end)
-        if branch == 0:
-            multiplier, pos = read(buf, pos, end)
-        elif branch == 1:
-            multiplier = None
-        else:
+        values, pos, end = [], 0, len(buf)
+        try:
+            for read in readers:
+                value, pos = read(buf, pos, end)
+                values.append(value)
+        except (_Malformed, UnicodeDecodeError):
             return None
-        line, pos = read(buf, pos, end)
-    except (_Malformed, UnicodeDecodeError):
-        return None
-    if pos != end:
-        return None
-    return draw_date, numbers, multiplier, line
-
-
-def _decode_rows(values: list) -> pa.StructArray:
-    """The scalar parser over a list of values (the exact rules for every layout)."""
-    ok, dates, numbers, multipliers, lines = [], [], [], [], []
-    for buf in values:
-        rec = decode_draw_bytes(buf)
-        ok.append(rec is not None)
-        dates.append(None if rec is None else rec[0])
-        numbers.append(None if rec is None else rec[1])
-        multipliers.append(None if rec is None else rec[2])
-        lines.append(None if rec is None else rec[3])
-    return _struct(
-        pa.array(ok, pa.bool_()),
-        pa.array(dates, pa.string()),
-        pa.array(numbers, pa.list_(pa.int32())),
-        pa.array(multipliers, pa.int32()),
-        pa.array(lines, pa.int32()),
-    )
+        return tuple(values) if pos == end else None
+
+    return parse
+
+
+decode_draw_bytes = record_parser(MESSAGE)
+
+
+def _arrow_type(dtype: T.DataType) -> pa.DataType:
+    return pa.list_(_arrow_type(dtype.elementType)) if isinstance(dtype, T.ArrayType) else _ARROW_TYPES[type(dtype)]
+
+
+def _parse_all(values: list, schema: T.StructType) -> pa.StructArray:
+    """The scalar parser over a list of datums, as the struct of ``decoded_type``."""
+    parse = record_parser(schema)
+    found = [parse(x) for x in values]
+    columns = [pa.array([None if x is None else x[i] for x in found], _arrow_type(f.dataType)) for i, f in enumerate(schema)]
+    return pa.StructArray.from_arrays([pa.array([x is not None for x in found], pa.bool_()), *columns], names=["decoded", *schema.fieldNames()])
 
 
 def _struct(ok, dates, numbers, multipliers, lines) -> pa.StructArray:
@@ -228,7 +282,7 @@ def _decode_batch(values: pa.Array) -> pa.Array:
     n = len(values)
     data_buffer = values.buffers()[2] if values.type == pa.binary() and n else None
     if data_buffer is None:
-        return _decode_rows(values.to_pylist())
+        return _parse_all(values.to_pylist(), MESSAGE)
     data = np.frombuffer(data_buffer, dtype=np.uint8)
     offsets = np.frombuffer(values.buffers()[1], dtype=np.int32)[values.offset : values.offset + n + 1].astype(np.int64)
     starts, ends = offsets[:-1], offsets[1:]
@@ -310,7 +364,7 @@ def _decode_batch(values: pa.Array) -> pa.Array:
                         pa.nulls(1, pa.int32()), pa.nulls(1, pa.int32()))
     parts = [fast, undecoded]
     if len(s_rows):
-        parts.append(_decode_rows(values.take(pa.array(s_rows, pa.int64())).to_pylist()))
+        parts.append(_parse_all(values.take(pa.array(s_rows, pa.int64())).to_pylist(), MESSAGE))
     pick = np.full(n, len(g), dtype=np.int64)
     pick[g_rows] = np.arange(len(g))
     pick[s_rows] = len(g) + 1 + np.arange(len(s_rows))
@@ -327,3 +381,18 @@ def decode_draw(value) -> Column:
     is not exactly one valid datum of the draw record.
     """
     return _decode_udf(_col(value))
+
+
+def decode_record(value, schema: T.StructType) -> Column:
+    """Struct of ``decoded`` and the record's fields, read from a datum column.
+
+    ``decoded`` is false (and the other fields NULL) when the value is NULL or
+    is not exactly one valid datum of the schema.
+    """
+    if schema == MESSAGE:
+        return decode_draw(value)
+
+    def decode(values: pa.Array) -> pa.Array:
+        return _parse_all(values.to_pylist(), schema)
+
+    return F.arrow_udf(decode, decoded_type(schema))(_col(value))

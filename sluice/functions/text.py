@@ -45,10 +45,15 @@ def field(parts, index: int) -> Column:
     return F.nullif(F.get(_col(parts), index), F.lit(""))
 
 
-def lenient_smallint(text) -> Column:
-    """Space-trimmed text as SMALLINT when it is an optional minus and ASCII digits in range, else NULL."""
+def lenient_number(text, dtype: str) -> Column:
+    """Space-trimmed text as an integer type when it is an optional minus and ASCII digits in range, else NULL."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(SIGNED_DIGITS_PATTERN), t.try_cast("smallint"))
+    return F.when(t.rlike(SIGNED_DIGITS_PATTERN), t.try_cast(dtype))
+
+
+def lenient_smallint(text) -> Column:
+    """``lenient_number`` as SMALLINT."""
+    return lenient_number(text, "smallint")
 
 
 def strict_signed_smallint(text) -> Column:

@@ -1,4 +1,4 @@
-"""Scans of landed draw lines with a declared positional three-column schema.
+"""Scans of landed lines with a declared positional schema, by default that of draw files.
 
 Input is a lines DataFrame (``file_path``, ``line_no``, ``line``, ...), one row
 per physical line, as landed files are read by ``sluice.sources.landed`` or
@@ -8,40 +8,51 @@ so the scans are narrow: no shuffle, and filters on the output reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.text import (
     field,
     fields,
     is_header_or_dateless,
+    lenient_number,
     lenient_smallint,
     parse_int_list,
     parse_smallint_pieces,
     reformat_mdy_date,
 )
-
-# The declared positional schema of a draw file: field index -> column name.
-DRAW_FIELDS = ("draw_date", "winning_numbers", "multiplier")
+from sluice.schemas import DRAW_LINE
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("line") > 0)
 
 
-def csv_scan(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per non-empty line, the first three comma-separated fields as text.
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, (T.ShortType, T.IntegerType, T.LongType)):
+        return lenient_number(text, dtype.simpleString())
+    if dtype == T.ArrayType(T.ShortType()):
+        return parse_smallint_pieces(text)
+    raise TypeError(f"a line's field can't be read as {dtype.simpleString()}")
+
+
+def csv_scan(lines: DataFrame, keep: tuple[str, ...] = (), schema: T.StructType = DRAW_LINE) -> DataFrame:
+    """One row per non-empty line, its first comma-separated fields as the columns of ``schema``.
 
-    Empty and missing fields are NULL, later fields are ignored, quotes are
-    ordinary characters and header lines are ordinary rows. ``keep`` names
-    extra input columns to carry along (the raw ``line`` for quarantine, say).
+    Empty and missing fields are NULL, and so are numbers that don't parse or
+    fit. Later fields are ignored, quotes are ordinary characters and header
+    lines are ordinary rows. ``keep`` names extra input columns to carry along
+    (the raw ``line`` for quarantine, say).
     """
     parts = fields("line")
     return _non_empty(lines).select(
         *keep,
         "file_path",
         "line_no",
-        *[field(parts, i).alias(name) for i, name in enumerate(DRAW_FIELDS)],
+        *[_typed(field(parts, i), f.dataType).alias(f.name) for i, f in enumerate(schema)],
     )
 
 

@@ -24,6 +24,9 @@ LINES = T.StructType(
     ]
 )
 
+# The fields of a draw line by position, as text.
+DRAW_LINE = T.StructType([T.StructField(c, T.StringType()) for c in ("draw_date", "winning_numbers", "multiplier")])
+
 # A record as a topic consumer reads it (the Kafka source schema).
 TOPIC_RECORD = T.StructType(
     [

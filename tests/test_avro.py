@@ -226,12 +226,13 @@ def _layouts(rng):
 def test_batch_reader_routes_every_layout_like_the_scalar_parser():
     import pyarrow as pa
 
-    from sluice.functions.avro import _decode_batch, _decode_rows
+    from sluice.functions.avro import _decode_batch, _parse_all
+    from sluice.schemas import MESSAGE
 
     rng = random.Random(41)
     values = [_layouts(rng) for _ in range(5000)] + [None, b"", b"\x00", b"\x80"]
     rng.shuffle(values)
     arr = pa.array(values, pa.binary())
-    assert _decode_batch(arr).to_pylist() == _decode_rows(values).to_pylist()
+    assert _decode_batch(arr).to_pylist() == _parse_all(values, MESSAGE).to_pylist()
     part = arr.slice(123, 2000)
-    assert _decode_batch(part).to_pylist() == _decode_rows(part.to_pylist()).to_pylist()
+    assert _decode_batch(part).to_pylist() == _parse_all(part.to_pylist(), MESSAGE).to_pylist()
