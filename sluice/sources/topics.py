@@ -34,7 +34,8 @@ from sluice.sources.landed import ANY_AGE
 RECORD_COLUMNS = TOPIC_RECORD.fieldNames()
 
 # Bit layout of a FileTopic offset: publish run, Spark task, row within the task.
-_RUN_SHIFT, _TASK_SHIFT = 43, 24
+_RUN_SHIFT, _TASK_SHIFT = 45, 26
+_MAX_RUNS = 1 << (63 - _RUN_SHIFT)
 _MAX_TASKS, _MAX_ROWS_PER_TASK = 1 << (_RUN_SHIFT - _TASK_SHIFT), 1 << _TASK_SHIFT
 
 
@@ -177,6 +178,8 @@ def publish(spark: SparkSession, messages: DataFrame, topic: Topic, ingest_id: s
     if fs.exists(spark, final):
         return False
     run_seq = _claim_run_number(spark, topic)
+    if run_seq >= _MAX_RUNS:
+        raise RuntimeError(f"topic {topic.path} holds {run_seq} runs, as many as its offsets can number; start a new one")
     staging = f"{topic.path}/_staging/{ingest_id}-{uuid.uuid4().hex}"
     _file_topic_records(messages, topic, run_seq).write.parquet(staging)
     fs.mkdirs(spark, topic.path)
