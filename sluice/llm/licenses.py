@@ -1,14 +1,18 @@
 """Licence notices in documents: a paragraph classifier whose predictions templates confirm.
 
-Logistic regression over hashed words and word pairs tells licence families
-apart. It learns from ``NOTICES`` and, for the unknown class, from a bounded
-sample of the corpus's own paragraphs. A paragraph counts as licensed only if
-its family is more likely than nearly all paragraphs of a second sample
-and if it shares enough words with one of the family's notices.
+Lines that a paragraph was wrapped into are joined first. A paragraph is then
+described by the word pairs that it shares with ``NOTICES``, so ordinary text
+around a notice doesn't hide it. Logistic regression over these pairs learns
+from the notices and, for the unknown class, from a bounded sample of the
+corpus's own paragraphs. A paragraph counts as licensed only if a family is more
+likely than in nearly all ordinary paragraphs and if most of one of the
+family's notices stands in it.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -18,17 +22,18 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 CALIBRATION_ROWS = 5000  # paragraphs that set how likely a family must be
-# Customary notices of each licence family.
+# Customary notices of each licence family, long enough that a licence's bare name is less than 0.6 of one.
 NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-        "Licensed under the Apache License, Version 2.0.",
+        "Code licensed under the Apache License, Version 2.0.",
         "Released under the Apache License 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Released under the BSD License.",
+        "Code licensed under the 3-Clause BSD License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
@@ -37,12 +42,16 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 3.0.",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ],
     "gpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "This work is licensed under the GNU General Public License, version 3.",
+        "This is licensed under the GNU General Public License.",
         "Released under the GNU GPL, version 2 or later.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Licensed under the GNU GPL.",
+        "Licensed under the GPL.",
+        "SPDX-License-Identifier: GPL-3.0",
     ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
@@ -52,75 +61,121 @@ NOTICES = {
     ],
     "mozilla": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Released under the Mozilla Public License 2.0.",
+        "Code released under the Mozilla Public License 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "reserved": [
+        "All rights reserved.",
+    ],
 }
 FAMILIES = [UNKNOWN, *sorted(NOTICES)]
 
 
-def words(text: Column) -> Column:
-    """Lower-cased runs of letters; version numbers and punctuation don't tell families apart."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
+def _notice_pairs(notice: str) -> list[str]:
+    found = re.findall(r"[^\W\d_]+", notice.lower())
+    return sorted({f"{a} {b}" for a, b in zip(found, found[1:])})
+
+
+PAIRS = {k: [_notice_pairs(x) for x in v] for k, v in NOTICES.items()}
+KNOWN_PAIRS = sorted({x for notices in PAIRS.values() for notice in notices for x in notice})
+# Pairs that only one family's notices have; "licensed under the" alone names no licence.
+OWN_PAIRS = {k: [x for x in KNOWN_PAIRS if all((k == other) == any(x in n for n in v) for other, v in PAIRS.items())] for k in PAIRS}
+
+
+def word_pairs(text: Column) -> Column:
+    """Adjacent lower-cased runs of letters; version numbers and punctuation don't tell families apart."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
+
+    def adjacent(x: Column) -> Column:
+        n = F.greatest(F.size(x) - 1, F.lit(0))
+        return F.zip_with(F.slice(x, 1, n), F.slice(x, 2, n), lambda a, b: F.concat_ws(" ", a, b))
+
+    return F.transform(F.array(found), adjacent)[0]  # one element, so the words are found once
+
+
+def _strings(values: list[str]) -> Column:
+    return F.array(*map(F.lit, values))
 
 
-def terms(found: Column) -> Column:
-    """Words and adjacent pairs."""
-    return F.concat(found, F.zip_with(found, F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
+def _line_kind(line: Column) -> Column:
+    """0 without a letter, 2 at the end of a sentence, else 1."""
+    return F.when(~line.rlike(r"\p{L}"), 0).when(line.rlike(r"[.!?][^\p{L}\p{N}]*$"), 2).otherwise(1)
 
 
 def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``paragraph`` (line number from 0) and ``words`` of each line with a word; null texts have none."""
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", words(F.col("line")).alias("words")).where(F.size("words") > 0)
+    """``doc_id``, ``first_line`` (from 0), ``lines`` and ``pairs`` (those that notices have) of each paragraph; null texts have none.
+
+    A paragraph goes on in the next line until a line ends a sentence or has no letter.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, "\n").alias("all_lines"))
+    rows = rows.select("doc_id", "all_lines", F.transform("all_lines", _line_kind).alias("kinds"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("kinds") - 1), lambda i: (i == 0) | (F.get("kinds", i) == 0) | (F.get("kinds", i - 1) != 1))
+    rows = rows.where("all_lines IS NOT NULL").select("doc_id", "all_lines", starts.alias("starts"))
+    ends = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("all_lines")))
+    cut = F.zip_with("starts", ends, lambda a, b: F.struct(a.alias("first_line"), F.slice("all_lines", a + 1, b - a).alias("lines")))
+    found = F.array_intersect(word_pairs(F.concat_ws("\n", "lines")), _strings(KNOWN_PAIRS))
+    return rows.select("doc_id", F.inline(cut)).withColumn("pairs", found)
 
 
-def train(lines: DataFrame, sample_rows: int = 2000, features: int = 1 << 14):
-    """Classifier of ``terms`` learned from the notices and at most ``sample_rows`` corpus paragraphs.
+def train(parts: DataFrame, sample_rows: int = 2000, features: int = 1 << 14):
+    """Classifier of ``pairs`` learned from the notices and at most ``sample_rows`` corpus paragraphs.
 
-    Corpus paragraphs that share most of their words with a notice are left
-    out of the unknown class.
+    Corpus paragraphs that hold half of a notice are left out of the unknown class.
     """
-    spark = lines.sparkSession
-    notices = spark.createDataFrame([(float(FAMILIES.index(k)), x) for k, v in NOTICES.items() for x in v], "label double, line string")
-    known = notices.select("label", terms(words(F.col("line"))).alias("terms"))
-    other = lines.limit(sample_rows).where(_likeness(F.col("words"), None) < 0.5).select(F.lit(0.0).alias("label"), terms(F.col("words")).alias("terms"))
-    rows = known.withColumn("weight", F.lit(20.0)).unionByName(other.withColumn("weight", F.lit(1.0)))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
+    spark = parts.sparkSession
+    notices = [(float(FAMILIES.index(k)), x, 20.0) for k, v in PAIRS.items() for x in v]
+    known = spark.createDataFrame(notices, "label double, pairs array<string>, weight double")
+    other = parts.limit(sample_rows).where(F.array_max(_likeness()) < 0.5).select(F.lit(0.0).alias("label"), "pairs", F.lit(1.0).alias("weight"))
+    hashing = HashingTF(inputCol="pairs", outputCol="features", numFeatures=features, binary=True)
     fit = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=40, family="multinomial")
-    return Pipeline(stages=[hashing, fit]).fit(rows.coalesce(1).checkpoint())
+    return Pipeline(stages=[hashing, fit]).fit(known.unionByName(other).coalesce(1).checkpoint())
 
 
-def _likeness(found: Column, family: str | None) -> Column:
-    """The largest share of common words (Jaccard) with a notice of the family, or of any."""
-    shares = []
-    for notice in (x for k, v in NOTICES.items() if family in (None, k) for x in v):
-        own = words(F.lit(notice))
-        shares.append(F.size(F.array_intersect(found, own)) / F.size(F.array_union(found, own)))
-    return F.greatest(*shares)
+def _likeness() -> Column:
+    """For each family, the largest share of a notice's pairs that the paragraph has.
 
+    The same share must hold for the pairs that name the family.
+    """
+    def share(pairs: list[str]) -> Column:
+        return F.size(F.array_intersect("pairs", _strings(pairs))) / len(pairs)
 
-def find_notices(docs: DataFrame, model=None, id_col: str = "doc_id", text_col: str = "text", alike: float = 0.6, false_share: float = 0.001) -> DataFrame:
-    """One row per paragraph with a confirmed licence notice.
+    def nearest(family: str) -> Column:
+        own = set(OWN_PAIRS[family])
+        shares = [F.least(share(x), share(sorted(own & set(x)))) for x in PAIRS[family]]
+        return F.greatest(*shares, F.lit(0.0))
+
+    names_one = F.arrays_overlap("pairs", _strings(sorted(x for own in OWN_PAIRS.values() for x in own)))
+    return F.when(names_one, F.array(*map(nearest, FAMILIES[1:]))).otherwise(F.array(*[F.lit(0.0)] * len(PAIRS)))
 
-    Columns: ``doc_id``, ``paragraph``, ``family``, ``probability`` and
-    ``likeness``, the share of words in common with the family's nearest
-    notice. The least probability that counts is the one that at most
-    ``false_share`` of ordinary paragraphs reach. Null, empty and unlicensed
-    texts give no row; repeated rows give repeated results.
+
+def _main_line(family: Column) -> Column:
+    """The line with most of the pairs that name the family; of several the first."""
+    own = F.element_at(F.create_map(*[x for k, v in OWN_PAIRS.items() for x in (F.lit(k), _strings(v))]), family)
+    sizes = F.transform("lines", lambda x: F.size(F.array_intersect(word_pairs(x), own)))
+    return (F.col("first_line") + F.array_position(sizes, F.array_max(sizes)) - 1).cast("int")
+
+
+def find_notices(docs: DataFrame, model=None, id_col: str = "doc_id", text_col: str = "text", alike: float = 0.6, false_share: float = 0.001) -> DataFrame:
+    """One row per paragraph and licence family with a confirmed notice.
+
+    Columns: ``doc_id``, ``paragraph`` (number of the line, from 0, that holds
+    most of the notice), ``family``, ``probability`` (of the family against
+    ordinary text) and ``likeness``, the share of the family's nearest notice
+    that stands in the paragraph. The least probability that counts is the one
+    that at most ``false_share`` of ordinary paragraphs reach. Null, empty and
+    unlicensed texts give no row; repeated rows give repeated results.
     """
-    lines = paragraphs(docs, id_col, text_col)
-    model = model or train(lines)
-    best = F.array_max(F.slice("chances", 2, len(FAMILIES) - 1))
+    parts = paragraphs(docs, id_col, text_col)
+    model = model or train(parts)
 
     def scored(rows: DataFrame) -> DataFrame:
-        chances = model.transform(rows.withColumn("terms", terms(F.col("words")))).withColumn("chances", vector_to_array("probability"))
-        return chances.select("doc_id", "paragraph", "words", best.alias("probability"), F.array_position("chances", best).cast("int").alias("place"))
-
-    found = scored(lines)
-    ordinary = scored(lines.limit(CALIBRATION_ROWS)).where(_likeness(F.col("words"), None) < 0.5)
-    least = ordinary.agg(F.percentile("probability", F.lit(1 - false_share))).first()[0] or 0.0
-    family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("place"))
-    likeness = F.coalesce(*(F.when(F.col("family") == k, _likeness(F.col("words"), k)) for k in sorted(NOTICES)))
-    likely = found.where(F.col("probability") > max(least, 1 / len(FAMILIES))).withColumn("family", family)
-    return likely.withColumn("likeness", likeness).where(F.col("likeness") >= alike).select("doc_id", "paragraph", "family", "probability", "likeness")
+        chances = model.transform(rows).withColumn("chances", vector_to_array("probability")).withColumn("alike", _likeness())
+        odds = F.transform(F.slice("chances", 2, len(PAIRS)), lambda x: x / (x + F.get("chances", F.lit(0))))
+        return chances.select("doc_id", "first_line", "lines", "alike", odds.alias("odds"))
+
+    ordinary = scored(parts.limit(CALIBRATION_ROWS)).where(F.array_max("alike") < 0.5)
+    least = ordinary.agg(F.percentile(F.array_max("odds"), F.lit(1 - false_share))).first()[0] or 0.0
+    each = F.arrays_zip(_strings(FAMILIES[1:]).alias("family"), F.col("odds").alias("probability"), F.col("alike").alias("likeness"))
+    likely = scored(parts).where(F.array_max("alike") >= alike).select("doc_id", "first_line", "lines", F.inline(each))
+    confirmed = likely.where((F.col("likeness") >= alike) & (F.col("probability") > max(least, 1 / len(FAMILIES))))
+    return confirmed.select("doc_id", _main_line(F.col("family")).alias("paragraph"), "family", "probability", "likeness")

@@ -253,3 +253,30 @@ def test_licence_notices(spark, nothing):
     found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(x.doc_id, x.paragraph, x.family) for x in found} == {(k, 1, v[0]) for k, v in notices.items()}
     assert licenses.find_notices(nothing).count() == 0
+
+
+def test_licence_notices_in_wrapped_and_longer_text(spark):
+    """Customary licence texts as files and pages hold them; the names are made up."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:"""
+    texts = {
+        1: ({"mit"}, f"MIT License\n\nCopyright (c) 2020 Jane Doe\n\n{mit}"), 2: ({"mit"}, mit.replace("\n", " ")), 3: ({"gpl"}, f"/*\n * A tool.\n *\n{gpl}\n */\nint x;"), 4: ({"bsd"}, bsd),
+        5: ({"mit"}, "This project is licensed under the MIT License - see the LICENSE file for details."), 6: ({"mit"}, "Copyright (c) 2020 Jane Doe. Released under the MIT License."),
+        7: ({"reserved"}, "Copyright 2021 Jane Doe. All rights reserved."), 8: ({"mit", "apache"}, "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0"),
+        9: (set(), "SPDX-License-Identifier: Zlib"), 10: (set(), "The students under the license of the city sat in the\npublic library."),
+        11: (set(), "We compared the GNU General Public License, the MIT License and the Apache License, Version 2.0."),
+    }
+    rows = [(k, v) for k, (_, v) in texts.items()] + [(i, words(25, i)) for i in range(20, 70)]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {k: {x.family for x in found if x.doc_id == k} for k, _ in rows} == {k: texts.get(k, (set(),))[0] for k, _ in rows}
