@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-CALIBRATION_ROWS = 5000  # paragraphs that set how likely a family must be
+SAMPLE_DOCS = 2000  # documents whose paragraphs the unknown class is drawn from
+ORDINARY = 0.2  # paragraphs with a smaller share of every notice are ordinary text
 # Customary notices of each licence family, long enough that a licence's bare name is less than 0.6 of one.
 NOTICES = {
     "apache": [
@@ -117,15 +118,23 @@ def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return rows.select("doc_id", F.inline(cut)).withColumn("pairs", found)
 
 
+def sample(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows, those with the smallest hashes, wherever they are stored."""
+    key = F.xxhash64(*docs.columns)
+    last = docs.select(key.alias("key")).orderBy("key").limit(rows).agg(F.max("key")).first()[0]
+    return docs.where(key <= F.lit(last))
+
+
 def train(parts: DataFrame, sample_rows: int = 2000, features: int = 1 << 14):
     """Classifier of ``pairs`` learned from the notices and at most ``sample_rows`` corpus paragraphs.
 
-    Corpus paragraphs that hold half of a notice are left out of the unknown class.
+    They are chosen by a hash. Those that hold part of a notice are left out of
+    the unknown class.
     """
     spark = parts.sparkSession
     notices = [(float(FAMILIES.index(k)), x, 20.0) for k, v in PAIRS.items() for x in v]
     known = spark.createDataFrame(notices, "label double, pairs array<string>, weight double")
-    other = parts.limit(sample_rows).where(F.array_max(_likeness()) < 0.5).select(F.lit(0.0).alias("label"), "pairs", F.lit(1.0).alias("weight"))
+    other = parts.orderBy(F.xxhash64("doc_id", "first_line")).limit(sample_rows).where(F.array_max(_likeness()) < ORDINARY).select(F.lit(0.0).alias("label"), "pairs", F.lit(1.0).alias("weight"))
     hashing = HashingTF(inputCol="pairs", outputCol="features", numFeatures=features, binary=True)
     fit = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=40, family="multinomial")
     return Pipeline(stages=[hashing, fit]).fit(known.unionByName(other).coalesce(1).checkpoint())
@@ -165,17 +174,19 @@ def find_notices(docs: DataFrame, model=None, id_col: str = "doc_id", text_col:
     that at most ``false_share`` of ordinary paragraphs reach. Null, empty and
     unlicensed texts give no row; repeated rows give repeated results.
     """
-    parts = paragraphs(docs, id_col, text_col)
-    model = model or train(parts)
-
-    def scored(rows: DataFrame) -> DataFrame:
-        chances = model.transform(rows).withColumn("chances", vector_to_array("probability")).withColumn("alike", _likeness())
-        odds = F.transform(F.slice("chances", 2, len(PAIRS)), lambda x: x / (x + F.get("chances", F.lit(0))))
-        return chances.select("doc_id", "first_line", "lines", "alike", odds.alias("odds"))
-
-    ordinary = scored(parts.limit(CALIBRATION_ROWS)).where(F.array_max("alike") < 0.5)
-    least = ordinary.agg(F.percentile(F.array_max("odds"), F.lit(1 - false_share))).first()[0] or 0.0
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    model = model or train(paragraphs(sample(texts, SAMPLE_DOCS)))
+    chances = model.transform(paragraphs(texts)).withColumn("chances", vector_to_array("probability")).withColumn("alike", _likeness())
+    odds = F.transform(F.slice("chances", 2, len(PAIRS)), lambda x: x / (x + F.get("chances", F.lit(0))))
+    rows = chances.select("doc_id", "first_line", "lines", "alike", odds.alias("odds"), F.array_max("alike").alias("most"))
+    candidate = F.col("most") >= alike
+    # One pass over the texts; of paragraphs without a notice only a number is kept.
+    seen = rows.select(
+        F.when(F.col("most") < ORDINARY, F.array_max("odds")).alias("ordinary"),
+        F.when(candidate, F.struct("doc_id", "first_line", "lines", "alike", "odds")).alias("found"),
+    ).checkpoint()
+    least = seen.agg(F.percentile_approx("ordinary", F.lit(1 - false_share), F.lit(100_000))).first()[0] or 0.0
     each = F.arrays_zip(_strings(FAMILIES[1:]).alias("family"), F.col("odds").alias("probability"), F.col("alike").alias("likeness"))
-    likely = scored(parts).where(F.array_max("alike") >= alike).select("doc_id", "first_line", "lines", F.inline(each))
+    likely = seen.where("found IS NOT NULL").select("found.*").select("doc_id", "first_line", "lines", F.inline(each))
     confirmed = likely.where((F.col("likeness") >= alike) & (F.col("probability") > max(least, 1 / len(FAMILIES))))
     return confirmed.select("doc_id", _main_line(F.col("family")).alias("paragraph"), "family", "probability", "likeness")

@@ -280,3 +280,14 @@ met:"""
     rows = [(k, v) for k, (_, v) in texts.items()] + [(i, words(25, i)) for i in range(20, 70)]
     found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {k: {x.family for x in found if x.doc_id == k} for k, _ in rows} == {k: texts.get(k, (set(),))[0] for k, _ in rows}
+
+
+def test_licence_limit_ignores_the_order_of_rows(spark):
+    """A table that opens with parts of licences finds the same notices as one that ends with them."""
+    partly = "Any person obtaining a copy of this software and associated documentation files: the MIT, identifier MIT."
+    rows = [(i, words(25, i % 90)) for i in range(6000)]
+    rows[2500:2800] = [(i, partly) for i in range(2500, 2800)]
+    rows += [(i, "All rights reserved.") for i in range(6000, 6003)]
+    for table in (rows, rows[::-1]):
+        found = licenses.find_notices(spark.createDataFrame(table, "doc_id long, text string").coalesce(1)).collect()
+        assert {(x.doc_id, x.family) for x in found} == {(i, "reserved") for i in range(6000, 6003)}
