@@ -30,11 +30,13 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 SECTIONS = frozenset("article aside body div dl figure footer form header main nav ol section table ul".split())
 FURNITURE_TAGS = frozenset("aside footer form nav".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|widget|footer|header"
-    r"|masthead|comments?|disqus|replies|respond|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|search|pagination|complementary|contentinfo)(?:$|[\s_-])",
-    re.I,
+# A whole name made of these words is furniture; any other word in it, as in "has-sidebar", says something about the page.
+_FURNITURE = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|widgets?|footer|header"
+    r"|masthead|comments?|disqus|replies|respond|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|search|pagination|complementary|contentinfo)"
 )
+_PLACE = r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|posts|entry|articles?|stories|box|bar|block|area|slot|unit|container|wrapper|section|list|items?|links?|icons?|buttons?|form|text|\d+)"
+FURNITURE_NAMES = re.compile(rf"(?<!\S)(?!(?:page|post|entry|article)[_-]+header)(?:{_PLACE}[_-]+)*{_FURNITURE}(?:[_-]+(?:{_FURNITURE}|{_PLACE}))*(?!\S)", re.I)
 
 # Blocks labelled by hand. Words and link density (percent) of the block, the
 # one before and the one after; the section that holds it (furniture, article
@@ -140,7 +142,8 @@ def blocks(html: str) -> list[tuple[str, int, float, int]]:
 
 
 def _section(tag: str, attributes: str, around: int) -> int:
-    names = " ".join("".join(x) for x in NAMES.findall(attributes)) if attributes else ""
+    # Classes of these tags tell what else is on the page.
+    names = " ".join("".join(x) for x in NAMES.findall(attributes)) if attributes and tag not in ("body", "main", "article") else ""
     if around == SECTION_CODES["furniture"] or tag in FURNITURE_TAGS or FURNITURE_NAMES.search(names):
         return SECTION_CODES["furniture"]
     if tag == "header" and around != SECTION_CODES["article"]:

@@ -291,3 +291,10 @@ def test_licence_limit_ignores_the_order_of_rows(spark):
     for table in (rows, rows[::-1]):
         found = licenses.find_notices(spark.createDataFrame(table, "doc_id long, text string").coalesce(1)).collect()
         assert {(x.doc_id, x.family) for x in found} == {(i, "reserved") for i in range(6000, 6003)}
+
+
+@pytest.mark.parametrize("wrapper", ['body class="single has-sidebar"', 'div class="no-sidebar"', 'article class="post comments-open"', 'main class="related"'])
+def test_class_names_of_wrappers_keep_the_page(wrapper):
+    text = "The river rose in the night and took the old bridge with it, as everyone in the village had long said it would one day do."
+    page = f'<{wrapper}><p>{text}</p><div class="sidebar widget-area"><p>{text}</p></div><div id="cookie-notice"><p>{text}</p></div></{wrapper.split()[0]}>'
+    assert html_blocks.main_text(page, html_blocks.trained_tree()) == text
