@@ -47,6 +47,18 @@ LABELLED_BLOCKS = """
 8 0 9 0 60 0 article 1      | 1 0 40 0 50 0 article 1     | 3 0 90 0 0 0 article 1    | 45 0 8 0 70 0 article 1     | 120 2 45 0 33 0 article 1
 300 0 9 0 12 0 article 1    | 20 40 60 0 50 0 article 1   | 6 100 80 0 70 0 article 1 | 12 0 300 0 12 0 article 1   | 2 0 2 0 2 0 article 1
 70 0 7 0 90 0 neither 1     | 35 4 60 0 80 0 neither 1    | 110 8 30 0 3 0 neither 1  | 28 0 9 0 60 10 neither 1    | 55 0 55 0 4 100 neither 1
+3 0 0 0 40 0 neither 1      | 5 0 4 100 55 0 neither 1    | 6 0 70 0 80 0 neither 1     | 8 0 45 0 60 0 neither 1     | 14 0 60 0 50 0 neither 1
+18 0 6 0 70 0 neither 1     | 22 0 90 0 12 0 neither 1    | 12 0 22 0 18 0 neither 1    | 10 0 12 0 9 0 neither 1     | 7 0 10 0 8 0 neither 1
+4 0 30 0 11 0 neither 1     | 9 0 8 0 0 0 neither 1       | 15 0 50 0 3 100 neither 1   | 16 10 40 0 35 5 neither 1   | 12 0 14 0 2 100 neither 1
+2 100 3 100 2 100 neither 0 | 3 100 2 100 1 100 neither 0 | 1 100 60 0 2 100 neither 0  | 4 100 2 100 40 0 neither 0  | 8 100 9 100 7 100 neither 0
+3 0 2 100 4 100 neither 0   | 2 0 40 0 3 100 neither 0    | 6 0 3 100 0 0 neither 0     | 30 95 28 90 33 95 neither 0 | 45 80 5 100 40 85 neither 0
+2 100 3 100 2 100 article 0 | 1 100 2 100 1 100 article 0 | 3 100 1 100 4 100 article 0 | 5 100 6 100 4 100 article 0 | 9 100 8 100 11 100 article 0
+3 0 3 100 29 0 neither 1    | 4 0 2 100 30 0 neither 1    | 9 0 2 100 25 0 neither 1    | 28 0 2 100 6 0 neither 1     | 40 0 1 100 35 0 neither 1
+2 100 1 100 50 0 neither 0  | 9 100 3 100 35 0 neither 0  | 60 3 4 100 8 0 neither 1    | 5 0 60 100 40 0 article 1   | 8 0 5 100 30 0 article 1
+6 0 40 0 0 0 article 1      | 3 0 12 0 0 0 article 1      | 4 0 30 0 2 0 article 1      | 5 0 20 0 3 100 article 1    | 1 0 30 0 0 0 article 1
+4 0 29 0 3 0 neither 1      | 3 0 4 0 29 0 neither 1      | 6 0 25 0 0 0 neither 1      | 5 0 33 0 5 0 neither 1      | 2 0 6 0 3 0 article 1
+2 0 0 0 1 0 article 1       | 7 0 2 100 4 100 article 1   | 4 0 9 100 3 0 article 1     | 8 0 3 0 2 0 article 1       | 1 0 0 0 0 0 article 1
+4 100 40 0 3 100 article 0  | 3 100 4 100 0 0 article 0   | 7 100 9 100 60 0 article 0  | 5 0 40 0 60 0 article 1     | 30 10 5 0 4 100 article 1
 7 0 3 100 4 100 neither 0   | 5 0 60 0 2 100 neither 0    | 9 60 20 0 1 100 neither 0 | 4 0 1 100 5 0 neither 0     | 11 70 6 100 6 100 neither 0
 """
 SECTION_CODES = {"furniture": 0, "neither": 1, "article": 2}
@@ -69,7 +81,7 @@ class Node:
         return node.label
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 4) -> Node:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Node:
     """Decision tree by Gini impurity; of equally good splits the first feature's lowest one."""
     label = int(labels.mean() >= 0.5)
     if depth == 0 or labels.min() == labels.max():

@@ -298,3 +298,13 @@ def test_class_names_of_wrappers_keep_the_page(wrapper):
     text = "The river rose in the night and took the old bridge with it, as everyone in the village had long said it would one day do."
     page = f'<{wrapper}><p>{text}</p><div class="sidebar widget-area"><p>{text}</p></div><div id="cookie-notice"><p>{text}</p></div></{wrapper.split()[0]}>'
     assert html_blocks.main_text(page, html_blocks.trained_tree()) == text
+
+
+def test_main_text_without_an_article_tag():
+    long = "The river rose in the night and took the old bridge with it, as everyone in the village had long said it would one day do, and nobody was hurt."
+    links = "<ul><li><a href='/a'>News</a></li><li><a href='/b'>Local sport</a></li><li><a href='/c'>About us</a></li></ul>"
+    body = f"<h1>The old bridge</h1><p>{long}</p><p>Nobody was surprised.</p><h2>What comes next</h2><p>{long}</p><ul><li>A ferry for the summer</li><li>A new bridge in two years</li></ul><p>{long}</p>"
+    want = ["The old bridge", long, "Nobody was surprised.", "What comes next", long, "A ferry for the summer", "A new bridge in two years", long]
+    tree = html_blocks.trained_tree()
+    assert html_blocks.main_text(f"<body><div>{links}</div><div>{body}</div><div>{links}</div></body>", tree).split("\n") == want
+    assert html_blocks.main_text(f"<article>{body}{links}</article>", tree).split("\n") == want
