@@ -78,7 +78,25 @@ def _labelled(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def keep_marked(docs: DataFrame, marks: DataFrame, key: Column, id_col: str, text_col: str) -> DataFrame:
+    """The documents without those that ``marks`` (``doc_id``, ``key``, ``kept``) drops; unmarked ones stay.
+
+    Rows are told apart by their id and ``key`` of their text, as ids may be
+    missing or stand for several texts. Of rows that share both, the longest stays.
+    """
+    pairs = marks.groupBy("doc_id", "key").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("NOT kept OR rows > 1").checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), key.alias("own_key"), F.length(text_col).alias("n_chars"))
+    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("key"))
+    rest = rows.join(pairs, same, "left_anti").select("row.*")
+    repeated = pairs.where("kept")
+    if repeated.isEmpty():
+        return rest
+    one = rows.join(repeated, same, "left_semi").groupBy("own_id", "own_key").agg(F.max_by("row", F.coalesce("n_chars", F.lit(0))).alias("row"))
+    return rest.unionByName(one.select("row.*"))
+
+
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = duplicate_groups(docs, id_col, text_col).where(~F.col("kept") & F.col("doc_id").isNotNull())
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    """One document of each group of equal texts, with all its columns; also of rows that share an id or have none."""
+    copies = duplicate_groups(docs, id_col, text_col).where("group_size > 1")
+    marks = copies.select("doc_id", F.col("text_sha256").alias("key"), "kept")
+    return keep_marked(docs, marks, F.sha2(without_white_space(F.col(text_col)), 256), id_col, text_col)

@@ -15,12 +15,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluice.llm.batches import raw_texts, sliced
 from sluice.llm.components import connected_components
+from sluice.llm.exact_dedup import hash_128, keep_marked
 
 HASH_SEED = 42
 CROWD = 4096  # buckets with more distinct fingerprints are split over tasks
@@ -43,16 +44,20 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(hashes)).tobytes(), "big")
 
 
+def _text_key(text_col: str) -> Column:
+    return hash_128(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long; a null or wordless text has fingerprint 0."""
+    """``doc_id``, ``key`` (hash of the text) and ``bits``, the fingerprint as a signed long; a null or wordless text has fingerprint 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             found = np.array([fingerprint(x, shingle_words) for x in raw_texts(batch)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(found.view(np.int64))], ["doc_id", "key", "bits"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, bits long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), _text_key(text_col).alias("key"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "doc_id long, key binary, bits long")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -141,6 +146,18 @@ def close_links(bits: DataFrame, radius: int, crowd: int = CROWD) -> DataFrame:
     return found.where("b IS NOT NULL").unionByName(linked(pairs, None)).select("a", "b")
 
 
+def _components(docs: DataFrame, shingle_words: int, radius: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``key`` and ``bits`` of each document, with ``first`` (the one that stays) and ``rows`` of its component."""
+    marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
+    # A null id comes after all others; the key decides between texts that share an id.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
+    distinct = marked.groupBy("bits").agg(first.alias("first"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    roots = connected_components(close_links(distinct.select("bits"), radius)).withColumnRenamed("node", "bits")
+    named = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    names = named.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
+    return marked.join(named.select("bits", "root").join(names, "root"), "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -150,18 +167,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int, radius: int, id_col: st
     links; a component of such rows alone has a null name. Repeated rows give
     repeated results, an empty table an empty one.
     """
-    marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(close_links(distinct.select("bits"), radius)).withColumnRenamed("node", "bits")
-    named = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(named.join(names, "root").select("bits", "component_id"), "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    return _components(docs, shingle_words, radius, id_col, text_col).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with only the smallest id of each component of near duplicates."""
-    found = near_duplicates(docs, shingle_words, radius, id_col, text_col)
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """The documents, with only the smallest id of each component of near duplicates; also of rows that share an id or have none."""
+    copies = _components(docs, shingle_words, radius, id_col, text_col).where("rows > 1")
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.key"))
+    return keep_marked(docs, copies.select("doc_id", "key", kept.alias("kept")), _text_key(text_col), id_col, text_col)

@@ -308,3 +308,14 @@ def test_main_text_without_an_article_tag():
     tree = html_blocks.trained_tree()
     assert html_blocks.main_text(f"<body><div>{links}</div><div>{body}</div><div>{links}</div></body>", tree).split("\n") == want
     assert html_blocks.main_text(f"<article>{body}{links}</article>", tree).split("\n") == want
+
+
+def test_copies_go_whatever_their_ids(spark):
+    """A load stored twice, copies without an id, and two texts under one id."""
+    a, b, c, d = words(40), words(40, 200), words(40, 400), words(40, 600)
+    rows = [(1, a), (1, a), (2, b), (3, c), (3, b), (None, d), (None, d), (None, a), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = [(1, a), (2, b), (3, c), (5, None), (None, d)]
+    order = lambda x: (x[0] is None, x[0] or 0)
+    for kept in (exact_dedup.drop_duplicates(docs), simhash.keep_one_of_each(docs, 4, 4)):
+        assert sorted(map(tuple, kept.collect()), key=order) == want
