@@ -41,8 +41,9 @@ class WordEncoder:
 
     A byte-level split starts a new chunk at every single blank, unless other
     white space stands on both sides of it. So texts whose words are set apart
-    by single blanks can be encoded word by word. Others, and every text under
-    a tokenizer with another split, go to the library whole.
+    by single blanks can be encoded word by word. Others, those with a special
+    token's string, and every text under a tokenizer with another split go to
+    the library whole.
 
     In the table a word stands for itself behind a blank; with a leading blank
     it is the start of a text, or a whole one.
@@ -50,8 +51,9 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str, end_id: int):
         self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.encode_special_tokens = True  # their strings in a text are ordinary text
         settings = json.loads(tokenizer_json)
+        special = [re.escape(x["content"]) for x in settings.get("added_tokens", [])]
+        self.special = re.compile("|".join(special) or r"(?!)")
         split = settings.get("pre_tokenizer") or {}
         self.by_word = (
             split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
@@ -77,7 +79,8 @@ class WordEncoder:
         words: list[str | None] = []
         ends = [0]
         for text in texts:
-            split = text.split(" ") if self.by_word and not BLANK_INSIDE_SPACE.search(text) else [""]
+            by_word = self.by_word and not BLANK_INSIDE_SPACE.search(text) and not self.special.search(text)
+            split = text.split(" ") if by_word else [""]
             if "" not in split:
                 words.append(" " + split[0])
                 words += split[1:]

@@ -166,21 +166,21 @@ def test_range_coder_returns_what_it_got(ids):
 def test_words_encoded_together_equal_whole_texts():
     """Made-up texts full of white space, special tokens and signs that could shift a word's border."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        encoder = token_files.WordEncoder(file.read(), 2)
+        tokenizer = file.read()
+    encoder, library = token_files.WordEncoder(tokenizer, 2), Tokenizer.from_str(tokenizer)
     parts = ["a", "the", "'s", "12", "!", "é", "漢", "🙂", "Ġ", "\0", "<|endoftext|>", "\n", "\t", "\r\n", "\x1c", "\u00a0", "  ", *[" "] * 8]
     draw = random.Random(5)
     for _ in range(30):
         texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(100)]
         ids, ends = encoder.ids(texts)
         for text, start, end in zip(texts, ends, ends[1:]):
-            assert ids[start:end].tolist() == [*encoder.library.encode(text, add_special_tokens=False).ids, 2], text
+            assert ids[start:end].tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
 
 
 def test_token_files_equal_the_library_and_notice_damage(spark, docs, texts, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     library, path = Tokenizer.from_str(tokenizer), str(scratch / "ids")
-    library.encode_special_tokens = True
     token_files.write(docs, path, tokenizer, 2, files=3)
     found = {x.doc_id: x for x in token_files.read(spark, path).collect()}
     sums = {x.doc_id: x.ids_crc32 for x in token_files.checksums(token_files.read(spark, path)).collect()}
