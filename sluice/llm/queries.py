@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, exact_dedup, html_blocks, licenses, phrases, pieces, ppm, simhash, token_files, toxicity
+from sluice.llm import (
+    decontaminate, exact_dedup, filter_audit, html_blocks, licenses, phrases, pieces, ppm, quality_rules, simhash, token_files,
+    toxicity, vector_codes,
+)
 from sluice.session import new_run_dir
 
 SHINGLE_WORDS = 4
@@ -106,3 +110,31 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer_file_path: str |
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     token_files.write(table(spark, folder, "documents"), path, tokenizer, end_id, files)
     return token_files.checksums(token_files.read(spark, path))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove, share and lose in every order, for each language."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"), new_run_dir(spark, "filter-audit"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, and whether its label was held out from training."""
+    path = new_run_dir(spark, "text-statistics")
+    quality_rules.measure(table(spark, folder, "documents")).write.parquet(path)  # texts are read once, for training and scoring
+    measured, held_out = spark.read.parquet(path), id_bucket(4) == 2
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
+    score = quality_rules.train(measured.join(labels, "doc_id")).score()
+    return measured.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    path = new_run_dir(spark, "vector-codes")
+    found, codebooks = vector_codes.encode(table(spark, folder, "embeddings").withColumnRenamed("embedding", "vector"), path)
+    found.write.parquet(f"{path}/codes")
+    codes = spark.read.parquet(f"{path}/codes")
+    sums = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(sums, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
