@@ -1,9 +1,9 @@
 """How document filters interact: what each removes in every order they can run in.
 
-Word counts come from a sparse document-term matrix. Tasks encode their
-documents with a word list of their own, Spark merges those lists into one
-dictionary, and the shards are then rewritten with its word numbers: compressed
-rows (CSR) whose sums are word counts and whose entries are distinct words.
+Word counts come from a sparse document-term matrix. Tasks write their documents
+as shards of compressed rows (CSR) with short word codes, and a dictionary gives
+every code of a shard the number of its word in the whole matrix, so the counts
+themselves never move. Row sums are word counts, and entries are distinct words.
 Copies are told apart by a digest of the text. Everything after that works on
 counts of documents by the filters they fail, a few rows for each part.
 """
@@ -19,7 +19,7 @@ from math import factorial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import raw_texts, sliced
@@ -31,7 +31,8 @@ CONTINUATION = bytes(range(0x80, 0xC0))  # UTF-8 bytes that don't start a charac
 
 ORDERS = ["".join(x) for x in permutations("ABCDE")]
 DOC = "struct<doc_id: long, part: string, text_hash: binary, fails: int>"
-SHARD = f"shard long, docs array<{DOC}>, starts array<int>"
+SHARD = f"shard long, docs array<{DOC}>, starts binary, codes binary, counts binary, words array<binary>"
+PACKED = np.dtype("<i4")  # how starts, codes and counts are stored
 
 
 @dataclass(frozen=True)
@@ -69,13 +70,14 @@ def _local_shard(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.searchsorted(keys, np.arange(len(texts) + 1) * width), keys % width, counts, list(numbers)
 
 
-def term_matrix(docs: DataFrame, folder: str, limits: Limits = Limits(), part_col: str = "lang") -> DataFrame:
-    """Write the documents' dictionary and CSR shards under ``folder``; the shards.
+def term_matrix(docs: DataFrame, folder: str, limits: Limits = Limits(), part_col: str = "lang") -> tuple[DataFrame, DataFrame]:
+    """Write the documents' matrix under ``folder``; its shards and its dictionary.
 
     ``docs`` has ``doc_id``, ``text`` and ``part_col``; other columns are left
-    out. A null text has no words. ``words`` of the dictionary are unique, and
-    so are their numbers; a shard's ``columns`` and ``counts`` between two
-    ``starts`` belong to one entry of its ``docs``.
+    out. A null text has no words. The ``codes`` and ``counts`` between two
+    ``starts`` of a shard belong to one entry of its ``docs``. The dictionary has
+    a row for every ``shard`` and ``code``: its ``word``, and the ``column`` that
+    this word, and no other, has in all shards.
     """
     spark = docs.sparkSession
 
@@ -83,44 +85,39 @@ def term_matrix(docs: DataFrame, folder: str, limits: Limits = Limits(), part_co
         shard = TaskContext.get().partitionId() << 32
         for batch in sliced(batches, slice_bytes=SHARD_BYTES):
             texts = raw_texts(batch)
-            starts, codes, counts, words = _local_shard(texts)
+            *packed, words = _local_shard(texts)
             facts = {
                 "doc_id": batch.column("doc_id"), "part": batch.column("part"), "text_hash": pa.array([sha256(x).digest() for x in texts]),
                 "fails": pa.array([_text_fails(x, limits) for x in texts], pa.int32()),
             }
-            columns = {
-                "docs": pa.StructArray.from_arrays([*facts.values()], [*facts]), "starts": pa.array(starts.astype(np.int32)),
-                "codes": pa.array(codes.astype(np.int32)), "counts": pa.array(counts.astype(np.int32)), "words": pa.array(words, pa.binary()),
-            }
-            lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in columns.values()]
-            yield pa.RecordBatch.from_arrays([pa.array([shard]), *lists], ["shard", *columns])
+            rows = pa.StructArray.from_arrays([*facts.values()], [*facts])
+            docs_list, words_list = (pa.ListArray.from_arrays([0, len(x)], x) for x in (rows, pa.array(words, pa.binary())))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([shard]), docs_list, *(pa.array([x.astype(PACKED).tobytes()]) for x in packed), words_list],
+                ["shard", "docs", "starts", "codes", "counts", "words"],
+            )
             shard += 1
 
     part = F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), part, "text")
-    rows.mapInArrow(encode, f"{SHARD}, codes array<int>, counts array<int>, words array<binary>").write.option("compression", "zstd").parquet(f"{folder}/local")
-    local = spark.read.parquet(f"{folder}/local")
-
-    words = local.select("shard", F.posexplode("words").alias("code", "word"))
-    words.select("word").distinct().select("word", F.monotonically_increasing_id().alias("column")).write.parquet(f"{folder}/dictionary")
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
-    numbered = words.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "column")))["column"].alias("columns"))
-    matrix = local.join(numbered, "shard", "left").select(
-        "shard", "docs", "starts", F.transform("codes", lambda code: F.get("columns", code)).alias("columns"), "counts"
-    )
-    matrix.write.option("compression", "zstd").parquet(f"{folder}/matrix")
-    return spark.read.parquet(f"{folder}/matrix")
+    rows.mapInArrow(encode, SHARD).write.option("compression", "zstd").parquet(f"{folder}/shards")
+    shards = spark.read.parquet(f"{folder}/shards")
+    # A shard lists a word once, so even the commonest word has few of these rows.
+    listed = shards.select("shard", F.posexplode("words").alias("code", "word")).withColumn("column", F.monotonically_increasing_id())
+    numbered = listed.withColumn("column", F.min("column").over(Window.partitionBy("word")))
+    numbered.write.parquet(f"{folder}/dictionary")
+    return shards.drop("words"), spark.read.parquet(f"{folder}/dictionary")
 
 
-def _with_word_filters(matrix: DataFrame, limits: Limits) -> DataFrame:
+def _with_word_filters(shards: DataFrame, limits: Limits) -> DataFrame:
     """One row per document: its facts, with the filters on word counts decided from the matrix."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 docs = batch.column("docs")[i].values
-                starts = batch.column("starts")[i].values.to_numpy()
-                totals = np.append(0, np.cumsum(batch.column("counts")[i].values.to_numpy(), dtype=np.int64))
+                starts, counts = (np.frombuffer(batch.column(c)[i].as_buffer(), PACKED) for c in ("starts", "counts"))
+                totals = np.append(0, np.cumsum(counts, dtype=np.int64))
                 words, distinct = np.diff(totals[starts]), np.diff(starts).astype(np.int64)
                 fails = docs.field("fails").to_numpy() + (words < limits.words) + 2 * (100 * distinct < limits.distinct_percent * words)
                 yield pa.RecordBatch.from_arrays(
@@ -128,7 +125,7 @@ def _with_word_filters(matrix: DataFrame, limits: Limits) -> DataFrame:
                     ["doc_id", "part", "text_hash", "fails"],
                 )
 
-    return matrix.select("docs", "starts", "counts").mapInArrow(decide, "doc_id long, part string, text_hash binary, fails int")
+    return shards.select("docs", "starts", "counts").mapInArrow(decide, "doc_id long, part string, text_hash binary, fails int")
 
 
 def _report(table: pa.Table) -> pa.Table:
@@ -165,7 +162,8 @@ def audit(docs: DataFrame, labels: DataFrame, folder: str, limits: Limits = Limi
     """
     spark, by = docs.sparkSession, ["part", "quality", "toxic", "fails"]
     known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    facts = _with_word_filters(term_matrix(docs, folder, limits, part_col), limits)
+    shards, _ = term_matrix(docs, folder, limits, part_col)
+    facts = _with_word_filters(shards, limits)
     facts.join(known, "doc_id", "left").write.parquet(f"{folder}/documents")
     facts = spark.read.parquet(f"{folder}/documents")
     firsts = facts.groupBy("text_hash").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *by)).alias("first"))
