@@ -1,7 +1,7 @@
 """Avro binary encoding of flat records, as bare datums with no header or schema id.
 
 ``encode_record`` and ``decode_record`` take the record's schema as a
-``StructType`` of strings, ints, longs and arrays of them, in wire order. A
+``StructType`` of strings, ints, longs, floats, doubles and arrays of them, in wire order. A
 nullable field is the union [type, null]: branch 0 is the value, branch 1 null.
 ``encode_draw`` and ``decode_draw`` are the same for the draw message.
 
@@ -20,17 +20,20 @@ schemas go through the small scalar parser, which states the rules.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.schemas import MESSAGE
 
-_ARROW_TYPES = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64()}
+_ARROW_TYPES = {T.StringType: pa.string(), T.IntegerType: pa.int32(), T.LongType: pa.int64(), T.FloatType: pa.float32(), T.DoubleType: pa.float64()}
+_IEEE = {T.FloatType: struct.Struct("<f"), T.DoubleType: struct.Struct("<d")}
 
 
 def decoded_type(schema: T.StructType) -> T.StructType:
@@ -87,6 +90,18 @@ def long_varint_hex(n) -> Column:
     return F.concat(*groups)
 
 
+def _ieee_bytes(values: pa.Array) -> pa.Array:
+    """The little-endian bytes of each float or double; null stays null."""
+    size = values.type.bit_width // 8
+    raw = values.fill_null(0).to_numpy(zero_copy_only=False).astype(f"<f{size}").tobytes()
+    found = pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(values), [None, pa.py_buffer(raw)])
+    return pc.if_else(values.is_valid(), found.cast(pa.binary()), pa.scalar(None, pa.binary()))
+
+
+# No native function gives the bits of a float, so these are written by an Arrow function.
+_ieee_udf = F.arrow_udf(_ieee_bytes, T.BinaryType())
+
+
 def _value_hex(value: Column | Sequence[Column], dtype: T.DataType, nullable: bool) -> Column:
     """Hex text of one value; a list of columns is an array with that many items."""
     if nullable:
@@ -106,6 +121,8 @@ def _value_hex(value: Column | Sequence[Column], dtype: T.DataType, nullable: bo
         return varint_hex(value)
     if isinstance(dtype, T.LongType):
         return long_varint_hex(value)
+    if type(dtype) in _IEEE:
+        return F.hex(_ieee_udf(value))
     raise TypeError(f"records can't hold {dtype.simpleString()} fields")
 
 
@@ -125,7 +142,8 @@ def encode_record(schema: T.StructType, values: Sequence | None = None) -> Colum
     """Avro datum of a record; NULL when a field the schema forbids to be null is null.
 
     ``values`` are the fields' columns in order, by default those of the same
-    names. An array field may also be a list of item columns.
+    names. An array field may also be a list of item columns; floats and doubles
+    inside an ``array`` column aren't supported.
     """
     columns = [[_col(x) for x in v] if isinstance(v, (list, tuple)) else _col(v) for v in values or schema.fieldNames()]
     ok = F.lit(True)
@@ -210,6 +228,14 @@ def _reader(dtype: T.DataType, nullable: bool) -> _Read:
         def read(buf: bytes, pos: int, end: int) -> tuple:
             return _varint(buf, pos, end, bits)
 
+    elif type(dtype) in _IEEE:
+        form = _IEEE[type(dtype)]
+
+        def read(buf: bytes, pos: int, end: int) -> tuple:
+            if pos + form.size > end:
+                raise _Malformed
+            return form.unpack_from(buf, pos)[0], pos + form.size
+
     else:
         raise TypeError(f"records can't hold {dtype.simpleString()} fields")
     return read

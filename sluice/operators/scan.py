@@ -8,6 +8,8 @@ so the scans are narrow: no shuffle, and filters on the output reach the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,20 +36,22 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
         return text
     if isinstance(dtype, (T.ShortType, T.IntegerType, T.LongType)):
         return lenient_number(text, dtype.simpleString())
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.trim(text).try_cast(dtype)
     if dtype == T.ArrayType(T.ShortType()):
         return parse_smallint_pieces(text)
     raise TypeError(f"a line's field can't be read as {dtype.simpleString()}")
 
 
-def csv_scan(lines: DataFrame, keep: tuple[str, ...] = (), schema: T.StructType = DRAW_LINE) -> DataFrame:
-    """One row per non-empty line, its first comma-separated fields as the columns of ``schema``.
+def csv_scan(lines: DataFrame, keep: tuple[str, ...] = (), schema: T.StructType = DRAW_LINE, sep: str = ",") -> DataFrame:
+    """One row per non-empty line, its first ``sep``-separated fields as the columns of ``schema``.
 
     Empty and missing fields are NULL, and so are numbers that don't parse or
     fit. Later fields are ignored, quotes are ordinary characters and header
     lines are ordinary rows. ``keep`` names extra input columns to carry along
     (the raw ``line`` for quarantine, say).
     """
-    parts = fields("line")
+    parts = fields("line", re.escape(sep))
     return _non_empty(lines).select(
         *keep,
         "file_path",

@@ -9,8 +9,8 @@
 * ``load_lines`` - the same validation and numbering straight into the flat
   table in one batch, with no topic in between.
 
-Tables live in one namespace described by ``DrawTables``; a ``load_id``
-partition makes every load retry-safe (see ``sluice.sources.tables``).
+Tables live in one namespace described by ``DrawTables``; every load has an id
+and is retry-safe (see ``sluice.sources.tables``).
 """
 
 from __future__ import annotations
@@ -79,7 +79,11 @@ class InvalidDrawRow(RuntimeError):
 
 @dataclass(frozen=True)
 class DrawTables:
-    """Catalog names (and optionally storage folder) of the tables the draw jobs write."""
+    """Catalog names (and optionally storage folder) of the tables the draw jobs write.
+
+    With ``load_partitions`` new tables get a partition for each load, which
+    object stores need for safe retries of plain files.
+    """
 
     namespace: str
     location: str | None = None
@@ -91,6 +95,7 @@ class DrawTables:
     raw: str = "lottery_raw_records"
     row_quarantine: str = "lottery_row_quarantine"
     using: str = "parquet"
+    load_partitions: bool = False
 
     def name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
@@ -116,7 +121,7 @@ def create_draw_tables(spark: SparkSession, tables: DrawTables) -> None:
         (tables.row_quarantine, ROW_QUARANTINE),
     ):
         create_table_if_absent(
-            spark, tables.name(table), schema, using=tables.using, location=tables.path(table)
+            spark, tables.name(table), schema, using=tables.using, location=tables.path(table), with_load_id=tables.load_partitions
         )
 
 

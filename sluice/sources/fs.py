@@ -77,3 +77,15 @@ def parent_and_name(path: str) -> tuple[str, str]:
     stripped = path.rstrip("/")
     cut = stripped.rfind("/")
     return stripped[:cut], stripped[cut + 1 :]
+
+
+def files_below(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Sizes of all files below a folder by their path within it; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return {}
+    found, below, root = {}, fs.listFiles(p, True), fs.getFileStatus(p).getPath().toString().rstrip("/") + "/"
+    while below.hasNext():
+        status = below.next()
+        found[status.getPath().toString().removeprefix(root)] = status.getLen()
+    return found

@@ -1,21 +1,16 @@
 """Catalog tables: create if absent, idempotent loads, scans, listing and dropping.
 
-Every load into a table written by this library lands in its own partition of
-a ``load_id`` column. A load is written with ``INSERT OVERWRITE ... PARTITION
-(load_id = ...)``, so retrying a load under the same id replaces exactly its
-own rows, and a new id appends. That is what makes batch appends and
-micro-batch commits retry-safe on plain Parquet tables. Readers see only the
-declared columns (``scan``); the ``load_id`` says which load wrote a row.
-
-A table made elsewhere, without that column, takes loads too: the load's files
-are staged under ``_loads`` in the table's folder and then moved into the table
-under names that start with the load id. Staging is settled by one rename, so a
-retry only moves what an earlier attempt left behind. This needs an unpartitioned
-table of plain files; readers may see a part of a load while its files move, and
-one load id must not be written by two jobs at once.
-
-With a table format that has its own transactions (Iceberg, Delta), pass its
-name as ``using`` and the statements for tables with a ``load_id`` apply.
+A load has an id, and a retry under the same id adds nothing twice, which makes
+batch appends and micro-batch commits retry-safe:
+
+* into a table of plain files, made here or elsewhere, its files are moved in whole
+  under names that start with the id (see ``sluice.sources.table_files``);
+* into an Iceberg table, the id is written into the snapshot that adds the rows;
+* into a table with a ``load_id`` partition column, the load is written with ``INSERT
+  OVERWRITE ... PARTITION (load_id = ...)`` and replaces its own rows only. This also
+  works on object stores, but costs a catalog partition for each load.
+
+Readers see only the declared columns (``scan``).
 """
 
 from __future__ import annotations
@@ -28,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.schemas import ddl
-from sluice.sources import fs
+from sluice.sources import table_files
 
 LOAD_COLUMN = "load_id"
-FILE_FORMATS = ("parquet", "orc", "json", "csv")
+FILE_FORMATS = table_files.COLUMNAR + table_files.TEXT
+SNAPSHOT_LOAD = "sluice-load"  # summary key of an Iceberg snapshot
 _SAFE_LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 _SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*){0,2}$")
 
@@ -48,13 +44,9 @@ def _check_load_id(load_id: str) -> str:
     return load_id
 
 
-def _quote_path(path: str) -> str:
-    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace unless it exists."""
-    where = f" LOCATION {_quote_path(location)}" if location else ""
+    where = f" LOCATION {table_files.quoted(location)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_check_name(namespace)}{where}")
 
 
@@ -79,7 +71,7 @@ def create_table_if_absent(
         cols += f", `{LOAD_COLUMN}` STRING"
         parts.append(LOAD_COLUMN)
     part_sql = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
-    loc_sql = f" LOCATION {_quote_path(location)}" if location else ""
+    loc_sql = f" LOCATION {table_files.quoted(location)}" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_check_name(name)} ({cols}) USING {using}{part_sql}{loc_sql}"
     )
@@ -91,59 +83,40 @@ def data_columns(spark: SparkSession, name: str) -> list[str]:
 
 
 def load(df: DataFrame, name: str, load_id: str, view_name: str | None = None) -> None:
-    """Write ``df`` as load ``load_id`` of table ``name``, replacing an earlier attempt of the same load.
+    """Add ``df`` to table ``name`` as load ``load_id``; a retry of the same load adds nothing twice.
 
-    Columns of ``df`` are matched to the table by position in the table's
-    declared order, through a named temporary view (``INSERT ... SELECT * FROM
-    view``), as a SQL user would append. A table without a ``load_id`` column
-    keeps the rows of the first attempt that was staged whole.
+    Columns are matched by name (by position where the table has a ``load_id``
+    partition). A table that can't take the rows unchanged raises
+    ``UnsuitableTable`` before anything is written to it. The rows go through a
+    temporary view, named ``view_name`` if given, as a SQL user would append them.
     """
     spark = df.sparkSession
+    _check_load_id(load_id)
+    if LOAD_COLUMN not in spark.table(_check_name(name)).columns:
+        if _provider(spark, name) == "iceberg":
+            _append_snapshot(df, name, load_id)
+        else:
+            table_files.append_files(df, name, load_id, view_name)
+        return
     view = view_name or f"sluice_load_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     try:
-        if LOAD_COLUMN not in spark.table(_check_name(name)).columns:
-            _load_files(spark.table(view), name, _check_load_id(load_id))
-            return
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {_check_name(name)} "
-            f"PARTITION (`{LOAD_COLUMN}` = '{_check_load_id(load_id)}') SELECT * FROM {view}"
-        )
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{LOAD_COLUMN}` = '{load_id}') SELECT * FROM {view}")
     finally:
         if view_name is None:
             spark.catalog.dropTempView(view)
 
 
-def _plain_files(spark: SparkSession, name: str) -> tuple[str, str]:
-    """Folder and file format of an unpartitioned table of plain files."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_check_name(name)}").collect()
-    facts = {r.col_name: r.data_type for r in described}
-    if "# Partition Information" in facts or facts.get("Provider", "").lower() not in FILE_FORMATS:
-        raise ValueError(f"{name} has no {LOAD_COLUMN} column and isn't an unpartitioned table of plain files")
-    return facts["Location"].rstrip("/"), facts["Provider"].lower()
-
-
-def _file_prefix(load_id: str) -> str:
-    return f"load-{load_id}~"
+def _provider(spark: SparkSession, name: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first()
+    return described.data_type.lower() if described else ""
 
 
-def _load_files(rows: DataFrame, name: str, load_id: str) -> None:
-    spark = rows.sparkSession
-    folder, file_format = _plain_files(spark, name)
-    staged = f"{folder}/_loads/{load_id}"
-    if not fs.exists(spark, staged):
-        fields = spark.table(name).schema.fields
-        if len(fields) != len(rows.columns):
-            raise ValueError(f"{name} has {len(fields)} columns, the load has {len(rows.columns)}")
-        attempt = f"{folder}/_loads/_attempts/{load_id}-{uuid.uuid4().hex}"
-        typed = rows.toDF(*(f.name for f in fields)).select(*(F.col(f"`{f.name}`").cast(f.dataType) for f in fields))
-        typed.write.format(file_format).save(attempt)
-        if not fs.rename(spark, attempt, staged):
-            raise RuntimeError(f"could not settle load {load_id!r} of {name}")
-    for part in fs.glob_names(spark, f"{staged}/part-*"):
-        if not fs.rename(spark, f"{staged}/{part}", f"{folder}/{_file_prefix(load_id)}{part}"):
-            raise RuntimeError(f"could not move {part} of load {load_id!r} into {name}")
-    spark.catalog.refreshTable(name)
+def _append_snapshot(df: DataFrame, name: str, load_id: str) -> None:
+    """Append through Iceberg's own writer, unless a snapshot of the table carries this load already."""
+    snapshots = df.sparkSession.table(f"{name}.snapshots")
+    if snapshots.where(F.col("summary")[SNAPSHOT_LOAD] == load_id).isEmpty():
+        df.writeTo(name).option(f"snapshot-property.{SNAPSHOT_LOAD}", load_id).append()
 
 
 def _fresh(spark: SparkSession, name: str) -> DataFrame:
@@ -164,7 +137,7 @@ def rows_of_loads(spark: SparkSession, name: str, load_ids: list[str]) -> DataFr
     if LOAD_COLUMN in table.columns:
         wanted = F.col(LOAD_COLUMN).isin(ids)
     else:
-        wanted = F.substring_index("_metadata.file_name", "~", 1).isin([_file_prefix(i)[:-1] for i in ids])
+        wanted = F.substring_index("_metadata.file_name", "~", 1).isin([table_files.file_prefix(i)[:-1] for i in ids])
     return table.where(wanted).select(*data_columns(spark, name))
 
 
