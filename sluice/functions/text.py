@@ -69,6 +69,21 @@ def reformat_mdy_date(text) -> Column:
     return F.when(t.rlike(MDY_DATE_PATTERN), F.date_format(parsed, "yyyy-MM-dd"))
 
 
+# A date written yyyy-MM-dd, and nothing else.
+ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def draw_day(text) -> Column:
+    """The text that names a draw: a real M/D/YYYY date as ``yyyy-MM-dd``, any other text as it is."""
+    return F.coalesce(reformat_mdy_date(text), _col(text))
+
+
+def real_date(text) -> Column:
+    """The DATE that a text written ``yyyy-MM-dd`` or M/D/YYYY stands for; NULL if there is no such day."""
+    day = draw_day(text)
+    return F.when(day.rlike(ISO_DATE_PATTERN), F.try_to_date(day, "yyyy-MM-dd"))
+
+
 def strip_whitespace(text) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces included (no regex)."""
     return F.trim(_col(text), F.lit(WHITESPACE_CHARS))

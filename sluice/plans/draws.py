@@ -37,11 +37,12 @@ from sluice.operators.records import (
     message_value,
     numbers_of,
 )
-from sluice.functions.text import parse_int_list
+from sluice.functions.text import draw_day, parse_int_list
 from sluice.schemas import FLAT_COLUMNS, FLAT_TABLE, NUMBER_COLUMNS, TOPIC_RECORD
-from sluice.sources.tables import create_table_if_absent, ensure_namespace, load, rows_of_loads
+from sluice.sources.tables import create_table_if_absent, ensure_namespace, load, rows_of_loads, scan
+from sluice.sources.table_files import replace_rows
 from sluice.functions.avro import encode_draw
-from sluice.sources.topics import KafkaTopic, Topic, is_published, keyed_by, keyless, publish
+from sluice.sources.topics import KafkaTopic, Topic, is_published, keyed_by, keyless, message_headers, publish
 from sluice.streaming import ingest
 
 LINE_QUARANTINE = T.StructType(
@@ -153,6 +154,14 @@ def _message_rows(valid: DataFrame, chunk_rows: int) -> DataFrame:
     return numbers_of(numbered, overflow="raise")
 
 
+def line_messages(valid: DataFrame, ingest_id: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Messages of valid lines, with run, file and line in their headers, so that readers can drop repeats."""
+    return _message_rows(valid, chunk_rows).select(
+        F.lit(None).cast("binary").alias("key"), message_value().alias("value"),
+        message_headers(ingest_id, "file_path", "line_no").alias("headers"),
+    )
+
+
 def csv_to_topic(
     spark: SparkSession,
     lines: DataFrame,
@@ -165,8 +174,8 @@ def csv_to_topic(
 ) -> PublishRun:
     """Publish one keyless Avro message per valid data row of the landed lines.
 
-    Retrying under the same ``ingest_id`` adds no messages; a new id publishes
-    everything again. With ``strict`` any invalid data row fails the run
+    Retrying under the same ``ingest_id`` adds no messages (on Kafka it does, and
+    readers drop them with ``read_once``); a new id publishes everything again. With ``strict`` any invalid data row fails the run
     (``InvalidDrawRow``) before anything becomes visible on the topic.
     """
     if is_published(spark, topic, ingest_id):
@@ -193,7 +202,10 @@ def csv_to_topic(
         load(rejected, tables.name(tables.line_quarantine), f"lines-{ingest_id}")
         counts = dict(obs.get)
         valid = outcomes.where(F.col("outcome") == PUBLISHED)
-    messages = keyless(_message_rows(valid, chunk_rows).select(message_value().alias("value")))
+    if isinstance(topic, KafkaTopic):  # a retry sends messages again
+        messages = line_messages(valid, ingest_id, chunk_rows)
+    else:
+        messages = keyless(_message_rows(valid, chunk_rows).select(message_value().alias("value")))
     try:
         done = publish(spark, messages, topic, ingest_id)
     except Exception as err:
@@ -263,6 +275,21 @@ def load_lines(
     then rejects, exactly as the two-job path does.
     """
     create_draw_tables(spark, tables)
+    numbered = _quarantine_and_number(lines, tables, load_id, chunk_rows)
+    load(accepted_rows(numbered), tables.flat, load_id)
+    if audit:
+        origin = F.concat(F.col("file_path"), F.lit(":"), F.col("line_no").cast("string"))
+        fields = ["draw_date", "winning_numbers", "multiplier", "source_line_number"]
+        load(audit_rows(numbered, "normalize", origin, fields), tables.name(tables.audit), f"{load_id}-normalize")
+
+
+def accepted_rows(numbered: DataFrame) -> DataFrame:
+    """The numbered message rows that fit the flat table, as its rows."""
+    return flat_rows(numbered.where(load_rejection(F.col("winning_numbers")).isNull()))
+
+
+def _quarantine_and_number(lines: DataFrame, tables: DrawTables, load_id: str, chunk_rows: int) -> DataFrame:
+    """Write the lines that a table load rejects to the quarantine; the valid ones as numbered message rows."""
     outcomes = line_outcomes(lines, keep=("line",))
     published = F.col("outcome") == PUBLISHED
     # the cast only runs for published rows, which hold no token beyond INT
@@ -272,13 +299,25 @@ def load_lines(
         F.col("reason").isNotNull()
     )
     load(rejected, tables.name(tables.line_quarantine), load_id)
-    numbered = _message_rows(outcomes.where(published), chunk_rows)
-    accepted = numbered.where(load_rejection(F.col("winning_numbers")).isNull())
-    load(flat_rows(accepted), tables.flat, load_id)
-    if audit:
-        origin = F.concat(F.col("file_path"), F.lit(":"), F.col("line_no").cast("string"))
-        fields = ["draw_date", "winning_numbers", "multiplier", "source_line_number"]
-        load(audit_rows(numbered, "normalize", origin, fields), tables.name(tables.audit), f"{load_id}-normalize")
+    return _message_rows(outcomes.where(published), chunk_rows)
+
+
+def reload_dates(
+    spark: SparkSession, lines: DataFrame, tables: DrawTables, reload_id: str, folder: str, *, chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> None:
+    """Replace the flat table's rows of all draw dates that the re-issued ``lines`` cover.
+
+    Rows of other dates and rows without a date stay, and M/D/YYYY dates stand for
+    their ISO form. A line that is rejected goes to the quarantine and covers no
+    date. Running it again changes nothing more, and a run that fails leaves the table
+    as it was. The new rows are first written to ``folder``, a new shared folder.
+    """
+    create_draw_tables(spark, tables)
+    accepted_rows(_quarantine_and_number(lines, tables, f"reload-{reload_id}", chunk_rows)).write.parquet(folder)
+    new = spark.read.schema(FLAT_TABLE).parquet(folder)
+    covered = new.select(F.col("draw_date").alias("covered")).distinct()
+    kept = scan(spark, tables.flat).join(covered, draw_day("draw_date") == F.col("covered"), "left_anti")
+    replace_rows(kept.unionByName(new), tables.flat)
 
 
 def csv_to_table_batch(
@@ -307,12 +346,14 @@ def topic_to_table(
     strict: bool = False,
     via_view: str | None = None,
     audit: bool = False,
+    once: bool = False,
 ) -> StreamingQuery:
     """Stream the topic into the flat table with checkpointed, retry-safe commits.
 
     Creates the tables if absent (keeping existing rows), starts from the
     earliest offset on a first run and resumes from ``checkpoint`` after a
-    stop. Rejected records go to the record quarantine.
+    stop. Rejected records go to the record quarantine. ``once`` drops messages
+    that a retried publish sent again.
     """
     create_draw_tables(spark, tables)
     sinks = ingest.TopicSinks(
@@ -325,5 +366,5 @@ def topic_to_table(
     return ingest.topic_to_table(
         spark, topic, sinks, checkpoint,
         available_now=available_now, interval=interval,
-        watermark_delay=watermark_delay, strict=strict,
+        watermark_delay=watermark_delay, strict=strict, once=once,
     )

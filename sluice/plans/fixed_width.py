@@ -12,11 +12,12 @@ their order in the file says so.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.carry import CHUNK, carry_down, in_chunks
 from sluice.operators.numbering import DEFAULT_CHUNK_ROWS
+from sluice.sources.tables import load
 
 FIELD_WIDTH = 20
 
@@ -84,3 +85,9 @@ def accepted_payments(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
 def rejected_payments(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """All lines of the batches held back, with the reason: ``file_path, line_no, line, reason``."""
     return _batches(lines, chunk_rows).where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+
+
+def load_payments(spark: SparkSession, lines: DataFrame, table: str, quarantine: str, load_id: str) -> None:
+    """Append the accepted batches to ``table`` and the lines of the others to ``quarantine``."""
+    load(rejected_payments(lines), quarantine, load_id)
+    load(accepted_payments(lines), table, load_id)

@@ -22,11 +22,12 @@ from sluice.operators.audit import audit_rows, stage_counts
 from sluice.operators.numbering import number_within_files
 from sluice.operators import records
 from sluice.operators.typed_map import typed_map as apply_typed_map
-from sluice.plans import draws
+from sluice.plans import draws, exports
 from sluice.schemas import FLAT_COLUMNS, TRIPS_TABLE
 from sluice.session import new_id, new_run_dir
 from sluice.sources import tables as catalog
 from sluice.sources.topics import FileTopic, published_messages, read_records
+from sluice.streaming.current import CURRENT_TABLE, keep_current
 from sluice.streaming.ingest import classified_records
 
 DRAW_TOPIC = "draws.avro"
@@ -326,6 +327,40 @@ def partition_pruned_scan(spark: SparkSession, folder: str, vendor: int = 2) ->
     return spark.table(name).where(F.col("vendor_id") == F.lit(vendor)).select(*TRIPS_TABLE.fieldNames())
 
 
+def winning_number_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each number was drawn, its share of all draws, and when it last came up."""
+    name = register_loaded_table(spark, folder, Workspace(spark, "number_frequency"))
+    return reports.winning_number_frequency(catalog.scan(spark, name))
+
+
+def draw_date_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per draw date: rows the landed files hold, the topic carries and the flat table stores."""
+    name = register_loaded_table(spark, folder, Workspace(spark, "reconciliation"))
+    classified = classified_records(read_records(spark, input_topic(folder)))
+    return reports.draw_date_reconciliation(_lines(spark, folder), classified, catalog.scan(spark, name))
+
+
+def draw_file_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table written as one draw file per year; each file's lines, numbered."""
+    ws = Workspace(spark, "draw_file_export")
+    rows = catalog.scan(spark, register_loaded_table(spark, folder, ws))
+    quarantine = ws.tables.name(ws.tables.row_quarantine)
+    catalog.create_table_if_absent(spark, quarantine, draws.ROW_QUARANTINE, location=ws.tables.path("quarantine"), with_load_id=False)
+    catalog.load(exports.rejected_rows(rows), quarantine, "export")
+    exports.write_draw_files(rows, f"{ws.root}/export")
+    return exports.read_draw_files(spark, f"{ws.root}/export")
+
+
+def current_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest accepted record of every draw date, kept in a table that the topic stream updates."""
+    ws = Workspace(spark, "current_draws")
+    catalog.ensure_namespace(spark, ws.tables.namespace, ws.tables.location)
+    name = ws.tables.name("current_draws")
+    catalog.create_table_if_absent(spark, name, CURRENT_TABLE, location=ws.tables.path("current_draws"), with_load_id=False)
+    keep_current(spark, input_topic(folder), name, ws.checkpoint("current"), available_now=True)
+    return catalog.scan(spark, name).select(*FLAT_COLUMNS)
+
+
 # Republishing the loaded table.
 
 

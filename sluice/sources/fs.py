@@ -89,3 +89,9 @@ def files_below(spark: SparkSession, folder: str) -> dict[str, int]:
         status = below.next()
         found[status.getPath().toString().removeprefix(root)] = status.getLen()
     return found
+
+
+def delete(spark: SparkSession, folder: str) -> None:
+    """Delete a folder and what is in it; only for folders that the calling run made."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)

@@ -165,3 +165,9 @@ def compact(spark: SparkSession, name: str, file_bytes: int = TARGET_FILE_BYTES)
         spark.catalog.refreshTable(name)
         replace_rows(spark.table(name).coalesce(wanted), name)
     return len(_data_files(spark, plain_table(spark, name)))
+
+
+def drop_repeated_rows(spark: SparkSession, name: str) -> None:
+    """Store each distinct row of the table once; NULLs are equal, and text compares exactly."""
+    spark.catalog.refreshTable(name)
+    replace_rows(spark.table(name).distinct(), name)

@@ -4,8 +4,9 @@ Two backends share the Kafka record shape (``key, value, topic, partition,
 offset, timestamp, timestampType``):
 
 * ``KafkaTopic`` - Spark's Kafka source and sink, for a cluster with brokers.
-  Read with ``read_committed`` isolation; each publish carries its ingest id
-  in a header so consumers can drop redelivered runs.
+  Read with ``read_committed`` isolation. A publish that is retried sends its
+  messages again; their headers say which run, file and line they are from, and
+  ``read_once`` drops the repeats.
 * ``FileTopic`` - a topic log kept as Parquet files under a folder, read with
   the file source (batch) or the file stream source (streaming). A publish
   writes to a hidden staging folder and renames it to ``run-<ingest id>`` in
@@ -26,12 +27,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.schemas import TOPIC_RECORD
 from sluice.sources import fs
 from sluice.sources.landed import ANY_AGE
 
 RECORD_COLUMNS = TOPIC_RECORD.fieldNames()
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
+# What the headers of a message say of the row it was made from.
+ORIGIN = ("ingest_id", "file_path", "line_no")
 
 # Bit layout of a FileTopic offset: publish run, Spark task, row within the task.
 _RUN_SHIFT, _TASK_SHIFT = 45, 26
@@ -83,12 +88,40 @@ def _kafka_read_options(topic: KafkaTopic, streaming: bool) -> dict:
     return opts
 
 
-def _records(df: DataFrame, name: str) -> DataFrame:
-    return df.where(F.col("topic") == F.lit(name)).select(*RECORD_COLUMNS)
+def _records(df: DataFrame, name: str, headers: bool) -> DataFrame:
+    return df.where(F.col("topic") == F.lit(name)).select(*RECORD_COLUMNS, *([HEADERS.name] if headers else []))
 
 
-def read_records(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Every record of the topic from the earliest offset, as one batch."""
+def _file_schema(headers: bool) -> T.StructType:
+    return T.StructType([*TOPIC_RECORD, HEADERS]) if headers else TOPIC_RECORD
+
+
+def message_headers(ingest_id: str, *columns: str) -> Column:
+    """Message headers with the run's id and the named columns as text."""
+    values = {"ingest_id": F.lit(ingest_id), **{c: F.col(c).cast("string") for c in columns}}
+    return F.array(*(F.struct(F.lit(k).alias("key"), F.encode(v, "UTF-8").alias("value")) for k, v in values.items()))
+
+
+def read_once(records: DataFrame) -> DataFrame:
+    """Records (batch or stream) with their ``ingest_id``, ``file_path`` and ``line_no``, each published row once a run.
+
+    Of messages that agree in all three any one stays, wherever the repeats are.
+    Records whose headers don't say all three are all kept, with NULLs. A stream keeps
+    the three values of every message it has seen as state; use RocksDB for it
+    (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    said = {name: F.get(F.filter("headers", lambda h: h["key"] == name), 0)["value"].cast("string") for name in ORIGIN}
+    said["line_no"] = said["line_no"].try_cast("bigint")
+    whole = F.lit(True)
+    for value in said.values():
+        whole = whole & value.isNotNull()
+    whole = F.coalesce(whole, F.lit(False))
+    repeated = records.where(whole).withColumns(said).dropDuplicates(list(ORIGIN))
+    return records.where(~whole).withColumns({name: F.lit(None).cast("bigint" if name == "line_no" else "string") for name in ORIGIN}).unionByName(repeated)
+
+
+def read_records(spark: SparkSession, topic: Topic, *, headers: bool = False) -> DataFrame:
+    """Every record of the topic from the earliest offset, as one batch; ``headers`` adds that column."""
     if isinstance(topic, KafkaTopic):
         df = (
             spark.read.format("kafka")
@@ -97,13 +130,15 @@ def read_records(spark: SparkSession, topic: Topic) -> DataFrame:
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
             .option("kafka.isolation.level", "read_committed")
+            .option("includeHeaders", str(headers).lower())
             .load()
         )
-        return _records(df, topic.name)
-    return _records(spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(topic.path), topic.name)
+        return _records(df, topic.name, headers)
+    reader = spark.read.schema(_file_schema(headers)).option("recursiveFileLookup", "true")
+    return _records(reader.parquet(topic.path), topic.name, headers)
 
 
-def stream_records(spark: SparkSession, topic: Topic) -> DataFrame:
+def stream_records(spark: SparkSession, topic: Topic, *, headers: bool = False) -> DataFrame:
     """The topic's records as an unbounded stream, from the earliest offset on a first run."""
     if isinstance(topic, KafkaTopic):
         df = (
@@ -112,10 +147,11 @@ def stream_records(spark: SparkSession, topic: Topic) -> DataFrame:
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
             .option("kafka.isolation.level", "read_committed")
+            .option("includeHeaders", str(headers).lower())
             .load()
         )
-        return _records(df, topic.name)
-    reader = spark.readStream.schema(TOPIC_RECORD).option("maxFileAge", ANY_AGE)
+        return _records(df, topic.name, headers)
+    reader = spark.readStream.schema(_file_schema(headers)).option("maxFileAge", ANY_AGE)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", topic.max_files_per_trigger)
     if not fs.exists(spark, topic.path):
@@ -125,7 +161,7 @@ def stream_records(spark: SparkSession, topic: Topic) -> DataFrame:
     else:
         folder, name = fs.parent_and_name(topic.path)
         df = reader.option("pathGlobFilter", name).parquet(folder)
-    return _records(df, topic.name)
+    return _records(df, topic.name, headers)
 
 
 def _file_topic_records(messages: DataFrame, topic: FileTopic, run_seq: int) -> DataFrame:
@@ -151,23 +187,22 @@ def _file_topic_records(messages: DataFrame, topic: FileTopic, run_seq: int) ->
         guarded.alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        *([HEADERS.name] if HEADERS.name in messages.columns else []),
     )
 
 
 def publish(spark: SparkSession, messages: DataFrame, topic: Topic, ingest_id: str) -> bool:
-    """Append ``messages`` (``key``, ``value``) to the topic as one run.
+    """Append ``messages`` (``key``, ``value`` and perhaps ``headers``) to the topic as one run.
 
     On a file topic this returns False and adds nothing when a run with this
     ingest id is already committed, and a run that fails leaves nothing
     visible. Kafka offers neither: every call sends all messages, marked with
-    the ingest id in a header.
+    the ingest id in a header, and ``read_once`` drops what was sent before.
     """
     if isinstance(topic, KafkaTopic):
-        headers = F.array(
-            F.struct(F.lit("ingest_id").alias("key"), F.encode(F.lit(ingest_id), "UTF-8").alias("value"))
-        )
+        headers = HEADERS.name if HEADERS.name in messages.columns else message_headers(ingest_id).alias(HEADERS.name)
         (
-            messages.select("key", "value", headers.alias("headers"))
+            messages.select("key", "value", headers)
             .write.format("kafka")
             .options(**_kafka_options(topic))
             .option("topic", topic.name)
@@ -233,8 +268,9 @@ def published_messages(spark: SparkSession, topic: Topic, ingest_id: str) -> Dat
 
 
 def keyless(values: DataFrame, value_col: str = "value") -> DataFrame:
-    """Messages with no key, as the draw jobs publish them."""
-    return values.select(F.lit(None).cast("binary").alias("key"), F.col(value_col).alias("value"))
+    """Messages with no key, as the draw jobs publish them; ``headers`` are kept."""
+    kept = [HEADERS.name] if HEADERS.name in values.columns else []
+    return values.select(F.lit(None).cast("binary").alias("key"), F.col(value_col).alias("value"), *kept)
 
 
 def keyed_by(values: DataFrame, key: Column, value_col: str = "value") -> DataFrame:

@@ -30,7 +30,7 @@ from sluice.schemas import FLAT_COLUMNS
 from sluice.sources import fs
 from sluice.sources.landed import ANY_AGE, number_lines, stream_landed_files
 from sluice.sources.tables import load
-from sluice.sources.topics import Topic, stream_records
+from sluice.sources.topics import RECORD_COLUMNS, Topic, read_once, stream_records
 
 # Commit interval of the topic-to-table stream.
 DEFAULT_INTERVAL = "10 seconds"
@@ -56,7 +56,7 @@ def _stream_id(spark: SparkSession, checkpoint: str, cache: dict) -> str:
     return cache["id"]
 
 
-def _start(
+def start(
     df: DataFrame,
     sink: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -131,6 +131,7 @@ def topic_to_table(
     watermark_delay: str | None = None,
     strict: bool = False,
     name: str | None = None,
+    once: bool = False,
 ) -> StreamingQuery:
     """Stream the topic into the flat table: decode, spread the first six numbers, narrow, append.
 
@@ -138,11 +139,14 @@ def topic_to_table(
     reason. ``strict`` instead stops the stream at the first rejected record,
     as a plain decoder and mapper would. ``watermark_delay`` tracks event time
     on the record timestamp; the query keeps no event-time state, so late
-    records are still written. Without it no record is ever late.
+    records are still written. Without it no record is ever late. ``once`` drops
+    the messages that a retried publish sent again (see ``read_once``).
     """
-    records = stream_records(spark, topic)
+    records = stream_records(spark, topic, headers=once)
     if watermark_delay is not None:
         records = records.withWatermark("timestamp", watermark_delay)
+    if once:
+        records = read_once(records).select(*RECORD_COLUMNS)
     if strict:
         sinks = TopicSinks(sinks.table, None, sinks.metrics, sinks.audit, sinks.via_view)
     cache: dict = {}
@@ -158,7 +162,7 @@ def topic_to_table(
         finally:
             kept.unpersist()
 
-    return _start(records, sink, checkpoint, available_now, interval, name)
+    return start(records, sink, checkpoint, available_now, interval, name)
 
 
 def raw_landing(
@@ -176,7 +180,7 @@ def raw_landing(
     def sink(batch: DataFrame, batch_id: int) -> None:
         load(batch, table, f"{_stream_id(batch.sparkSession, checkpoint, cache)}-{batch_id}")
 
-    return _start(stream_records(spark, topic), sink, checkpoint, available_now, interval, None)
+    return start(stream_records(spark, topic), sink, checkpoint, available_now, interval, None)
 
 
 def landed_files(
@@ -202,7 +206,7 @@ def landed_files(
     def sink(batch: DataFrame, batch_id: int) -> None:
         load_batch(batch, f"{_stream_id(batch.sparkSession, checkpoint, cache)}-{batch_id}")
 
-    return _start(stream, sink, checkpoint, available_now, interval, None)
+    return start(stream, sink, checkpoint, available_now, interval, None)
 
 
 def landed_text_files(
@@ -232,4 +236,4 @@ def landed_text_files(
         finally:
             lines.unpersist()
 
-    return _start(stream, sink, checkpoint, available_now, interval, None)
+    return start(stream, sink, checkpoint, available_now, interval, None)

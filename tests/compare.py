@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ("draw_lines", "topic_messages", "draw_results", "taxi_trips")
+INPUT_TABLES = ("draw_lines", "topic_messages", "draw_results", "taxi_trips", "customer", "orders", "lineitem")
 
 
 def norm(v):
