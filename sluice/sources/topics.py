@@ -46,12 +46,15 @@ _MAX_TASKS, _MAX_ROWS_PER_TASK = 1 << (_RUN_SHIFT - _TASK_SHIFT), 1 << _TASK_SHI
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet record files under ``path`` (a folder, or one file of records)."""
+    """A topic kept as Parquet record files under ``path`` (a folder, or one file of records).
+
+    A stream takes at most ``max_files_per_trigger`` files in a micro-batch.
+    """
 
     path: str
     name: str = "draws.avro"
     partitions: int = 12
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 1000
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class KafkaTopic:
     name: str = "draws.avro"
     options: dict = field(default_factory=dict)
     min_partitions: int | None = None
-    max_offsets_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = 50_000_000
 
 
 Topic = FileTopic | KafkaTopic

@@ -14,6 +14,7 @@ def test_read_options():
     assert stream["maxOffsetsPerTrigger"] == "1000000"
 
 
-def test_defaults_add_nothing():
-    opts = _kafka_read_options(KafkaTopic("b:9092"), streaming=True)
-    assert opts == {"kafka.bootstrap.servers": "b:9092"} == _kafka_options(KafkaTopic("b:9092"))
+def test_by_default_only_the_size_of_a_micro_batch_is_bounded():
+    topic, server = KafkaTopic("b:9092"), {"kafka.bootstrap.servers": "b:9092"}
+    assert _kafka_read_options(topic, streaming=True) == {**server, "maxOffsetsPerTrigger": "50000000"}
+    assert _kafka_read_options(topic, streaming=False) == server == _kafka_options(topic)
