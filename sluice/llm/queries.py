@@ -109,7 +109,7 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer_file_path: str |
     path = new_run_dir(spark, "token-ids")
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     token_files.write(table(spark, folder, "documents"), path, tokenizer, end_id, files)
-    return token_files.checksums(token_files.read(spark, path))
+    return token_files.checksums(spark, path)
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

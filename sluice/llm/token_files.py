@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, groupby
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -144,40 +145,59 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, files: i
     ordered.mapInArrow(run, FRAME).write.parquet(path)
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``ids``; a block that fails its checksum stops the read."""
-    frames = spark.read.schema(FRAME).parquet(path)
-    # Positions add up over files first and then within each, so no task sees all frames.
+def _frame_starts(frames: DataFrame) -> DataFrame:
+    """``part``, ``frame`` and ``frame_start``, the ids of all frames before it.
+
+    Positions add up over files first and then within each, so no task sees all frames.
+    """
     parts = frames.groupBy("part").agg(F.sum("n_ids").alias("ids_in_part"))
     before = parts.withColumn("part_start", F.sum("ids_in_part").over(W.orderBy("part")) - F.col("ids_in_part"))
     index = frames.select("part", "frame", "n_ids").withColumn("frame_start", F.sum("n_ids").over(W.partitionBy("part").orderBy("frame")) - F.col("n_ids"))
-    starts = index.join(before, "part").select("part", "frame", (F.col("part_start") + F.col("frame_start")).alias("start"))
+    return index.join(before, "part").select("part", "frame", (F.col("part_start") + F.col("frame_start")).alias("frame_start"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i] for c in batch.schema.names}
-                model = range_coder.Frequencies(*(row["model"].values.field(c).to_numpy() for c in ("id", "slots")))
-                blocks = row["blocks"].values
-                ids = range_coder.decode(blocks.field("data").to_pylist(), row["n_ids"].as_py(), model)
-                for k, crc in enumerate(blocks.field("crc").to_pylist()):
-                    if range_coder.checksum(ids[k * range_coder.BLOCK_IDS : (k + 1) * range_coder.BLOCK_IDS]) != crc:
-                        raise ValueError(f"block {k} of part {row['part']}, frame {row['frame']} is damaged")
-                ends = np.concatenate(([0], np.cumsum(row["sizes"].values.to_numpy(), dtype=np.int64)))
-                lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids)
-                yield pa.RecordBatch.from_arrays([row["doc_ids"].values, pa.array(row["start"].as_py() + ends[:-1]), lists], ["doc_id", "start", "ids"])
 
-    return frames.join(starts, ["part", "frame"]).mapInArrow(run, "doc_id long, start long, ids array<int>")
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Each frame's row, its ids, and its documents' offsets; a block that fails its checksum stops the read."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {c: batch.column(c)[i] for c in batch.schema.names}
+            model = range_coder.Frequencies(*(row["model"].values.field(c).to_numpy() for c in ("id", "slots")))
+            blocks = row["blocks"].values
+            ids = range_coder.decode(blocks.field("data").to_pylist(), row["n_ids"].as_py(), model)
+            for k, crc in enumerate(blocks.field("crc").to_pylist()):
+                if range_coder.checksum(ids[k * range_coder.BLOCK_IDS : (k + 1) * range_coder.BLOCK_IDS]) != crc:
+                    raise ValueError(f"block {k} of part {row['part']}, frame {row['frame']} is damaged")
+            yield row, ids, np.concatenate(([0], np.cumsum(row["sizes"].values.to_numpy(), dtype=np.int64)))
 
 
-def checksums(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the crc32 of the ids as little-endian 32-bit numbers."""
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start`` (ids of all documents before it) and ``ids``."""
+    frames = spark.read.schema(FRAME).parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-            crcs = [range_coder.checksum(flat[a:b]) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array(np.diff(offsets).astype(np.int64)), pa.array(crcs, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+        for row, ids, ends in _decoded(batches):
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+            yield pa.RecordBatch.from_arrays([row["doc_ids"].values, pa.array(row["frame_start"].as_py() + ends[:-1]), lists], ["doc_id", "start", "ids"])
 
-    return documents.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return frames.join(_frame_starts(frames), ["part", "frame"]).mapInArrow(run, "doc_id long, start long, ids array<int>")
+
+
+def checksums(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the crc32 of the ids as little-endian 32-bit numbers.
+
+    Ids stay in the task that decodes them; only these few numbers are joined with the frames' places.
+    """
+    frames = spark.read.schema(FRAME).parquet(path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, ids, ends in _decoded(batches):
+            raw = memoryview(ids.astype("<u4").tobytes())
+            crcs = [crc32(raw[4 * a : 4 * b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
+            place = [pa.array(np.full(len(crcs), row[c].as_py(), np.int32)) for c in ("part", "frame")]
+            yield pa.RecordBatch.from_arrays(
+                [*place, row["doc_ids"].values, pa.array(ends[:-1]), pa.array(np.diff(ends)), pa.array(crcs, pa.int64())],
+                ["part", "frame", "doc_id", "offset", "n_tokens", "ids_crc32"],
+            )
+
+    found = frames.mapInArrow(run, "part int, frame int, doc_id long, offset long, n_tokens long, ids_crc32 long")
+    return found.join(_frame_starts(frames), ["part", "frame"]).select("doc_id", (F.col("frame_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")

@@ -183,7 +183,9 @@ def test_token_files_equal_the_library_and_notice_damage(spark, docs, texts, scr
     library, path = Tokenizer.from_str(tokenizer), str(scratch / "ids")
     token_files.write(docs, path, tokenizer, 2, files=3)
     found = {x.doc_id: x for x in token_files.read(spark, path).collect()}
-    sums = {x.doc_id: x.ids_crc32 for x in token_files.checksums(token_files.read(spark, path)).collect()}
+    summed = token_files.checksums(spark, path).collect()
+    assert {x.doc_id: (x.start, x.n_tokens) for x in summed} == {k: (x.start, len(x.ids)) for k, x in found.items()} and len(summed) == len(found)
+    sums = {x.doc_id: x.ids_crc32 for x in summed}
     start = 0
     for k in sorted(texts):
         want = [*library.encode(texts[k] or "", add_special_tokens=False).ids, 2]
