@@ -220,6 +220,34 @@ def test_context_probabilities_add_up():
         assert abs((10 ** trie.log10(every)).sum() - 1) < 1e-6
 
 
+def _plain_ppm(learned):
+    """Log10 probability of a text, byte by byte, with escapes and exclusion by sets."""
+    seen = defaultdict(lambda: defaultdict(int))
+    for text in learned:
+        line = bytes(5) + ppm.plain(text) + b"\0"
+        for i in range(5, len(line)):
+            for order in range(6):
+                seen[line[i - order : i]][line[i]] += 1
+
+    def log10(text):
+        line, total = bytes(5) + ppm.plain(text) + b"\0", 0.0
+        for i in range(5, len(line)):
+            out = set()
+            for order in range(5, -1, -1):
+                here = {s: n for s, n in seen[line[i - order : i]].items() if s not in out} if line[i - order : i] in seen else {}
+                whole = sum(here.values()) + len(here)
+                if line[i] in here:
+                    total += np.log10(here[line[i]] / whole)
+                    break
+                total += np.log10(len(here) / whole) if here else 0
+                out |= set(here)
+            else:
+                total -= np.log10(256 - len(out))
+        return total
+
+    return log10
+
+
 def test_language_model_scores(docs, texts, nothing):
     learned = F.col("doc_id") % 3 != 0
     tokens = {k: [*re.findall(rb"[^\x20\x09-\x0D]+", (v or "").encode().lower()), None] for k, v in texts.items()}
@@ -228,8 +256,12 @@ def test_language_model_scores(docs, texts, nothing):
         for w in v if k % 3 else ():
             counts[w] += 1
     total = sum(counts.values())
-    for x in ppm.score(docs, learned, common_words=10).collect():
+    log10 = _plain_ppm([(v or "").encode() for k, v in texts.items() if k % 3])
+    scored = [x for common in (4_000_000, 60) for x in ppm.score(docs, learned, common_grams=common, common_words=10).collect()]
+    assert len(scored) == 2 * len(texts)
+    for x in scored:
         own = tokens[x.doc_id]
+        assert x.score == pytest.approx(log10((texts[x.doc_id] or "").encode()), rel=1e-5)
         base = sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own)
         assert (x.n_tokens, x.n_known, x.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert x.base_score == pytest.approx(base) and x.score < 0
