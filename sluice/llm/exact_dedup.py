@@ -61,9 +61,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def _groups(rows: DataFrame, *keys: str) -> DataFrame:
-    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("before")))
+    # All bits turned over, ids sort the other way round; the smallest one has no negative.
+    best = F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("before")))
     return rows.groupBy(*keys).agg(best.alias("best"), F.count(F.lit(1)).alias("group_size")).select(
-        *keys, (-F.col("best.before")).alias("keep_id"), "group_size"
+        *keys, F.bitwise_not("best.before").alias("keep_id"), "group_size"
     )
 
 

@@ -28,7 +28,7 @@ PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 
 @dataclass(frozen=True)
 class Training:
-    """``max_rows`` bounds the labelled rows used for fitting; rows are chosen by a hash of their id."""
+    """About ``max_rows`` labelled rows are used for fitting, chosen by a hash of their id."""
 
     max_rows: int = 20_000
     passes: int = 3
@@ -70,7 +70,7 @@ def ftrl(examples: list[tuple[int, np.ndarray]], how: Training) -> np.ndarray:
 def train(labelled: DataFrame, how: Training = Training(), id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> np.ndarray:
     """Fit on ``labelled`` rows (id, text, 0/1 label); rows without a label are left out.
 
-    At most ``how.max_rows`` rows are used. Without any row all weights are
+    About ``how.max_rows`` rows are used, all if there are fewer. Without any row all weights are
     zero, and every score is one half.
     """
     order = F.xxhash64(F.col(id_col).cast("string"))

@@ -58,6 +58,13 @@ def test_exact_groups_hold_under_a_weak_hash(docs, texts, nothing):
     assert exact_dedup.duplicate_groups(nothing).count() == 0
 
 
+def test_the_smallest_long_is_an_id_like_any_other(spark):
+    least = -(2**63)
+    docs = spark.createDataFrame([(least, "a b"), (5, "a  b"), (7, "ab"), (least + 1, "ab")], "doc_id long, text string")
+    assert {x.doc_id: x.keep_id for x in exact_dedup.duplicate_groups(docs).collect()} == dict.fromkeys((least, 5, 7, least + 1), 5)
+    assert exact_dedup.drop_duplicates(docs.where("doc_id <> 5")).collect()[0].doc_id == least
+
+
 def test_components_of_a_chain_a_ring_and_loops(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 103), (103, 101), (101, 100)] + [(7, 7), (9, 9), (None, 3), (300, 200), (200, 300)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
