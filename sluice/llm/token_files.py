@@ -28,7 +28,8 @@ from sluice.llm.batches import raw_texts, sliced
 from sluice.llm.word_table import WordTable
 
 FRAME_IDS = 2 << 20
-WORDS_A_CALL = 256  # new words that the tokenizer gets as one text
+TABLE_CHARS = 12_000_000  # of distinct words that a worker keeps
+WORDS_A_CALL = 1000  # new words that the tokenizer gets as one text
 BYTE_LEVEL_BLANK = "Ġ"  # how byte-level vocabularies write a blank
 BLANK_INSIDE_SPACE = re.compile(r" (?<=\s )\s")
 FRAME = (
@@ -63,7 +64,7 @@ class WordEncoder:
         vocabulary = self.library.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token[0] == BYTE_LEVEL_BLANK]] = True
-        self.table = WordTable(self._encode, {None: [end_id]})
+        self.table = WordTable(self._encode, {None: [end_id]}, TABLE_CHARS)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         texts: list[str] = []

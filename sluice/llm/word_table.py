@@ -28,11 +28,12 @@ class WordTable:
     """Looks words up in one flat array of ids; ``encode`` is asked for each distinct word once.
 
     ``encode`` gives the ids of many words in one array, and how many each word has.
-    ``fixed`` are entries with given ids that ``encode`` never sees.
+    ``fixed`` are entries with given ids that ``encode`` never sees. The table
+    starts anew beyond ``most_chars`` of distinct words.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], fixed: dict[Hashable, list[int]]):
-        self.encode, self.fixed = encode, fixed
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], fixed: dict[Hashable, list[int]], most_chars: int = TABLE_CHARS):
+        self.encode, self.fixed, self.most_chars = encode, fixed, most_chars
         self._clear()
 
     def _clear(self) -> None:
@@ -42,7 +43,7 @@ class WordTable:
 
     def ids(self, words: list) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in order, and where each word's ids begin (and the last ones end)."""
-        if self.chars > TABLE_CHARS:
+        if self.chars > self.most_chars:
             self._clear()
         known = len(self.rows)
         at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
