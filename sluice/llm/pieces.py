@@ -22,6 +22,7 @@ from sluice.llm.word_table import WordTable, flattened
 
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
+TABLE_CHARS = 3_000_000  # of distinct words that a task keeps
 
 
 def model_bytes(path: str) -> bytes:
@@ -45,28 +46,36 @@ def marked_words(text: str) -> list[str]:
     return split if "" not in split else [x[1:] for x in MARKED_WORD.findall(" " + text)]
 
 
-def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _decoded(library: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    return pa.array([library.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in lists], pa.string())
+
+
+def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, exactly as the library encodes the whole text, closed by the model's end id.
 
-    Null texts are empty texts and give the end id alone.
+    With ``decoded``, the column ``text`` holds what the library decodes from
+    the ids, as ``decode`` would add it, without sending the ids to a second
+    worker. Null texts are empty texts and give the end id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = SentencePieceProcessor(model_proto=shared.value)
         fixed = {None: [library.eos_id()], "": [library.piece_to_id(MARK)]}
-        table = WordTable(lambda words: flattened(library.encode(words, num_threads=1)), fixed)
+        table = WordTable(lambda words: flattened(library.encode(words, num_threads=1)), fixed, TABLE_CHARS)
         for batch in sliced(batches, slice_bytes=1 << 20):
             words, ends = [], [0]
             for text in raw_texts(batch):
                 words += [*marked_words(text.decode()), None]
                 ends.append(len(words))
             ids, offsets = table.ids(words)
-            lists = pa.ListArray.from_arrays(offsets[ends].astype(np.int32), ids)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(offsets[ends].astype(np.int32), ids)}
+            if decoded:
+                columns["text"] = _decoded(library, columns["ids"])
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, ids array<int>")
+    return rows.mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -79,7 +88,6 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 lists = part.column("ids")
-                texts = [library.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in lists]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, _decoded(library, lists)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -70,7 +70,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """SentencePiece ids of every document and the text decoded from them, as counts and digests."""
     model = pieces.model_bytes(model_file or tokenizer_file("piece_bpe_32k.model"))
-    found = pieces.decode(pieces.encode(table(spark, folder, "documents"), model), model)
+    found = pieces.encode(table(spark, folder, "documents"), model, decoded=True)
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,9 +88,9 @@ def train(labelled: DataFrame, how: Training = Training(), id_col: str = "doc_id
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("turn", "label")), pa.array(found, pa.list_(pa.int32()))], ["turn", "label", "at"])
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("turn", "ascending"), ("label", "ascending")])
-        at = [x.values.to_numpy().astype(np.int64) for x in table.column("at")]
-        w = ftrl(list(zip(table.column("label").to_pylist(), at)), how)
+        order = pc.sort_indices(table, sort_keys=[("turn", "ascending"), ("label", "ascending")]).to_pylist()
+        labels, at = table.column("label").to_pylist(), [x.values.to_numpy() for x in table.column("at")]  # views, not copies
+        w = ftrl([(labels[i], at[i]) for i in order], how)
         kept = np.flatnonzero(w)
         return pa.table({"at": pa.array(kept.astype(np.int32)), "weight": pa.array(w[kept])})
 
