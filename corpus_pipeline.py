@@ -35,8 +35,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, its SentencePiece ``ids`` with the end id, and the ``text`` they decode to."""
-    model = pieces.model_bytes(queries.tokenizer_file("piece_bpe_32k.model"))
-    return pieces.decode(pieces.encode(docs, model), model)
+    return pieces.encode(docs, pieces.model_bytes(queries.tokenizer_file("piece_bpe_32k.model")), decoded=True)
 
 
 STAGES = [
