@@ -8,21 +8,39 @@ one row, and its result is checkpointed in the cluster's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+PARTS = 64  # tasks that one group's rows are dealt over
+
+
+def with_group(rows: DataFrame, key: str, spread_by: str, /, **totals: tuple[Callable[[str], Column], str]) -> DataFrame:
+    """The rows with aggregates over all rows of the same ``key``, as a window would add them.
+
+    A group of any size is dealt over ``PARTS`` tasks by the column ``spread_by``.
+    ``totals`` maps a new column to (function, column); the function must also
+    put partial results together, as a minimum or a sum does. ``rows`` are read
+    twice. Rows without a key are left out.
+    """
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(spread_by), F.lit(PARTS)))
+    parts = dealt.groupBy(key, "part").agg(*(of(column).alias(name) for name, (of, column) in totals.items()))
+    whole = parts.groupBy(key).agg(*(of(name).alias(name) for name, (of, _) in totals.items()))
+    return dealt.join(parts.select(key, "part").join(whole, key), [key, "part"]).drop("part")
+
+
 def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Links (a > b): every neighbour of a node is linked to the node's smallest neighbour (or itself)."""
     flipped = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
     near = links.unionByName(flipped) if larger_only else links
-    least = near.groupBy("a").agg(F.min("b").alias("least"))
-    hop = near.join(least, "a").withColumn("least", F.least("a", "least"))
+    hop = with_group(near, "a", "b", least=(F.min, "b")).withColumn("least", F.least("a", "least"))
     if larger_only:
         out = hop.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         out = hop.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select("a", F.col("least").alias("b"))
+            near.groupBy("a").agg(F.min("b").alias("b"))
         )
     return out.where("a > b").distinct()
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluice.llm.batches import raw_texts, sliced
-from sluice.llm.components import connected_components
+from sluice.llm.components import connected_components, with_group
 from sluice.llm.exact_dedup import hash_128, keep_marked
 
 HASH_SEED = 42
@@ -153,9 +153,10 @@ def _components(docs: DataFrame, shingle_words: int, radius: int, id_col: str, t
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
     distinct = marked.groupBy("bits").agg(first.alias("first"), F.count(F.lit(1)).alias("rows")).checkpoint()
     roots = connected_components(close_links(distinct.select("bits"), radius)).withColumnRenamed("node", "bits")
-    named = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    names = named.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
-    return marked.join(named.select("bits", "root").join(names, "root"), "bits")
+    linked = distinct.join(roots, "bits").withColumnRenamed("first", "own_first").withColumnRenamed("rows", "own_rows").checkpoint()
+    named = with_group(linked, "root", "bits", first=(F.min, "own_first"), rows=(F.sum, "own_rows")).select("bits", "first", "rows")
+    alone = distinct.join(roots, "bits", "left_anti").select("bits", "first", "rows")
+    return marked.join(named.unionByName(alone).checkpoint(), "bits")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
