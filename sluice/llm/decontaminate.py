@@ -133,7 +133,7 @@ class ItemAutomaton:
         return spans, found
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _automaton(items: tuple, window: int) -> ItemAutomaton:
     return ItemAutomaton(list(items), window)
 
@@ -151,6 +151,9 @@ def _marked(docs: DataFrame, items: DataFrame, window: int, text_col: str, item_
         part = named.where(F.pmod(F.xxhash64("item"), F.lit(shards)) == shard).collect()
         model = docs.sparkSession.sparkContext.broadcast(tuple((x.name, x.item.encode()) for x in part))
         out = out.mapInArrow(_marker(model, window, text_col), out.schema)
+        if shard + 1 < shards:  # one automaton at a time is held, however many items there are
+            out = out.checkpoint()
+            model.destroy()
     return out
 
 
@@ -226,8 +229,9 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
     marked = _marked(docs, items, window, text_col, "item_id", "text", SHARD_CHARS)
     clean = F.size("spans") == 0
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
-    cut = F.udf(lambda text, spans: without_spans(text, spans) if spans else text, "string")
-    text = cut(F.col("row")[text_col], "spans")
+    cut = F.udf(lambda text, spans: without_spans(text, spans) if spans else None, "string")
+    whole = F.col("row")[text_col]
+    text = F.when(clean, whole).otherwise(cut(F.when(~clean, whole), "spans"))  # Python gets only texts with a leak
     return marked.where(clean | (covered <= max_coverage * F.col("n_words"))).select(
         *((text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns)
     )
