@@ -71,6 +71,12 @@ def test_components_of_a_chain_a_ring_and_loops(spark):
     assert {x.node: x.root for x in found} == {**{i: 0 for i in range(51)}, 100: 100, 101: 100, 103: 100, 200: 200, 300: 200}
 
 
+def test_group_totals_of_one_large_group(spark):
+    rows = spark.range(3000).selectExpr("if(id % 100 = 0, id, -1) AS k", "id AS v", "1 AS n").checkpoint()
+    found = components.with_group(rows, "k", "v", least=(F.min, "v"), total=(F.sum, "n")).collect()
+    assert sorted((x.v, x.least, x.total) for x in found) == [(v, *((v, 1) if v % 100 == 0 else (1, 2970))) for v in range(3000)]
+
+
 def test_masks_cover_every_pair_within_the_radius():
     masks, rng = simhash.covering_masks(4), np.random.default_rng(3)
     for _ in range(3000):
@@ -155,9 +161,12 @@ def test_leaks_match_every_window(spark, docs, texts, nothing, shard_chars):
 def test_pieces_equal_the_library(docs, texts, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, model = SentencePieceProcessor(model_file=path), pieces.model_bytes(path)
-    for x in pieces.decode(pieces.encode(docs, model), model).collect():
-        want = [*library.encode(texts[x.doc_id] or ""), library.eos_id()]
-        assert (x.ids, x.text) == (want, library.decode(want))
+    for found in (pieces.decode(pieces.encode(docs, model), model), pieces.encode(docs, model, decoded=True)):
+        rows = found.collect()
+        assert len(rows) == len(texts)
+        for x in rows:
+            want = [*library.encode(texts[x.doc_id] or ""), library.eos_id()]
+            assert (x.ids, x.text) == (want, library.decode(want))
     assert pieces.encode(nothing, model).count() == 0
 
 
