@@ -3,8 +3,9 @@
 One window over a file would put it into one task. As in ``numbering``, a file is
 cut into chunks of consecutive line numbers: the last header of every chunk is a
 small row, a running last value over those rows gives each chunk the header it
-starts with, and only then are the lines looked at, chunk by chunk. Results
-depend neither on file splits nor on the chunk size.
+starts with, and only then are the lines looked at, chunk by chunk. The small rows
+are sent to all tasks, so the lines are shuffled once. Results depend neither on
+file splits nor on the chunk size.
 """
 
 from __future__ import annotations
@@ -35,5 +36,5 @@ def carry_down(chunked: DataFrame, **values: Column) -> DataFrame:
     chunks = valued.groupBy("file_path", CHUNK).agg(*(F.max_by(v, F.when(F.col(v).isNotNull(), F.col("line_no"))).alias(v) for v in values))
     earlier = Window.partitionBy("file_path").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     starts = chunks.select("file_path", CHUNK, *(F.last(v, ignorenulls=True).over(earlier).alias(f"__{v}") for v in values))
-    joined = valued.join(starts, ["file_path", CHUNK])
-    return joined.withColumns({v: F.coalesce(F.last(v, ignorenulls=True).over(within), f"__{v}") for v in values}).drop(*(f"__{v}" for v in values))
+    carried = valued.withColumns({v: F.last(v, ignorenulls=True).over(within) for v in values}).join(F.broadcast(starts), ["file_path", CHUNK])
+    return carried.withColumns({v: F.coalesce(v, f"__{v}") for v in values}).drop(*(f"__{v}" for v in values))

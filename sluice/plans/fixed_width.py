@@ -43,30 +43,57 @@ def order_details(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
     )
 
 
+def _total_of(found: Column, totals: Column, stated: Column) -> Column:
+    return F.struct(found.alias("found"), totals.alias("totals"), stated.alias("stated"))
+
+
+def _sums() -> tuple[Column, Column, Column]:
+    """Of a batch: its '6' and '7' lines, its '8' lines, and the number that these state."""
+    kind = F.substring("line", 1, 1)
+    return F.count(F.when(kind.isin("6", "7"), 1)), F.count(F.when(kind == "8", 1)), F.max(F.when(kind == "8", number_at(0)))
+
+
+def _totals_over_chunks(records: DataFrame) -> DataFrame:
+    """``file_path``, ``batch`` and its ``total``, for the first and the last batch in each chunk.
+
+    Only these can reach into other chunks. There are two a chunk at most, however many batches there are.
+    """
+    opens = F.when(F.substring("line", 1, 1) == "5", F.col("line_no"))
+    borders = records.groupBy("file_path", CHUNK).agg(F.min(opens).alias("first"), F.max(opens).alias("last"))
+    earlier = Window.partitionBy("file_path").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    borders = borders.withColumn("open", F.coalesce(F.last("last", ignorenulls=True).over(earlier), F.lit(0)))
+    batch = F.when(F.col("first").isNull() | (F.col("line_no") < F.col("first")), F.col("open")).when(F.col("line_no") >= F.col("last"), F.col("last"))
+    outer = records.join(F.broadcast(borders), ["file_path", CHUNK]).withColumn("batch", batch).where("batch IS NOT NULL")
+    return outer.groupBy("file_path", "batch").agg(_total_of(*_sums()).alias("total"))
+
+
+def _file_numbers(lines: DataFrame) -> DataFrame:
+    """``file_path`` and ``file``, a number that takes less room in each line than a long path."""
+    return lines.select("file_path").distinct().withColumn("file", F.row_number().over(Window.orderBy("file_path")))
+
+
 def _batches(lines: DataFrame, chunk_rows: int) -> DataFrame:
-    """Lines with their batch (the number of its '5' line), and what is known of the batch as a whole.
+    """Lines with their batch (the number of its '5' line), and why it is held back, null if it isn't.
+
+    ``file_path`` is the file's number here.
 
-    A batch is totalled by chunk first, and the lines are joined by batch and chunk, so
-    that a batch of any size spreads over many tasks.
+    Lines are shuffled once, by chunk, so that a batch of any size spreads over many
+    tasks. A batch within one chunk is totalled there; the few others are totalled beforehand.
     """
     kind = F.substring("line", 1, 1)
+    numbered = lines.where(kind.isin("5", "6", "7", "8")).join(F.broadcast(_file_numbers(lines)), "file_path")
+    records = in_chunks(numbered.select(F.col("file").alias("file_path"), "line_no", "line"), chunk_rows)
     opened = F.when(kind == "5", F.struct(F.col("line_no").alias("batch"), number_at(0).alias("customer_key")))
     order = F.when(kind == "6", F.struct("line_no", number_at(0).alias("order_key")))
-    known = carry_down(in_chunks(lines.where(kind.isin("5", "6", "7", "8")), chunk_rows), opened=opened, order=order)
-    known = known.withColumns({"kind": kind, "batch": F.coalesce("opened.batch", F.lit(0))})
-    key = ["file_path", "batch", CHUNK]
-    parts = known.groupBy(key).agg(
-        F.count(F.when(F.col("kind").isin("6", "7"), 1)).alias("found"),
-        F.count(F.when(F.col("kind") == "8", 1)).alias("totals"),
-        F.max(F.when(F.col("kind") == "8", number_at(0))).alias("stated"),
-    )
-    whole = Window.partitionBy("file_path", "batch")
-    sums = parts.select(*key, F.sum("found").over(whole).alias("found"), F.sum("totals").over(whole).alias("totals"), F.max("stated").over(whole).alias("stated"))
+    known = carry_down(records, opened=opened, order=order).withColumns({"kind": kind, "batch": F.coalesce("opened.batch", F.lit(0))})
+    here = Window.partitionBy("file_path", CHUNK, "batch")
+    known = known.withColumn("here", _total_of(*(x.over(here) for x in _sums())))
+    known = known.join(F.broadcast(_totals_over_chunks(records)), ["file_path", "batch"], "left").withColumn("total", F.coalesce("total", "here"))
     reason = (
-        F.when(F.col("batch") == 0, NO_BATCH).when(F.col("totals") == 0, NO_TOTAL).when(F.col("totals") > 1, SEVERAL_TOTALS)
-        .when(~F.col("stated").eqNullSafe(F.col("found")), WRONG_TOTAL)
+        F.when(F.col("batch") == 0, NO_BATCH).when(F.col("total.totals") == 0, NO_TOTAL).when(F.col("total.totals") > 1, SEVERAL_TOTALS)
+        .when(~F.col("total.stated").eqNullSafe(F.col("total.found")), WRONG_TOTAL)
     )
-    return known.join(sums.withColumn("reason", reason), key)
+    return known.withColumn("reason", reason)
 
 
 def accepted_payments(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -84,7 +111,8 @@ def accepted_payments(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
 
 def rejected_payments(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """All lines of the batches held back, with the reason: ``file_path, line_no, line, reason``."""
-    return _batches(lines, chunk_rows).where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    held = _batches(lines, chunk_rows).where(F.col("reason").isNotNull()).withColumnRenamed("file_path", "file")
+    return held.join(F.broadcast(_file_numbers(lines)), "file").select("file_path", "line_no", "line", "reason")
 
 
 def load_payments(spark: SparkSession, lines: DataFrame, table: str, quarantine: str, load_id: str) -> None:

@@ -8,7 +8,8 @@ one task:
    and ``monotonically_increasing_id``, which counts up within a task;
 2. per split, the first id and the number of lines (a small aggregate, one
    row per split);
-3. a running total of line counts over each file's splits, in byte order;
+3. a running total of line counts over each file's splits, in byte order, sent
+   to all tasks (as small as the listing of splits), so that no line is shuffled;
 4. line number = lines in earlier splits + position within the split + 1.
 
 Line terminators are ``\\n``, ``\\r\\n`` and ``\\r``; a final terminator adds no
@@ -49,7 +50,7 @@ def number_lines(tagged: DataFrame) -> DataFrame:
         "file_path", "split_start", "first_seq", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")
     )
     line_no = F.col("before") + F.col("seq") - F.col("first_seq") + 1
-    return seq.join(offsets, ["file_path", "split_start"]).select(
+    return seq.join(F.broadcast(offsets), ["file_path", "split_start"]).select(
         F.xxhash64("file_path", line_no).alias("line_id"),
         "file_path",
         line_no.alias("line_no"),

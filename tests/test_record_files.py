@@ -65,3 +65,15 @@ def test_batches_are_taken_or_held_back_whole(spark, chunk_rows):
     assert taken == Counter([("7", 1, None, 50), ("6", 1, 11, None), ("7", 1, 11, 51), ("7", 1, 11, 51), ("7", None, None, None)])
     held = {r.line_no: r.reason for r in fixed_width.rejected_payments(lines, chunk_rows).collect()}
     assert held == {i: reason for i, (_, reason) in enumerate(PAYMENTS, 1) if reason}
+
+
+@pytest.mark.parametrize("load", [fixed_width.accepted_payments, fixed_width.rejected_payments, fixed_width.order_details])
+def test_lines_are_shuffled_once(spark, scratch, load):
+    (scratch / "p.txt").write_text("\n".join(line for line, _ in PAYMENTS))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        plan = load(read_landed_files(spark, str(scratch)))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
