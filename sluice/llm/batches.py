@@ -12,8 +12,13 @@ SLICE_BYTES = 4 << 20
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, cut so that a slice holds about ``slice_bytes`` of text (or one longer text)."""
+    """The same rows in order, cut so that a slice holds about ``slice_bytes`` of text (or one longer text).
+
+    Arrow keeps the memory of batches that are done with; it goes back to the
+    system after each, as the workers of a machine share its memory.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -21,6 +26,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes:
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
